@@ -67,7 +67,7 @@ def serial_to_timestamp(text: Column, invalid=BLANK_SENTINEL) -> Column:
     n = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("decimal(30,10)"))
     ok = n.between(_SERIAL_MIN, _SERIAL_MAX)
     secs = F.floor(n * F.lit(86400)).cast("bigint")
-    value = F.when(ok, F.timestampadd("SECOND", secs, ntz(EPOCH_1899)))
+    value = F.when(ok, F.timestamp_add("SECOND", secs, ntz(EPOCH_1899)))
     return value if invalid is None else F.coalesce(value, ntz(invalid))
 
 
