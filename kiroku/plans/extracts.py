@@ -377,12 +377,9 @@ def load_versioned_sales(
     return out
 
 
-def load_daily_settlements(
-    spark: SparkSession, root: str, now: datetime.datetime | None = None, target: str | None = None,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-) -> DataFrame:
-    """Load every R27 extract with the file's date as the fourth field."""
-    lines = _kind(spark, root, L.R27)
+def settlement_rows(lines: DataFrame, now: datetime.datetime, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Typed settlement rows of decoded R27 lines, the file date inserted as
+    the fourth field."""
     d = file_date(F.col("file_name"))
     f = _fields()
     staged = lines.select(
@@ -400,21 +397,26 @@ def load_daily_settlements(
         "item_code", plain_decimal(F.col("quantity"), "decimal(9,0)").alias("quantity"),
         plain_decimal(F.col("amount"), "decimal(13,0)").alias("amount"), "remark",
     )
-    out = _audit(typed, "trn_settle", reshape.run_time(now), columns=("insert_user_id", "insert_sys_date", "partition_flag"))
+    return _audit(typed, "trn_settle", now, columns=("insert_user_id", "insert_sys_date", "partition_flag"))
+
+
+def load_daily_settlements(
+    spark: SparkSession, root: str, now: datetime.datetime | None = None, target: str | None = None,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Load every R27 extract with the file's date as the fourth field; with
+    ``target`` rows of the same source files are replaced."""
+    out = settlement_rows(_kind(spark, root, L.R27), reshape.run_time(now), block_rows)
     if target:
         table_sinks.replace_partitions(out, target, ["file_path"])
     return out
 
 
-def load_fixed_width_buyers(
-    spark: SparkSession, root: str, target: str | None = None, block_rows: int = DEFAULT_BLOCK_ROWS
-) -> DataFrame:
-    """Load K11 fixed-width buyer snapshots, branch from the file name's
-    letter; with ``target`` the whole snapshot table is replaced."""
-    lines = _kind(spark, root, L.K11)
+def buyer_rows(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Typed buyer snapshot rows of decoded K11 lines."""
     cut = lines.select("file_path", "file_name", "line_no", *fixed_width_columns(F.col("line"), BUYER_WIDTHS, BUYER_COLUMNS))
     numbered = number_within(cut, ["file_path"], "line_no", block_rows=block_rows)
-    out = numbered.select(
+    return numbered.select(
         "file_path",
         "seq_no",
         branches.code_of_letter(F.upper(F.substring("file_name", 4, 1))).alias("branch"),
@@ -422,6 +424,14 @@ def load_fixed_width_buyers(
         "buyer_code", "buyer_name", "postal_code", "phone",
         implied_scale(F.col("credit_limit"), 2, "decimal(9,2)", truncate=True).alias("credit_limit"),
     )
+
+
+def load_fixed_width_buyers(
+    spark: SparkSession, root: str, target: str | None = None, block_rows: int = DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """Load K11 fixed-width buyer snapshots, branch from the file name's
+    letter; with ``target`` the whole snapshot table is replaced."""
+    out = buyer_rows(_kind(spark, root, L.K11), block_rows)
     if target:
         table_sinks.write_table(out, target, truncate=True)
     return out
