@@ -302,6 +302,27 @@ def shipment_rows(lines: DataFrame, now: datetime.datetime, block_rows: int = DE
     return _audit(typed, "trn_shipment", now)
 
 
+def conversion_failures(rows: DataFrame) -> DataFrame:
+    """Shipment fields that failed numeric conversion (and were loaded as 0)."""
+    from kiroku.functions.numbers import PLAIN_DECIMAL, SIGNED_DIGITS
+
+    return numeric_failures(
+        rows, ["file_path", "seq_no"],
+        {
+            "quantity": (F.col("_q"), F.trim("_q").rlike(PLAIN_DECIMAL)),
+            "unit_price": (F.col("_p"), F.trim("_p").rlike(SIGNED_DIGITS)),
+            "amount": (F.col("_a"), F.trim("_a").rlike(SIGNED_DIGITS)),
+        },
+    )
+
+
+def shipment_conversion_failures(spark: SparkSession, root: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """The conversion log of the shipment load: every non-blank quantity,
+    unit price or amount of an I34 line that is not a valid number, with
+    the row's file path and sequence number."""
+    return conversion_failures(shipment_rows(_kind(spark, root, L.I34), reshape.run_time(), block_rows))
+
+
 SHIPMENT_OUTPUT = (
     "file_path", "seq_no", "branch_code", "slip_no", "shipped_at", "slip_line", "sub_no", "shipper_code",
     "shipper_name", "item_code", "quantity", "unit_price", "amount", "remark", *reshape.AUDIT_ORDER,
@@ -325,17 +346,7 @@ def load_shipment_lines(
     """
     rows = shipment_rows(_kind(spark, root, L.I34), reshape.run_time(now), block_rows)
     if failures:
-        from kiroku.functions.numbers import PLAIN_DECIMAL, SIGNED_DIGITS
-
-        bad = numeric_failures(
-            rows, ["file_path", "seq_no"],
-            {
-                "quantity": (F.col("_q"), F.trim("_q").rlike(PLAIN_DECIMAL)),
-                "unit_price": (F.col("_p"), F.trim("_p").rlike(SIGNED_DIGITS)),
-                "amount": (F.col("_a"), F.trim("_a").rlike(SIGNED_DIGITS)),
-            },
-        )
-        bad.write.mode("overwrite").parquet(failures)
+        conversion_failures(rows).write.mode("overwrite").parquet(failures)
     out = rows.select(*SHIPMENT_OUTPUT)
     if target:
         table_sinks.replace_partitions(out, target, ["file_path"])

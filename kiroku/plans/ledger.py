@@ -52,6 +52,26 @@ union all select 'new', k.* exclude (m, n) from k, range(n) r(i) where m = 0
 """
 
 
+def reconcile_ledgers_paired(spark: SparkSession, root: str) -> DataFrame:
+    """The diff with duplicates paired one to one: a key found m times on
+    the old side and n times on the new side gives min(m, n) same rows and
+    the surplus as old or new rows."""
+    return reconcile_ledgers(spark, root, mode="pairs")
+
+
+RECONCILE_LEDGERS_PAIRED_SQL = """
+with k as (
+  select branch, period, slip_no, line_no, shipper_code, buyer_code, item_code, quantity, unit_price, amount,
+         booked_at, remark, file_name, sum(o)::bigint m, sum(n)::bigint n
+  from (select *, 1 o, 0 n from ledger_prev union all select *, 0 o, 1 n from ledger) t
+  group by all
+)
+select 'same' status, k.* exclude (m, n) from k, range(least(m, n)) r(i)
+union all select 'old', k.* exclude (m, n) from k, range(m - least(m, n)) r(i)
+union all select 'new', k.* exclude (m, n) from k, range(n - least(m, n)) r(i)
+"""
+
+
 def branch_period_totals(spark: SparkSession, root: str) -> DataFrame:
     """Row counts and amount sums per (branch, period) on each load, with the
     differences; NULL is a group of its own."""
