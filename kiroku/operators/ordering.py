@@ -16,13 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiroku.tables import checkpoint_base
+
 DEFAULT_BLOCK_ROWS = 1 << 20
 
 
 def _blocked(df: DataFrame, order_col: str, block_rows: int, block_col: str | None) -> DataFrame:
     if block_col is not None:
         return df.withColumn("_blk", F.col(block_col))
-    return df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block_rows)))
+    return df.withColumn("_blk", F.expr(f"`{order_col}` div {int(block_rows)}"))
 
 
 def number_within(
@@ -61,8 +63,13 @@ def number_within(
         blocks = blocks.drop("_tail")
     blocks = blocks.drop("_n")
 
-    joined = keyed.join(blocks, [*group_cols, "_blk"])
-    in_block = Window.partitionBy(*group_cols, "_blk").orderBy(order_col)
+    # One struct key per (group, block): struct equality treats NULL fields as
+    # equal, so NULL keys form groups of their own, and the join and the
+    # window below share one partitioning of the rows.
+    gk = F.struct(*[F.col(c) for c in group_cols], F.col("_blk"))
+    blocks = blocks.withColumn("_gk", gk).drop(*group_cols, "_blk")
+    joined = keyed.withColumn("_gk", gk).join(blocks, "_gk")
+    in_block = Window.partitionBy("_gk").orderBy(order_col)
     joined = joined.withColumn(out, (F.col("_off") + F.row_number().over(in_block)).cast("int"))
     if previous:
         prev = F.coalesce(F.lag(F.struct(*[F.col(c) for c in previous])).over(in_block), F.col("_prev_tail"))
@@ -70,7 +77,7 @@ def number_within(
         for c in previous:
             joined = joined.withColumn(previous_prefix + c, F.col("_prev")[c])
         joined = joined.drop("_prev", "_prev_tail")
-    return joined.drop("_blk", "_off")
+    return joined.drop("_blk", "_off", "_gk")
 
 
 def dense_sequence(
@@ -87,10 +94,16 @@ def dense_sequence(
     partition; each row's position in its partition plus the count of all rows
     in earlier partitions gives its rank.  Only the per-partition counts (one
     row per partition) are combined, so no task sees more than one range.
+
+    Range bounds come from sampling, and two evaluations of the same
+    repartition could sample different bounds; the sorted partitions are
+    therefore checkpointed once (to the shared checkpoint folder) and both the
+    counts and the positions are read from that one copy.
     """
     spark = df.sparkSession
+    checkpoint_base(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id()
     )

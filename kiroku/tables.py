@@ -14,6 +14,19 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder; a local session without one
+    gets a folder of its own under the system temporary directory."""
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        base = tempfile.mkdtemp(prefix="kiroku-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir()
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for intermediate tables, streaming checkpoints and sinks.
 
@@ -21,16 +34,7 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     local session without that setting gets a folder of its own under the system
     temporary directory, which it then also registers as its checkpoint folder.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        base = tempfile.mkdtemp(prefix="kiroku-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir()
+    base = checkpoint_base(spark)
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
