@@ -138,3 +138,10 @@ def repair(root):
         prev = (r["file_path"], full, get(f, 4) if full else None, get(f, 5) if full else None, get(f, 7))
         out.append((r["file_path"], r["line_no"], item, rep))
     return out
+
+
+WS = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def strip_ws(s):
+    return s.strip(WS)
