@@ -10,7 +10,8 @@ from kiroku.functions import branches
 from kiroku.functions.text import all_digits, pad_left, pad_right, strip_ws
 from kiroku.operators import crosswalk as cw
 from kiroku.operators.ordering import dense_sequence
-from kiroku.tables import table
+from kiroku.plans.ledger import high_water
+from kiroku.tables import path_exists, table
 
 # DuckDB expressions shared by the reference SQL below.
 def _trim_sql(x: str) -> str:
@@ -50,13 +51,8 @@ def consolidate_crosswalks(spark: SparkSession, root: str, target: str | None =
         F.col("old_t").alias("old_code"), F.col("new_t").alias("new_code"),
     ).dropDuplicates(["kind", "branch_code", "old_code", "new_code"])
     base = 0
-    if target:
-        from kiroku.plans.ledger import high_water
-
-        try:
-            base = high_water(spark.read.parquet(target))
-        except Exception:
-            base = 0
+    if target and path_exists(spark, target):
+        base = high_water(spark.read.parquet(target))
     order = [F.col(c) for c in ("kind", "branch_code", "old_code", "new_code")]
     out = dense_sequence(rows, order, base=base).select("seq_no", "kind", "branch_token", "branch_code", "old_code", "new_code")
     if target:

@@ -26,21 +26,29 @@ from kiroku.tables import is_folder, path_exists, table, work_dir
 LINE_SCHEMA = "file_dir string, file_name string, line_no int, raw binary"
 
 
-def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def _reader(spark: SparkSession, schema, files_per_batch: int | None):
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader
+
+
+def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The parquet table ``<root>/<name>.parquet`` (a file, or a folder of
-    parts) read as a file stream."""
+    parts) read as a file stream; ``files_per_batch`` bounds a micro-batch
+    (all available files by default)."""
     schema = table(spark, root, name).schema
     path = os.path.join(root, f"{name}.parquet")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = _reader(spark, schema, files_per_batch)
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Line-table parquet files arriving in ``landing``; each arriving file
     holds whole source files, so a micro-batch never sees part of one."""
-    return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    return _reader(spark, LINE_SCHEMA, files_per_batch).parquet(landing)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -88,7 +96,7 @@ def stream_load(
     target: str,
     checkpoint: str,
     folders: list[str] | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Dump files arriving in ``landing`` loaded into their targets.
 
@@ -124,7 +132,7 @@ def stream_shipment_files(
     target: str,
     checkpoint: str,
     now: datetime.datetime | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Shipment extract files arriving in ``landing`` loaded incrementally.
 
