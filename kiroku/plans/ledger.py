@@ -3,6 +3,8 @@ reconciling the two loads, sequences, reloads, renderings and exports."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,10 @@ from kiroku.functions import branches
 from kiroku.functions.render import line_of
 from kiroku.functions.text import chunk
 from kiroku.functions.times import fiscal_year_of_period
-from kiroku.operators import reconcile
+from kiroku.operators import aggregate, reconcile
+from kiroku.sources import tables as sources_tables
 from kiroku.operators.ordering import dense_sequence
-from kiroku.sinks import files, tables as table_sinks
+from kiroku.sinks import export, files, tables as table_sinks
 from kiroku.tables import table
 
 TABLE_NAME = "trn_sales"
@@ -172,10 +175,7 @@ from ledger l left join p on l.branch = p.branch and l.slip_no = p.slip_no and l
 
 def sequence_high_water(spark: SparkSession, root: str) -> DataFrame:
     """The highest seq_no (0 for an empty table) and the row count."""
-    return _ledger(spark, root).agg(
-        F.coalesce(F.max("seq_no"), F.lit(0)).cast("bigint").alias("max_seq"),
-        F.count(F.lit(1)).alias("row_count"),
-    )
+    return aggregate.high_water(_ledger(spark, root))
 
 
 SEQUENCE_HIGH_WATER_SQL = "select coalesce(max(seq_no), 0)::bigint max_seq, count(*) row_count from ledger"
@@ -207,7 +207,9 @@ from ledger_prev
 
 def read_table(spark: SparkSession, root: str, low: int = 202304, high: int = 202403) -> DataFrame:
     """A column list and a period predicate, both pushed into the scan."""
-    return _ledger(spark, root).select("seq_no", "branch", "period", "amount").filter(F.col("period").between(low, high))
+    return sources_tables.read_table(
+        spark, os.path.join(root, "ledger.parquet"), ["seq_no", "branch", "period", "amount"], F.col("period").between(low, high)
+    )
 
 
 READ_TABLE_SQL = "select seq_no, branch, period, amount from ledger where period between 202304 and 202403"
@@ -334,14 +336,10 @@ def export_by_branch(spark: SparkSession, root: str, out: str | None = None) ->
     branches are dropped.  With ``out`` each route becomes a folder of
     pipe-separated text with NULL as ``null``."""
     df = _ledger(spark, root)
-    names = branches.branch_table(spark).select(F.col("code").alias("branch"), "token")
-    # The branch list is a fixed five-row table.
-    routed = df.join(F.broadcast(names), "branch").withColumn("route", F.concat(F.col("token"), F.lit(f"_{TABLE_NAME}")))
+    names = branches.branch_table(spark).select("code", "token")
+    routed = export.route_by_key(df, "branch", names, "code", F.concat(F.col("token"), F.lit(f"_{TABLE_NAME}")))
     if out:
-        payload = df.columns
-        files.write_lines(
-            routed.select("route", line_of(routed.select(*payload), "|").alias("line")), out, partition_by=["route"]
-        )
+        export.write_routes(routed, out, df.columns)
     return routed.select("route", "seq_no", "branch", "period", "slip_no", "amount")
 
 
@@ -368,16 +366,11 @@ def export_history(spark: SparkSession, root: str, out: str | None = None, prefi
     """Route rows by branch and fiscal-year period range to named outputs and
     relabel the partition flag with the row's yyMM."""
     df = _ledger(spark, root)
-    rules = history_rules(spark)
-    # The rule table has one row per (branch, year): ten rows.
-    routed = df.join(
-        F.broadcast(rules),
-        (df["branch"] == rules["branch"]) & df["period"].between(rules["lo"], rules["hi"]),
-    ).select(df["*"], rules["route"])
+    rules = history_rules(spark).withColumnRenamed("branch", "key")
+    routed = export.route_by_rules(df, "branch", "period", rules)
     routed = routed.withColumn("partition_flag", F.concat(F.lit(prefix), F.lpad((F.col("period") % 10000).cast("string"), 4, "0")))
     if out:
-        payload = df.columns
-        files.write_lines(routed.select("route", line_of(routed.select(*payload), "|").alias("line")), out, partition_by=["route"])
+        export.write_routes(routed, out, df.columns)
     return routed.select("route", "seq_no", "branch", "period", "slip_no", "amount", "partition_flag")
 
 
