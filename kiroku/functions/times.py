@@ -32,20 +32,25 @@ def parse_iso(text: Column) -> Column:
 
 def parse_slash(text: Column) -> Column:
     """``yyyy/M/d H:m[:s[.SSS]]`` as TIMESTAMP_NTZ; the whole text must match
-    and impossible dates give NULL."""
+    and impossible dates give NULL.
+
+    One regular expression validates the text; its fields are then cut by a
+    single split on the separators."""
+    parts = F.split(text, "[/ :.]")
+
     def g(i):
-        return F.regexp_extract(text, _SLASH, i)
+        return F.get(parts, i)
 
-    frac = g(7)
-    sec = F.when(g(6) == "", F.lit(0)).otherwise(g(6).cast("int")).cast("decimal(8,6)")
+    frac = F.coalesce(g(6), F.lit(""))
+    sec = F.coalesce(g(5).cast("int"), F.lit(0)).cast("decimal(8,6)")
     sec = sec + F.when(frac == "", F.lit(0)).otherwise(
         frac.cast("decimal(8,0)") / F.pow(F.lit(10), F.length(frac)).cast("decimal(8,0)")
     ).cast("decimal(8,6)")
-    ok = text.rlike(_SLASH) & ((g(6) == "") | (g(6).cast("int") < 60))
+    ok = text.rlike(_SLASH) & F.coalesce(g(5).cast("int") < 60, F.lit(True))
     return F.when(
         ok,
         F.try_make_timestamp_ntz(
-            g(1).cast("int"), g(2).cast("int"), g(3).cast("int"), g(4).cast("int"), g(5).cast("int"),
+            g(0).cast("int"), g(1).cast("int"), g(2).cast("int"), g(3).cast("int"), g(4).cast("int"),
             sec.cast("decimal(8,6)"),
         ),
     )

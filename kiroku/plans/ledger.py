@@ -246,11 +246,12 @@ WRITE_TABLE_SQL = "select seq_no, slip_no, amount from ledger"
 
 def dump_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each row as a pipe-separated dump line (NULL as ``null``); with ``out``
-    the lines are written as UTF-8 ``trn_sales.txt``."""
+    the lines are written in seq_no order as UTF-8 ``<out>/trn_sales.txt``
+    (a folder holding one part file), replacing an earlier dump."""
     df = _ledger(spark, root)
     lines = df.select("seq_no", line_of(df, "|").alias("line"))
     if out:
-        files.write_named_files(lines.withColumn("_f", F.lit(f"{TABLE_NAME}.txt")), out, "_f", "seq_no")
+        files.write_single_file(lines, os.path.join(out, f"{TABLE_NAME}.txt"), "seq_no")
     return lines
 
 

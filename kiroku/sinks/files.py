@@ -41,6 +41,23 @@ def write_lines(
     w.text(path)
 
 
+def write_single_file(df: DataFrame, path: str, order: str, line: str = "line", charset: str = "utf-8", line_sep: str = "\n") -> None:
+    """Write all lines, in ``order``, as the one part file of folder ``path``
+    (replaced if it exists).  The sort is distributed; only the final
+    concatenation runs in one task, as any single output file must."""
+    from kiroku.sources.lines import allow_legacy_charsets
+
+    allow_legacy_charsets(df.sparkSession)
+    (
+        df.orderBy(order)
+        .select(encoded_text(F.col(line), charset).alias("value"))
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("lineSep", line_sep)
+        .text(path)
+    )
+
+
 def write_named_files(
     df: DataFrame, root: str, file_col: str, order_col: str, line: str = "line", charset: str = "utf-8", line_sep: str = "\n"
 ) -> list[str]:

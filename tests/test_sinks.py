@@ -34,8 +34,8 @@ def test_write_delimited_bytes(spark, sf001, scratch):
 def test_dump_and_rewrite_keep_file_names_and_order(spark, sf001, scratch):
     out = os.path.join(scratch, "dump")
     lines = ledger.dump_tables(spark, sf001, out=out)
-    with open(os.path.join(out, "trn_sales.txt"), encoding="utf-8") as fh:
-        got = fh.read().split("\n")[:-1]
+    ledger.dump_tables(spark, sf001, out=out)
+    got = part_bytes(os.path.join(out, "trn_sales.txt")).decode("utf-8").split("\n")[:-1]
     assert got == [r.line for r in lines.orderBy("seq_no").collect()]
 
     out = os.path.join(scratch, "rewrite")
@@ -101,3 +101,15 @@ def test_rejects_and_write_table(spark, sf001, scratch):
     n = ledger.write_table(spark, sf001, target=target).count()
     assert n == table(spark, sf001, "ledger").count()
     assert ledger.write_table(spark, sf001, target=target, truncate=False).count() == 2 * n
+
+
+def test_product_matches_append_after_high_water(spark, sf001, scratch):
+    from kiroku.plans import workbooks
+
+    target = os.path.join(scratch, "products")
+    workbooks.build_product_crosswalk(spark, sf001, target=target)
+    before = spark.read.parquet(target).count()
+    out = workbooks.convert_product_codes(spark, sf001, crosswalk=target)
+    matched = out.filter("status = 'matched'").count()
+    seqs = sorted(r[0] for r in spark.read.parquet(target).select("seq_no").collect())
+    assert seqs == list(range(1, before + matched + 1))
