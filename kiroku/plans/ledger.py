@@ -75,6 +75,18 @@ union all select 'new', k.* exclude (m, n) from k, range(n - least(m, n)) r(i)
 """
 
 
+def reconcile_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How well the migration kept the sales rows: the diff's rows counted
+    per (status, branch, period)."""
+    diff = reconcile_ledgers(spark, root)
+    return diff.groupBy("status", "branch", "period").agg(F.count(F.lit(1)).alias("rows"))
+
+
+RECONCILE_STATUS_COUNTS_SQL = f"""
+select status, branch, period, count(*) "rows" from ({RECONCILE_LEDGERS_SQL}) d group by all
+"""
+
+
 def branch_period_totals(spark: SparkSession, root: str) -> DataFrame:
     """Row counts and amount sums per (branch, period) on each load, with the
     differences; NULL is a group of its own."""

@@ -28,6 +28,13 @@ K11 = ("K11", r"^K11[A-Z][0-9]{4}\.dat$")
 K11_ANY = ("K11", r"^K11")
 
 
+def case_insensitive_glob(pattern: str) -> str:
+    """A file-name glob that matches regardless of letter case, for
+    ``pathGlobFilter`` (which compares case-sensitively): ``i34_*.csv``
+    becomes ``[iI]34_*.[cC][sS][vV]``."""
+    return "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in pattern)
+
+
 def allow_legacy_charsets(spark: SparkSession) -> None:
     """Let ``decode`` use Java charsets such as Windows-31J and replace
     malformed bytes with U+FFFD instead of failing the task."""
