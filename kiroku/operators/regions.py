@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kiroku.functions.text import strip_ws
 
 # Rule tables up to this many rows are broadcast to every task; they are
-# reference lists of fixed size, checked before the join.
+# lookup lists of fixed size, checked before the join.
 MAX_BROADCAST_RULES = 100_000
 
 

@@ -13,7 +13,7 @@ from kiroku.operators.ordering import dense_sequence
 from kiroku.plans.ledger import high_water
 from kiroku.tables import path_exists, table
 
-# DuckDB expressions shared by the reference SQL below.
+# DuckDB expressions shared by the result SQL below.
 def _trim_sql(x: str) -> str:
     return "regexp_replace(" + x + r", '^[\s\x{3000}]+|[\s\x{3000}]+$', '', 'g')"
 

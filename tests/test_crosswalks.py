@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, query, sql, folder):
+def test_matches_result_sql(spark, query, sql, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(query(spark, root), duck(root, sql))
 
