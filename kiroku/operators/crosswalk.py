@@ -70,12 +70,12 @@ def remap(df: DataFrame, code_col: str, token: Column, kind: Column | str, cross
 
 def remap_with_status(df: DataFrame, code_col: str, token: Column, kind: str, crosswalk: DataFrame) -> DataFrame:
     """As ``remap`` with a status: ``success`` for a translated code, or for an
-    unmatched code that is numerically zero (it becomes ``00000``);
-    ``error`` for every other miss, blank, NULL or unknown branch."""
+    unmatched code of a known branch that is numerically zero (it becomes
+    ``00000``); ``error`` for every other miss, blank, NULL or unknown branch."""
     keyed = df.withColumn("_tok", token).withColumn("_kind", F.lit(kind)).withColumn("_val", code_value(F.col(code_col)))
     cw = crosswalk.select(F.col("token").alias("_tok"), F.col("kind").alias("_kind"), F.col("old_value").alias("_val"), F.col("new_code").alias("_new"))
     joined = keyed.join(cw, ["_tok", "_kind", "_val"], "left")
-    zero = F.col("_new").isNull() & (F.col("_val") == 0)
+    zero = F.col("_new").isNull() & F.col("_tok").isNotNull() & (F.col("_val") == 0)
     status = F.when(F.col("_new").isNotNull() | zero, F.lit("success")).otherwise(F.lit("error"))
     code = F.when(F.col("_new").isNotNull(), F.col("_new")).when(zero, F.lit("00000")).otherwise(F.col(code_col))
     return joined.withColumn("status", status).withColumn(code_col, code).drop("_tok", "_kind", "_val", "_new")

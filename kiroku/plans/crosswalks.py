@@ -115,8 +115,9 @@ with p as ({_PAIRS}),
 l as (select l.seq_no, l.shipper_code, b.token, {_value_sql('l.shipper_code')} v
       from ledger l left join {_BRANCH_TOKENS} on l.branch = b.code)
 select l.seq_no,
-  case when p.new_code is not null or l.v = 0 then 'success' else 'error' end status,
-  case when p.new_code is not null then p.new_code when l.v = 0 then '00000' else l.shipper_code end shipper_code
+  case when p.new_code is not null or (l.token is not null and l.v = 0) then 'success' else 'error' end status,
+  case when p.new_code is not null then p.new_code when l.token is not null and l.v = 0 then '00000'
+       else l.shipper_code end shipper_code
 from l left join p on p.token = l.token and p.kind = 'masnin' and p.old_value = l.v
 """
 

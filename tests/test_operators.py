@@ -51,3 +51,23 @@ def test_routes(spark):
 
 def test_case_insensitive_glob():
     assert case_insensitive_glob("i34_*.csv") == "[iI]34_*.[cC][sS][vV]"
+
+
+def test_remap_with_status_rules(spark):
+    from kiroku.operators import crosswalk as cw
+
+    # Made-up crosswalk and codes covering a hit, zero, a miss, blank, NULL and an unknown branch.
+    maps = spark.createDataFrame(
+        [("map/", "cho_masnin.csv", 1, "12", "900"), ("map/", "cho_masnin.csv", 2, "12", "900")],
+        "file_dir string, file_name string, line_no int, old_code string, new_code string",
+    )
+    rows = spark.createDataFrame(
+        [(1, "21", "0012"), (2, "21", "0000"), (3, "21", "0099"), (4, "21", ""), (5, "21", None), (6, "77", "0000")],
+        "seq_no long, branch string, shipper_code string",
+    )
+    out = cw.remap_with_status(rows, "shipper_code", cw.token_of_branch(F.col("branch")), cw.SHIPPERS, cw.pairs(maps))
+    got = {r.seq_no: (r.status, r.shipper_code) for r in out.collect()}
+    assert got == {
+        1: ("success", "900"), 2: ("success", "00000"), 3: ("error", "0099"),
+        4: ("error", ""), 5: ("error", None), 6: ("error", "0000"),
+    }
