@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kiroku.functions.text import strip_ws
+
 # A plain decimal: optional sign, ASCII digits, optional point and digits.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # An unscaled integer: optional sign and ASCII digits.
@@ -18,7 +20,7 @@ def plain_decimal(text: Column, dtype: str, trim: bool = True, default=0) -> Col
     ignored); ``trim=False`` is the sentinel profile, where ``" 12 "`` is
     invalid.  Values that do not fit ``dtype`` are invalid too.
     """
-    t = F.trim(text) if trim else text
+    t = strip_ws(text) if trim else text
     parsed = F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(dtype))
     if default is None:
         return parsed
@@ -31,7 +33,7 @@ def implied_scale(text: Column, scale: int, dtype: str, truncate: bool, default=
     With ``truncate`` the fraction is dropped toward zero, as the legacy loader
     does (``12345`` at scale 2 gives ``123.00``); otherwise it is kept.
     """
-    t = F.trim(text)
+    t = strip_ws(text)
     n = F.when(t.rlike(SIGNED_DIGITS), t.try_cast("decimal(38,0)"))
     divisor = F.lit(10 ** scale).cast("decimal(38,0)")
     if truncate:
@@ -44,5 +46,5 @@ def implied_scale(text: Column, scale: int, dtype: str, truncate: bool, default=
 
 def whole_number(text: Column, dtype: str = "decimal(20,0)") -> Column:
     """Trimmed all-digit text as a number, else NULL (used to compare codes)."""
-    t = F.trim(text)
+    t = strip_ws(text)
     return F.when(t.rlike("^[0-9]+$"), t.try_cast(dtype))
