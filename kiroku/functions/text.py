@@ -20,10 +20,6 @@ def field(fields: Column, i: int) -> Column:
     return F.coalesce(F.get(fields, i), F.lit(""))
 
 
-def field_or_null(fields: Column, i: int) -> Column:
-    return F.get(fields, i)
-
-
 def strip_ws(col: Column) -> Column:
     """Strip leading and trailing Unicode white space (U+3000 included)."""
     return F.regexp_replace(col, f"^{_WS}+|{_WS}+$", "")

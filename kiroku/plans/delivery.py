@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiroku.functions.text import strip_ws
 from kiroku.operators import crosswalk as cw
 from kiroku.sinks import files
 from kiroku.tables import table

@@ -484,7 +484,9 @@ def search_codes(spark: SparkSession, root: str) -> DataFrame:
     lines = L.drop_eof_lines(L.decode_lines(L.of_kinds(_extract(spark, root), L.I34_ANY, L.R05_ANY, L.R27_ANY)))
     kind = F.upper(F.substring("file_name", 1, 3))
     f = _fields()
-    code = F.when(kind == "I34", F.get(f, 5)).when(kind == "R05", F.get(f, 4)).otherwise(F.get(f, 2))
+    code = None
+    for k, i in SHIPPER_FIELD.items():
+        code = F.when(kind == k, F.get(f, i)) if code is None else code.when(kind == k, F.get(f, i))
     wanted = table(spark, root, "shipper_master").filter(F.col("status") == "OLD").select(F.col("shipper_code").alias("code")).dropDuplicates()
     return lines.select("file_path", "line_no", code.alias("code"), "line").join(wanted, "code").select("file_path", "line_no", "code", "line")
 

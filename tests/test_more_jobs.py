@@ -1,7 +1,6 @@
 """Plain-Python checks of the remaining extract, rendering and dump jobs."""
 
 import datetime
-import decimal
 import os
 
 import pandas as pd
