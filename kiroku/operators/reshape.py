@@ -43,7 +43,9 @@ def audit_values(profile: str, table_name: str, now: datetime.datetime, job: str
     def text(rule: str) -> Column:
         return F.lit({"table": table_name, "TABLE": upper, "job": job, "": ""}[rule])
 
-    when = F.lit(now if dates == "now" else BLANK_TIME).cast("timestamp_ntz")
+    stamp = now if dates == "now" else BLANK_TIME
+    # From text, so the wall-clock value does not depend on any time zone.
+    when = F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz")
     values = {c: F.lit("") for c in AUDIT_TEXT}
     values["insert_user_id"] = text(user)
     values["insert_job_id"] = text(job_rule)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,19 +89,24 @@ def write_named_files(
         .partitionBy("_key")
         .text(staging)
     )
+    # One (key, name) pair per output file: file-system metadata, not data.
     names = {r["_key"]: r["_file"] for r in keyed.select("_key", "_file").distinct().collect()}
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     Path = jvm.org.apache.hadoop.fs.Path
     fs = Path(staging).getFileSystem(conf)
-    written = []
-    for key, name in names.items():
+
+    def place(item):
+        key, name = item
         parts = [s.getPath() for s in fs.listStatus(Path(f"{staging}/_key={key}")) if s.getPath().getName().startswith("part-")]
         target = Path(f"{root.rstrip('/')}/{name.lstrip('/')}")
         fs.mkdirs(target.getParent())
         if fs.exists(target):
             raise FileExistsError(f"{target.toString()} exists; write to a new root")
         fs.rename(parts[0], target)
-        written.append(target.toString())
+        return target.toString()
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        written = list(pool.map(place, names.items()))
     fs.delete(Path(staging), True)
     return written
