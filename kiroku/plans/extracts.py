@@ -82,12 +82,13 @@ def scan_tree(spark: SparkSession, root: str, kind=("I34", r"^I34_.*\.csv$")) ->
 
 def drop_eof_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines without the end-of-file byte 0x1A; blank lines stay."""
-    return L.drop_eof_lines(L.decode_lines(_extract(spark, root))).select("file_path", "line_no")
+    kept = L.drop_eof_raw(_extract(spark, root))
+    return kept.select(F.concat("file_dir", "file_name").alias("file_path"), "line_no")
 
 
 def number_per_file(spark: SparkSession, root: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """A 1-based sequence per file over the lines kept after dropping 0x1A lines."""
-    kept = L.drop_eof_lines(L.decode_lines(_extract(spark, root))).select("file_path", "line_no")
+    kept = L.drop_eof_raw(_extract(spark, root)).select(F.concat("file_dir", "file_name").alias("file_path"), "line_no")
     return number_within(kept, ["file_path"], "line_no", block_rows=block_rows).select("file_path", "line_no", "seq_no")
 
 
@@ -452,7 +453,7 @@ def load_fixed_width_buyers(
 
 def extract_code_inventory(spark: SparkSession, root: str) -> DataFrame:
     """(branch, code, file) for every non-blank record of R05 and K11 files."""
-    lines = L.drop_eof_lines(L.decode_lines(L.of_kinds(_extract(spark, root), L.R05_ANY, L.K11_ANY)))
+    lines = L.decode_lines(L.drop_eof_raw(L.of_kinds(_extract(spark, root), L.R05_ANY, L.K11_ANY)))
     lines = lines.filter(F.col("line") != "")
     is_k11 = F.upper(F.substring("file_name", 1, 3)) == "K11"
     code = F.when(is_k11, F.substring("line", 1, 5)).otherwise(field(_fields(), 3))
@@ -481,7 +482,7 @@ SHIPPER_FIELD = {"I34": 5, "R05": 4, "R27": 2}
 def search_codes(spark: SparkSession, root: str) -> DataFrame:
     """Extract records whose shipper field is a wanted code (status OLD in the
     shipper master), exactly, across all folders."""
-    lines = L.drop_eof_lines(L.decode_lines(L.of_kinds(_extract(spark, root), L.I34_ANY, L.R05_ANY, L.R27_ANY)))
+    lines = L.decode_lines(L.drop_eof_raw(L.of_kinds(_extract(spark, root), L.I34_ANY, L.R05_ANY, L.R27_ANY)))
     kind = F.upper(F.substring("file_name", 1, 3))
     f = _fields()
     code = None

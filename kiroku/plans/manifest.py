@@ -82,7 +82,7 @@ def ingest_manifest(
     loaders = _loaders(now)
     for kind, table_name, _files, _dir, _mode in patterns:
         files = matched.filter((F.col("kind") == kind) & (F.col("table_name") == table_name)).select("file_dir", "file_name")
-        lines = L.drop_eof_lines(L.decode_lines(raw.join(files, ["file_dir", "file_name"], "left_semi")))
+        lines = L.decode_lines(L.drop_eof_raw(raw.join(files, ["file_dir", "file_name"], "left_semi")))
         rows = loaders[kind](lines)
         if target_root:
             path = f"{target_root.rstrip('/')}/{table_name}"

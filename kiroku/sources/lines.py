@@ -83,9 +83,20 @@ def drop_eof_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.filter(~is_eof_line(F.col(line_col)))
 
 
+def is_eof_raw(raw: Column) -> Column:
+    """True for raw line bytes holding 0x1A (tested before decoding)."""
+    return raw.contains(F.lit(bytearray(EOF_CHAR.encode("ascii"))))
+
+
+def drop_eof_raw(lines: DataFrame) -> DataFrame:
+    """Drop raw lines holding 0x1A, so that jobs which only count or number
+    lines never decode them."""
+    return lines.filter(~is_eof_raw(F.col("raw")))
+
+
 def read_kind(lines: DataFrame, kind: tuple[str, str], charset: str = WINDOWS_31J) -> DataFrame:
     """Decoded lines of one file kind without end-of-file lines."""
-    return drop_eof_lines(decode_lines(of_kind(lines, kind), charset))
+    return decode_lines(drop_eof_raw(of_kind(lines, kind)), charset)
 
 
 def read_text_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
