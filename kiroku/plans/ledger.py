@@ -267,6 +267,29 @@ def dump_tables(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return lines
 
 
+def dump_listed_tables(spark: SparkSession, root: str, tables: dict[str, str], out: str) -> None:
+    """Dump each listed table (table name -> ``schema_table`` file stem) as
+    pipe-separated UTF-8 ``<out>/<schema_table>.txt``, rows in the order of
+    the table's first column."""
+    for name, stem in tables.items():
+        df = table(spark, root, name)
+        lines = df.select(F.col(df.columns[0]).alias("_order"), line_of(df, "|").alias("line"))
+        files.write_single_file(lines, os.path.join(out, f"{stem}.txt"), "_order")
+
+
+def copy_listed_tables(
+    spark: SparkSession, root: str, tables: dict[str, str], target_root: str, truncate: bool = True,
+    jdbc: dict | None = None, omit: tuple[str, ...] = ("seq_no",),
+) -> None:
+    """Copy each listed table (source name -> target name) in the target's
+    columns, leaving out the database-owned ``omit`` columns; NULLs stay NULL."""
+    for name, target in tables.items():
+        df = table(spark, root, name)
+        out = df.drop(*[c for c in omit if c in df.columns])
+        dest = target if jdbc is not None else os.path.join(target_root, target)
+        table_sinks.write_table(out, dest, truncate=truncate, jdbc=jdbc)
+
+
 def write_delimited(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each row as a tab-separated line; with ``out`` written in Windows-31J
     with CRLF line ends, overwriting the folder."""

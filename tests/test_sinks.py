@@ -113,3 +113,16 @@ def test_product_matches_append_after_high_water(spark, sf001, scratch):
     matched = out.filter("status = 'matched'").count()
     seqs = sorted(r[0] for r in spark.read.parquet(target).select("seq_no").collect())
     assert seqs == list(range(1, before + matched + 1))
+
+
+def test_dump_and_copy_listed_tables(spark, sf001, scratch):
+    out = os.path.join(scratch, "dumps")
+    ledger.dump_listed_tables(spark, sf001, {"ledger": "trn_sales", "ledger_prev": "trn_sales_prev"}, out)
+    for name, stem in (("ledger", "trn_sales"), ("ledger_prev", "trn_sales_prev")):
+        text = part_bytes(os.path.join(out, f"{stem}.txt")).decode("utf-8").splitlines()
+        assert len(text) == table(spark, sf001, name).count()
+    target = os.path.join(scratch, "copies")
+    ledger.copy_listed_tables(spark, sf001, {"ledger": "trn_sales"}, target)
+    copied = spark.read.parquet(os.path.join(target, "trn_sales"))
+    assert "seq_no" not in copied.columns
+    assert rows(copied.toPandas()) == rows(ledger.copy_tables(spark, sf001).toPandas())
