@@ -99,25 +99,59 @@ def read_kind(lines: DataFrame, kind: tuple[str, str], charset: str = WINDOWS_31
     return decode_lines(drop_eof_raw(of_kind(lines, kind)), charset)
 
 
+def raw_line_table(files: DataFrame, base: str) -> DataFrame:
+    """A line table from raw text rows carrying ``raw``, ``_path`` (the file's
+    full path), ``file_name``, ``_block`` (the split's start offset) and
+    ``_pos`` (a position increasing through each task's rows).
+
+    ``file_dir`` is the file's folder relative to ``base`` (``""`` for files
+    directly in it).  Lines are numbered per file in physical order by a
+    skew-safe numbering over (split, position), so a file split over many
+    tasks keeps its order.
+    """
+    from kiroku.operators.ordering import number_within
+
+    rel = F.expr(f"substring(_path, {len(base) + 1}, length(_path) - {len(base)} - length(file_name))")
+    staged = files.withColumn("file_dir", F.when(F.col("_path").startswith(base), rel).otherwise(
+        F.expr("substring(_path, 1, length(_path) - length(file_name))")
+    ))
+    numbered = number_within(staged, ["_path"], "_pos", out="line_no", block_col="_block")
+    return numbered.select("file_dir", "file_name", "line_no", "raw")
+
+
+def _raw_columns() -> list[Column]:
+    return [
+        F.col("value").cast("binary").alias("raw"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+    ]
+
+
 def read_text_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """A line table from a folder tree of text files, read as bytes.
 
-    Lines are numbered per file in physical order: the scan keeps each block's
-    start offset and the row's position in the task, and a skew-safe numbering
-    per file turns those into ``line_no``.
+    Spark's text reader keeps each line's bytes as they are, so any
+    ASCII-compatible charset is decoded later, once.  ``file_dir`` is
+    relative to ``root``; ``glob`` filters file names (see
+    ``case_insensitive_glob``).
     """
-    from kiroku.operators.ordering import number_within
+    from kiroku.tables import qualified
 
     r = spark.read.option("recursiveFileLookup", "true")
     if glob:
         r = r.option("pathGlobFilter", glob)
-    df = r.text(root).select(
-        F.col("value").cast("binary").alias("raw"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    df = df.withColumn("file_dir", F.expr("substring(_path, 1, length(_path) - length(file_name))"))
-    numbered = number_within(df, ["_path"], "_pos", out="line_no", block_col="_block")
-    return numbered.select("file_dir", "file_name", "line_no", "raw")
+    df = r.text(root).select(*_raw_columns(), F.monotonically_increasing_id().alias("_pos"))
+    return raw_line_table(df, qualified(spark, root).rstrip("/") + "/")
+
+
+def text_file_stream(spark: SparkSession, root: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Text files arriving under ``root`` as a stream of raw lines with their
+    file metadata; ``raw_line_table`` numbers them inside each micro-batch
+    (a file is never split across micro-batches)."""
+    r = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    if glob:
+        r = r.option("pathGlobFilter", glob)
+    if files_per_batch:
+        r = r.option("maxFilesPerTrigger", files_per_batch)
+    return r.load(root).select(*_raw_columns())

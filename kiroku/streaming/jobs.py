@@ -120,6 +120,34 @@ def _ingest_schema(spark: SparkSession):
     return dumps.ingest_rows(dumps.routed_lines(empty, [])).select(*dumps.OUTPUT_COLUMNS).schema.fields
 
 
+def stream_dump_files(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Raw ``schema_table.ext`` dump files arriving in ``folder`` loaded into
+    their targets, as ``stream_load`` does for line tables.
+
+    Each micro-batch numbers the lines of its files, routes and types them,
+    and replaces those files' rows in ``target``; files in subfolders of
+    ``folder`` are skipped.
+    """
+    from kiroku.tables import qualified
+
+    base = qualified(spark, folder).rstrip("/") + "/"
+
+    def load(batch: DataFrame, _epoch: int) -> None:
+        lines = L.raw_line_table(batch.withColumn("_pos", F.monotonically_increasing_id()), base)
+        rows = dumps.ingest_rows(dumps.routed_lines(lines, [""]))
+        table_sinks.replace_partitions(rows.drop("ext"), target, ["target", "file_path"])
+
+    _run(L.text_file_stream(spark, folder, files_per_batch=files_per_batch).writeStream.foreachBatch(load), checkpoint)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in _ingest_schema(spark))
+    return _read_target(spark, target, schema, dumps.OUTPUT_COLUMNS)
+
+
 STREAM_SHIPMENT_COLUMNS = (
     "file_path", "seq_no", "branch_code", "slip_no", "shipped_at", "sub_no", "shipper_code", "item_code",
     "quantity", "unit_price", "amount",

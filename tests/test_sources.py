@@ -65,3 +65,37 @@ def test_read_xlsx(spark, scratch):
     got = {(r.sheet, r.row_no): list(r.cells) for r in read_xlsx(spark, folder).collect()}
     assert got[("出荷", 1)] == ["300", "", "45292.5"]
     assert got[("出荷", 3)] == ["", "12", "", "品"]
+
+
+def _write_dump_folder(folder):
+    # Made-up dump files: a pipe dump, a Windows-31J tab dump, a flagged CSV,
+    # a name without "_", an unknown table and a file in a subfolder.
+    os.makedirs(os.path.join(folder, "old"), exist_ok=True)
+    files = {
+        "mst_buyer.txt": "00001|ソ表㈱|21|1234567|1000.5|2024/01/05 03:04\n\n00002|ポ|22| 765|x|45292.5\n".encode("utf-8"),
+        "trn_fee.tsv": "0001\t00001\t表\t250\t2024-02-30 01:00\n0002\t00002\t料\t12\t\n".encode("cp932"),
+        "mst_buyer.csv": '"C","00003","a","23","1","2","2024/1/5 3:4:5"\n"00004","b"\n'.encode("utf-8"),
+        "readme.txt": "notes\n".encode("utf-8"),
+        "tmp_unknown.txt": "1|2|3\n".encode("utf-8"),
+        os.path.join("old", "mst_buyer.txt"): "99999|z|21\n".encode("utf-8"),
+    }
+    for name, data in files.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+
+
+def test_text_folder_stream_equals_batch(spark, scratch):
+    from kiroku.plans import dumps
+    from kiroku.streaming import jobs
+    from tests.oracle import rows
+
+    folder = os.path.join(scratch, "dumps")
+    _write_dump_folder(folder)
+    batch = dumps.ingest_rows(dumps.routed_lines(read_text_files(spark, folder), [""])).select(*dumps.OUTPUT_COLUMNS)
+    expected = rows(batch.toPandas())
+    assert len(expected) == 3 + 2 + 2
+    target, cp = os.path.join(scratch, "target"), os.path.join(scratch, "cp")
+    got = jobs.stream_dump_files(spark, folder, target, cp, files_per_batch=2)
+    assert rows(got.toPandas()) == expected
+    again = jobs.stream_dump_files(spark, folder, target, cp)
+    assert rows(again.toPandas()) == expected
