@@ -51,9 +51,14 @@ def ingest_manifest(
     manifest: DataFrame | list | tuple | None = None,
     target_root: str | None = None,
     now: datetime.datetime | None = None,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Load every manifest entry's files by its kind's rules.
 
+    ``lines`` is the line table to load from (by default the folder's
+    ``extract_lines``; ``sources.lines.read_text_files`` builds one from a
+    folder of raw files).
+
     Returns a load report: one row per (entry, file) with the number of rows
     loaded and status ``loaded``, plus one row with status ``missing`` for an
     entry that matches no file.  With ``target_root`` each table is written to
@@ -68,7 +73,7 @@ def ingest_manifest(
     if manifest.count() > MAX_BROADCAST_ENTRIES:
         raise ValueError(f"a manifest holds at most {MAX_BROADCAST_ENTRIES} entries")
     patterns = [(r["kind"], r["table_name"], r["files"], r["dir"], r["mode"]) for r in manifest.collect()]
-    raw = table(spark, root, "extract_lines")
+    raw = lines if lines is not None else table(spark, root, "extract_lines")
     listing = raw.select("file_dir", "file_name").dropDuplicates()
     rules = spark.createDataFrame(
         [(k, t, f, d, m, "(?i)" + fnmatch.translate(f)) for k, t, f, d, m in patterns],

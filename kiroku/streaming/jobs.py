@@ -180,3 +180,30 @@ def stream_shipment_files(
     empty = extracts.shipment_rows(L.read_kind(spark.createDataFrame([], LINE_SCHEMA), L.I34), now)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in empty.select(*STREAM_SHIPMENT_COLUMNS).schema.fields)
     return _read_target(spark, target, schema, STREAM_SHIPMENT_COLUMNS)
+
+
+def stream_shipment_text_files(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    checkpoint: str,
+    now: datetime.datetime | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Raw I34 shipment files arriving anywhere under ``folder`` loaded
+    incrementally into ``target``, as ``stream_shipment_files`` does for line
+    tables; file paths are relative to ``folder``."""
+    from kiroku.tables import qualified
+
+    now = reshape.run_time(now)
+    base = qualified(spark, folder).rstrip("/") + "/"
+
+    def load(batch: DataFrame, _epoch: int) -> None:
+        lines = L.raw_line_table(batch.withColumn("_pos", F.monotonically_increasing_id()), base)
+        rows = extracts.shipment_rows(L.read_kind(lines, L.I34), now).select(*extracts.SHIPMENT_OUTPUT)
+        table_sinks.replace_partitions(rows, target, ["file_path"])
+
+    _run(L.text_file_stream(spark, folder, files_per_batch=files_per_batch).writeStream.foreachBatch(load), checkpoint)
+    empty = extracts.shipment_rows(L.read_kind(spark.createDataFrame([], LINE_SCHEMA), L.I34), now)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in empty.select(*STREAM_SHIPMENT_COLUMNS).schema.fields)
+    return _read_target(spark, target, schema, STREAM_SHIPMENT_COLUMNS)

@@ -99,3 +99,33 @@ def test_text_folder_stream_equals_batch(spark, scratch):
     assert rows(got.toPandas()) == expected
     again = jobs.stream_dump_files(spark, folder, target, cp)
     assert rows(again.toPandas()) == expected
+
+
+def test_shipment_text_stream_and_manifest_over_raw_files(spark, scratch):
+    import datetime
+
+    from kiroku.plans import manifest
+    from kiroku.streaming import jobs
+
+    now = datetime.datetime(2024, 5, 20, 21, 0)
+    folder = os.path.join(scratch, "src")
+    os.makedirs(os.path.join(folder, "2403"))
+    # Made-up shipment lines: a continuation line to repair, an unknown item, the EOF byte.
+    body = [
+        "21,0000000001,2024/03/01 10:00,1,00,000005,表店,12345,10,12345,123450,",
+        "21,0000000001,2024/03/01 10:00,2,01,000005,表店,00000,5,-999,-4995,返品",
+        "",
+        "34,0000000002,bad,1,00,99001,ポ園,00000, 7 ,abc,1,",
+    ]
+    with open(os.path.join(folder, "2403", "I34_240301.csv"), "wb") as fh:
+        fh.write(("\r\n".join(body) + "\r\n").encode("cp932") + b"\x1a")
+    got = jobs.stream_shipment_text_files(spark, folder, os.path.join(scratch, "t"), os.path.join(scratch, "cp"), now=now)
+    by_seq = {r.seq_no: r for r in got.collect()}
+    assert sorted(by_seq) == [1, 2, 3, 4]
+    assert by_seq[2].item_code == "12345" and str(by_seq[2].unit_price) == "-9.00"
+    assert by_seq[4].shipped_at is None and str(by_seq[4].quantity) == "7" and str(by_seq[4].unit_price) == "0.00"
+    assert {r.file_path for r in got.collect()} == {"2403/I34_240301.csv"}
+    report = manifest.ingest_manifest(spark, folder, lines=read_text_files(spark, folder), now=now).collect()
+    loaded = {(r.kind, r.file_path, r.rows, r.status) for r in report}
+    assert ("I34", "2403/I34_240301.csv", 4, "loaded") in loaded
+    assert {r.kind for r in report if r.status == "missing"} == {"R05", "R27", "K11"}
