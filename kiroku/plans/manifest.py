@@ -14,6 +14,7 @@ import fnmatch
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiroku.functions.text import name_matches
 from kiroku.operators import reshape
 from kiroku.plans import extracts
 from kiroku.sinks import tables as table_sinks
@@ -36,6 +37,14 @@ SNAPSHOT_KINDS = ("K11",)
 MAX_BROADCAST_ENTRIES = 10_000
 
 
+def glob_prefix(glob: str) -> str:
+    """The literal start of a file-name glob (before its first wildcard)."""
+    for i, ch in enumerate(glob):
+        if ch in "*?[":
+            return glob[:i]
+    return glob
+
+
 def _loaders(now: datetime.datetime):
     return {
         "I34": lambda lines: extracts.shipment_rows(lines, now).select(*extracts.SHIPMENT_OUTPUT),
@@ -87,7 +96,9 @@ def ingest_manifest(
     loaders = _loaders(now)
     for kind, table_name, _files, _dir, _mode in patterns:
         files = matched.filter((F.col("kind") == kind) & (F.col("table_name") == table_name)).select("file_dir", "file_name")
-        lines = L.decode_lines(L.drop_eof_raw(raw.join(files, ["file_dir", "file_name"], "left_semi")))
+        # The glob's literal prefix reaches the scan as startswith tests.
+        wanted = raw.filter(name_matches(F.col("file_name"), glob_prefix(_files), "^" + fnmatch.translate(_files)))
+        lines = L.decode_lines(L.drop_eof_raw(wanted.join(files, ["file_dir", "file_name"], "left_semi")))
         rows = loaders[kind](lines)
         if target_root:
             path = f"{target_root.rstrip('/')}/{table_name}"
