@@ -37,13 +37,24 @@ def business_columns(df: DataFrame, ignore: Sequence[str] = (SEQUENCE_COLUMN, *A
 
 
 def repeat_rows(df: DataFrame, count: Column) -> DataFrame:
-    """Each row repeated ``count`` times (rows with 0 vanish), in bounded slices."""
-    slices = F.sequence(F.lit(0), F.greatest(F.ceil(count / F.lit(_SLICE)) - 1, F.lit(0)).cast("int"))
+    """Each row repeated ``count`` times (rows with 0 vanish).
+
+    Counts up to one slice expand where they are.  Larger counts are cut into
+    slices of ``_SLICE`` copies and the slices are repartitioned before they
+    expand, so the copies of one hot row are generated by many tasks and no
+    generator array grows with the count.
+    """
     staged = df.withColumn("_cnt", count.cast("long")).filter(F.col("_cnt") > 0)
-    staged = staged.withColumn("_slice", F.explode(slices))
+    small = staged.filter(F.col("_cnt") <= _SLICE).withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_cnt").cast("int"))))
+    slices = F.sequence(F.lit(0), (F.ceil(F.col("_cnt") / F.lit(_SLICE)) - 1).cast("int"))
+    big = staged.filter(F.col("_cnt") > _SLICE).withColumn("_slice", F.explode(slices))
+    # An explicit partition count: AQE would otherwise merge the small slice
+    # rows back into one partition.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    big = big.repartition(parts, F.col("_slice"))
     size = F.least(F.lit(_SLICE).cast("long"), F.col("_cnt") - F.col("_slice") * _SLICE)
-    out = staged.withColumn("_i", F.explode(F.sequence(F.lit(1), size.cast("int"))))
-    return out.drop("_cnt", "_slice", "_i")
+    big = big.withColumn("_i", F.explode(F.sequence(F.lit(1), size.cast("int")))).drop("_slice")
+    return small.unionByName(big).drop("_cnt", "_i")
 
 
 def diff_tables(old: DataFrame, new: DataFrame, key: Sequence[str] | None = None, mode: str = "product") -> DataFrame:

@@ -71,3 +71,12 @@ def test_remap_with_status_rules(spark):
         1: ("success", "900"), 2: ("success", "00000"), 3: ("error", "0099"),
         4: ("error", ""), 5: ("error", None), 6: ("error", "0000"),
     }
+
+
+def test_repeat_rows_spreads_hot_rows(spark):
+    df = spark.createDataFrame([("hot", 50_000), ("cold", 3)], "k string, n long")
+    out = reconcile.repeat_rows(df, F.col("n"))
+    counts = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
+    assert counts == {"hot": 50_000, "cold": 3}
+    per_task = out.filter("k = 'hot'").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(per_task) > 1
