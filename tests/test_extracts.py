@@ -11,7 +11,7 @@ NOW = datetime.datetime(2024, 5, 20, 21, 0, 0)
 
 
 def folders():
-    return [os.path.join(os.environ["TEST_DATA_DIR"], f) for f in ("sf0.01", "odd")]
+    return [os.path.join(os.environ["TEST_DATA_DIR"], f) for f in os.environ.get("KIROKU_TEST_FOLDERS", "sf0.01,odd").split(",")]
 
 
 def same(spark_df, expected, cols=None):

@@ -15,7 +15,7 @@ CODE = {"H": "21", "F": "34", "K": "35", "N": "23", "Z": "22"}
 
 
 def folders():
-    return [os.path.join(os.environ["TEST_DATA_DIR"], f) for f in ("sf0.01", "odd")]
+    return [os.path.join(os.environ["TEST_DATA_DIR"], f) for f in os.environ.get("KIROKU_TEST_FOLDERS", "sf0.01,odd").split(",")]
 
 
 def same(df, expected):
