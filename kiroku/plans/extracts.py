@@ -520,6 +520,70 @@ def unmapped_codes(spark: SparkSession, root: str) -> DataFrame:
     return missing.groupBy(F.col("token").alias("branch"), "shipper_code").agg(F.count(F.lit(1)).alias("line_count"))
 
 
+# --- re-sent files -----------------------------------------------------------------------------
+
+RESEND_FOLDER = "resend/"
+
+
+def resent_file_check(spark: SparkSession, root: str) -> DataFrame:
+    """Compare each re-sent extract (a file in a ``resend/`` folder) with the
+    file of the same name in the parent folder: line counts on each side and
+    the number of line positions whose bytes differ or exist on one side only.
+
+    Both sides are tagged and grouped once by (folder, name, line); only the
+    files that have a re-sent copy take part (a semi join to the list of
+    re-sent files)."""
+    lines = _extract(spark, root)
+    is_resend = F.col("file_dir").endswith(RESEND_FOLDER)
+    parent = F.expr(f"substring(file_dir, 1, length(file_dir) - {len(RESEND_FOLDER)})")
+    resent = lines.filter(is_resend).select(parent.alias("base_dir"), "file_name", "line_no", "raw", F.lit(True).alias("_r"))
+    names = resent.select("base_dir", "file_name").dropDuplicates()
+    originals = (
+        lines.filter(~is_resend)
+        .select(F.col("file_dir").alias("base_dir"), "file_name", "line_no", "raw", F.lit(False).alias("_r"))
+        .join(names, ["base_dir", "file_name"], "left_semi")
+    )
+    per_line = resent.unionByName(originals).groupBy("base_dir", "file_name", "line_no").agg(
+        F.count(F.when(~F.col("_r"), 1)).alias("_o"),
+        F.count(F.when(F.col("_r"), 1)).alias("_n"),
+        F.min(F.when(~F.col("_r"), F.col("raw"))).alias("_ob"),
+        F.min(F.when(F.col("_r"), F.col("raw"))).alias("_nb"),
+    )
+    differs = (F.col("_o") == 0) | (F.col("_n") == 0) | (F.col("_ob") != F.col("_nb"))
+    per_file = per_line.groupBy("base_dir", "file_name").agg(
+        F.sum("_o").alias("original_lines"),
+        F.sum("_n").alias("resent_lines"),
+        F.count(F.when(differs, 1)).alias("differing_lines"),
+    )
+    return per_file.select(
+        F.concat("base_dir", "file_name").alias("file_path"),
+        F.concat("base_dir", F.lit(RESEND_FOLDER), "file_name").alias("resent_path"),
+        "original_lines", "resent_lines", "differing_lines",
+        (F.col("differing_lines") == 0).alias("identical"),
+    )
+
+
+RESENT_FILE_CHECK_SQL = """
+with r as (
+  select substring(file_dir, 1, length(file_dir) - 7) base_dir, file_name, line_no, raw from extract_lines
+  where suffix(file_dir, 'resend/')
+), o as (
+  select e.file_dir base_dir, e.file_name, e.line_no, e.raw from extract_lines e
+  where not suffix(e.file_dir, 'resend/')
+    and exists (select 1 from r where r.base_dir = e.file_dir and r.file_name = e.file_name)
+), l as (
+  select coalesce(o.base_dir, r.base_dir) base_dir, coalesce(o.file_name, r.file_name) file_name,
+         o.raw is not null has_o, r.raw is not null has_r, o.raw ob, r.raw nb
+  from o full outer join r on o.base_dir = r.base_dir and o.file_name = r.file_name and o.line_no = r.line_no
+)
+select base_dir || file_name file_path, base_dir || 'resend/' || file_name resent_path,
+       count(*) filter (where has_o) original_lines, count(*) filter (where has_r) resent_lines,
+       count(*) filter (where not has_o or not has_r or ob <> nb) differing_lines,
+       count(*) filter (where not has_o or not has_r or ob <> nb) = 0 identical
+from l group by base_dir, file_name
+"""
+
+
 # --- snapshots and the manifest load ---------------------------------------------------------
 
 def project_snapshot(

@@ -215,3 +215,11 @@ def test_dump_layouts(spark, root):
             f = r["raw"].decode("utf-8", errors="replace").split("|")
             exp.append(("2", brute.get(f, 0), brute.get(f, 1), brute.get(f, 3), None, brute.get(f, 2)))
     same(dumps.union_layouts(spark, root), exp)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_resent_file_check(spark, folder):
+    from tests.oracle import assert_same, duck
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(extracts.resent_file_check(spark, root), duck(root, extracts.RESENT_FILE_CHECK_SQL))
