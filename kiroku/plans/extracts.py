@@ -527,8 +527,10 @@ RESEND_FOLDER = "resend/"
 
 def resent_file_check(spark: SparkSession, root: str) -> DataFrame:
     """Compare each re-sent extract (a file in a ``resend/`` folder) with the
-    file of the same name in the parent folder: line counts on each side and
-    the number of line positions whose bytes differ or exist on one side only.
+    file of the same name in the parent folder: line counts on each side, the
+    number of line positions whose bytes differ or exist on one side only,
+    and, comparing lines as a multiset whatever their positions, the lines
+    found only in the original and only in the re-sent copy.
 
     Both sides are tagged and grouped once by (folder, name, line); only the
     files that have a re-sent copy take part (a semi join to the list of
@@ -543,7 +545,8 @@ def resent_file_check(spark: SparkSession, root: str) -> DataFrame:
         .select(F.col("file_dir").alias("base_dir"), "file_name", "line_no", "raw", F.lit(False).alias("_r"))
         .join(names, ["base_dir", "file_name"], "left_semi")
     )
-    per_line = resent.unionByName(originals).groupBy("base_dir", "file_name", "line_no").agg(
+    both = resent.unionByName(originals)
+    per_line = both.groupBy("base_dir", "file_name", "line_no").agg(
         F.count(F.when(~F.col("_r"), 1)).alias("_o"),
         F.count(F.when(F.col("_r"), 1)).alias("_n"),
         F.min(F.when(~F.col("_r"), F.col("raw"))).alias("_ob"),
@@ -555,10 +558,19 @@ def resent_file_check(spark: SparkSession, root: str) -> DataFrame:
         F.sum("_n").alias("resent_lines"),
         F.count(F.when(differs, 1)).alias("differing_lines"),
     )
-    return per_file.select(
+    # Content comparison: lines as a multiset, whatever their positions.
+    per_text = both.groupBy("base_dir", "file_name", "raw").agg(
+        F.count(F.when(~F.col("_r"), 1)).alias("_o"), F.count(F.when(F.col("_r"), 1)).alias("_n")
+    )
+    content = per_text.groupBy("base_dir", "file_name").agg(
+        F.sum(F.greatest(F.col("_o") - F.col("_n"), F.lit(0))).alias("only_original"),
+        F.sum(F.greatest(F.col("_n") - F.col("_o"), F.lit(0))).alias("only_resent"),
+    )
+    out = per_file.join(content, ["base_dir", "file_name"])
+    return out.select(
         F.concat("base_dir", "file_name").alias("file_path"),
         F.concat("base_dir", F.lit(RESEND_FOLDER), "file_name").alias("resent_path"),
-        "original_lines", "resent_lines", "differing_lines",
+        "original_lines", "resent_lines", "differing_lines", "only_original", "only_resent",
         (F.col("differing_lines") == 0).alias("identical"),
     )
 
@@ -575,12 +587,21 @@ with r as (
   select coalesce(o.base_dir, r.base_dir) base_dir, coalesce(o.file_name, r.file_name) file_name,
          o.raw is not null has_o, r.raw is not null has_r, o.raw ob, r.raw nb
   from o full outer join r on o.base_dir = r.base_dir and o.file_name = r.file_name and o.line_no = r.line_no
+), f as (
+  select base_dir, file_name, count(*) filter (where has_o) original_lines, count(*) filter (where has_r) resent_lines,
+         count(*) filter (where not has_o or not has_r or ob <> nb) differing_lines
+  from l group by base_dir, file_name
+), t as (
+  select base_dir, file_name, raw, count(*) filter (where s = 'o') no, count(*) filter (where s = 'r') nr
+  from (select base_dir, file_name, raw, 'o' s from o union all select base_dir, file_name, raw, 'r' from r)
+  group by all
+), c as (
+  select base_dir, file_name, sum(greatest(no - nr, 0))::bigint only_original, sum(greatest(nr - no, 0))::bigint only_resent
+  from t group by all
 )
-select base_dir || file_name file_path, base_dir || 'resend/' || file_name resent_path,
-       count(*) filter (where has_o) original_lines, count(*) filter (where has_r) resent_lines,
-       count(*) filter (where not has_o or not has_r or ob <> nb) differing_lines,
-       count(*) filter (where not has_o or not has_r or ob <> nb) = 0 identical
-from l group by base_dir, file_name
+select f.base_dir || f.file_name file_path, f.base_dir || 'resend/' || f.file_name resent_path,
+       original_lines, resent_lines, differing_lines, only_original, only_resent, differing_lines = 0 identical
+from f join c on c.base_dir = f.base_dir and c.file_name = f.file_name
 """
 
 
