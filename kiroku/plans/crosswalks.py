@@ -97,6 +97,41 @@ from s1 left join p on p.token = s1.token and p.kind = 'masnin' and p.old_value
 """
 
 
+def crosswalk_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the sales table the crosswalks can translate, per branch
+    and code kind (shippers through masnin, buyers through maskai): rows
+    with a code, rows whose code translates, and distinct codes that do not."""
+    known = cw.pairs(_code_maps(spark, root)).select("token", "kind", "old_value").dropDuplicates().withColumn("_hit", F.lit(True))
+    ledger = table(spark, root, "ledger").filter(F.col("branch").isin(*branches.CODES))
+    sides = ledger.select("branch", F.lit(cw.SHIPPERS).alias("kind"), F.col("shipper_code").alias("code")).unionByName(
+        ledger.select("branch", F.lit(cw.BUYERS).alias("kind"), F.col("buyer_code").alias("code"))
+    ).filter(F.col("code").isNotNull() & (strip_ws(F.col("code")) != ""))
+    keyed = sides.withColumn("token", cw.token_of_branch(F.col("branch"))).withColumn("old_value", cw.code_value(F.col("code")))
+    joined = keyed.join(known, ["token", "kind", "old_value"], "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    return joined.groupBy("branch", "kind").agg(
+        F.count(F.lit(1)).alias("code_rows"),
+        F.count(F.when(hit, 1)).alias("translated_rows"),
+        F.count_distinct(F.when(~hit, F.col("code"))).alias("untranslated_codes"),
+    )
+
+
+CROSSWALK_COVERAGE_SQL = f"""
+with p as (select distinct token, kind, old_value from ({_PAIRS})),
+s as (
+  select branch, 'masnin' kind, shipper_code code from ledger
+  union all select branch, 'maskai', buyer_code from ledger
+), k as (
+  select s.*, b.token, {_value_sql('s.code')} v from s join {_BRANCH_TOKENS} on s.branch = b.code
+  where s.code is not null and {_trim_sql('s.code')} <> ''
+)
+select k.branch, k.kind, count(*) code_rows, count(p.old_value) translated_rows,
+       count(distinct case when p.old_value is null then k.code end) untranslated_codes
+from k left join p on p.token = k.token and p.kind = k.kind and p.old_value = k.v
+group by k.branch, k.kind
+"""
+
+
 def convert_codes_with_rejects(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
     """Translate shipper codes of the sales table, tagging each row success or
     error.  With ``rejects`` the error rows are written there (never over the

@@ -15,6 +15,7 @@ CASES = [
     (c.normalize_codes, c.NORMALIZE_CODES_SQL),
     (c.lookup_column, c.LOOKUP_COLUMN_SQL),
     (c.move_by_membership, c.MOVE_BY_MEMBERSHIP_SQL),
+    (c.crosswalk_coverage, c.CROSSWALK_COVERAGE_SQL),
 ]
 
 
