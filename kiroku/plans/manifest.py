@@ -33,7 +33,8 @@ DEFAULT_MANIFEST = (
 MANIFEST_SCHEMA = "kind string, table_name string, files string, dir string, mode string"
 # Kinds whose table is a snapshot, replaced as a whole on every load.
 SNAPSHOT_KINDS = ("K11",)
-# Manifests up to this many entries are broadcast to the file listing.
+# A manifest is configuration read into the driver, one filtered scan per
+# entry; its size is checked first.
 MAX_BROADCAST_ENTRIES = 10_000
 
 
@@ -78,45 +79,37 @@ def ingest_manifest(
     if manifest is None or isinstance(manifest, (list, tuple)):
         manifest = spark.createDataFrame(list(manifest or DEFAULT_MANIFEST), MANIFEST_SCHEMA)
     # The manifest is configuration: its size is checked before it is read
-    # into the driver and broadcast to the file listing.
+    # into the driver.
     if manifest.count() > MAX_BROADCAST_ENTRIES:
         raise ValueError(f"a manifest holds at most {MAX_BROADCAST_ENTRIES} entries")
     patterns = [(r["kind"], r["table_name"], r["files"], r["dir"], r["mode"]) for r in manifest.collect()]
     raw = lines if lines is not None else table(spark, root, "extract_lines")
-    listing = raw.select("file_dir", "file_name").dropDuplicates()
-    rules = spark.createDataFrame(
-        [(k, t, f, d, m, "(?i)" + fnmatch.translate(f)) for k, t, f, d, m in patterns],
-        MANIFEST_SCHEMA + ", regex string",
-    )
-    matched = listing.join(
-        F.broadcast(rules),
-        F.expr("file_name rlike regex") & F.col("file_dir").startswith(F.col("dir")),
-    ).select("kind", "table_name", "files", "dir", "mode", "file_dir", "file_name")
+    rules = spark.createDataFrame(patterns, MANIFEST_SCHEMA)
     report = None
     loaders = _loaders(now)
-    for kind, table_name, _files, _dir, _mode in patterns:
-        files = matched.filter((F.col("kind") == kind) & (F.col("table_name") == table_name)).select("file_dir", "file_name")
+    for kind, table_name, files, folder, _mode in patterns:
         # The glob's literal prefix reaches the scan as startswith tests.
-        wanted = raw.filter(name_matches(F.col("file_name"), glob_prefix(_files), "^" + fnmatch.translate(_files)))
-        lines = L.decode_lines(L.drop_eof_raw(wanted.join(files, ["file_dir", "file_name"], "left_semi")))
-        rows = loaders[kind](lines)
+        picked = raw.filter(
+            name_matches(F.col("file_name"), glob_prefix(files), "^" + fnmatch.translate(files))
+            & F.col("file_dir").startswith(folder)
+        )
         if target_root:
+            rows = loaders[kind](L.decode_lines(L.drop_eof_raw(picked)))
             path = f"{target_root.rstrip('/')}/{table_name}"
             if kind in SNAPSHOT_KINDS:
                 table_sinks.write_table(rows, path, truncate=True)
             else:
                 table_sinks.replace_partitions(rows, path, ["file_path"])
-        counts = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows"))
-        part = (
-            files.select(F.concat("file_dir", "file_name").alias("file_path"))
-            .join(counts, "file_path", "left")
-            .select(
-                F.lit(kind).alias("kind"), F.lit(table_name).alias("table_name"), "file_path",
-                F.coalesce(F.col("rows"), F.lit(0)).alias("rows"), F.lit("loaded").alias("status"),
-            )
+        # Every loader emits one row per line kept after dropping 0x1A lines.
+        part = picked.groupBy(F.concat("file_dir", "file_name").alias("file_path")).agg(
+            F.count(F.when(~L.is_eof_raw(F.col("raw")), 1)).alias("rows")
+        ).select(
+            F.lit(kind).alias("kind"), F.lit(table_name).alias("table_name"), "file_path", "rows",
+            F.lit("loaded").alias("status"),
         )
         report = part if report is None else report.unionByName(part)
-    missing = rules.join(matched.select("kind", "table_name").dropDuplicates(), ["kind", "table_name"], "left_anti").select(
+    found = report.select("kind", "table_name").dropDuplicates()
+    missing = rules.join(found, ["kind", "table_name"], "left_anti").select(
         "kind", "table_name", F.lit(None).cast("string").alias("file_path"), F.lit(0).cast("bigint").alias("rows"),
         F.lit("missing").alias("status"),
     )
