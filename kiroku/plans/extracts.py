@@ -60,10 +60,6 @@ def _fields(sep: str = ",") -> Column:
     return split_fields(F.col("line"), sep)
 
 
-def _name_group(pattern: str, i: int) -> Column:
-    return F.regexp_extract(F.col("file_name"), "(?i)" + pattern, i)
-
-
 # --- decoding, file selection and numbering ------------------------------------------
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
