@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Branches as (code, letter, token, name), in the legacy slot order of the
+# Branches as (code, letter, token, name), in the slot order of the
 # product crosswalk: cho, fun, ich, nak, suz.
 BRANCHES = (
     ("21", "H", "cho", "長野"),

@@ -1,4 +1,4 @@
-"""Text-to-number conversions of the legacy loaders."""
+"""Text-to-number conversions of the loaders, under both loader profiles."""
 
 from __future__ import annotations
 
@@ -30,8 +30,8 @@ def plain_decimal(text: Column, dtype: str, trim: bool = True, default=0) -> Col
 def implied_scale(text: Column, scale: int, dtype: str, truncate: bool, default=0) -> Column:
     """Unscaled digits divided by ``10**scale``.
 
-    With ``truncate`` the fraction is dropped toward zero, as the legacy loader
-    does (``12345`` at scale 2 gives ``123.00``); otherwise it is kept.
+    With ``truncate`` the fraction is dropped toward zero, as these files are
+    loaded (``12345`` at scale 2 gives ``123.00``); otherwise it is kept.
     """
     t = strip_ws(text)
     n = F.when(t.rlike(SIGNED_DIGITS), t.try_cast("decimal(38,0)"))

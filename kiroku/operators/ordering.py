@@ -1,7 +1,6 @@
 """Numbering, previous-row access and cut-offs that stay distributed.
 
-The legacy jobs numbered and repaired rows in single-threaded loops.  Here a
-group (a file, a sheet) may be far larger than one task can hold, so rows are
+A group (a file, a sheet) may be far larger than one task can hold, so rows are
 cut into bounded blocks of the ordering key: each block is numbered by a window
 over (group, block), and a small per-block table of counts and last rows,
 combined with a window over blocks, gives each block its offset and the row

@@ -22,7 +22,7 @@ from kiroku.sources import lines as L
 from kiroku.tables import table
 
 # (kind, table, file pattern, folder prefix, mode).  Modes name the numbering
-# and grouping of the legacy loader: sequence only, with branch groups, with
+# and grouping of the files: sequence only, with branch groups, with
 # the file date, and across daily folders.
 DEFAULT_MANIFEST = (
     ("I34", "trn_shipment", "I34_*.csv", "", "ADD_SEQ_AND_JOIN_DAYS"),
