@@ -38,13 +38,19 @@ def write_table(
     df.write.mode(mode).parquet(target)
 
 
-def replace_partitions(df: DataFrame, target: str, keys: Sequence[str]) -> None:
+def replace_partitions(df: DataFrame, target: str, keys: Sequence[str], spread: Sequence[str] = ("seq_no",)) -> None:
     """Replace the rows of every key value present in ``df``; rows of other
     values stay.  The target is a parquet folder partitioned by ``keys``, and
     only the partitions ``df`` writes are overwritten, so reloading the same
-    input twice equals loading it once."""
+    input twice equals loading it once.
+
+    Rows are range-partitioned on the keys and the ``spread`` columns (those
+    present), so one key value holding a large share of the rows is written
+    by several tasks, while small key values share a task and a file.
+    """
+    order = [F.col(c) for c in [*keys, *[c for c in spread if c in df.columns]]]
     (
-        df.repartition(*[F.col(k) for k in keys])
+        df.repartitionByRange(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)

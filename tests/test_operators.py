@@ -80,3 +80,25 @@ def test_repeat_rows_spreads_hot_rows(spark):
     assert counts == {"hot": 50_000, "cold": 3}
     per_task = out.filter("k = 'hot'").groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert len(per_task) > 1
+
+
+def test_hot_reload_key_is_written_by_several_tasks(spark, tmp_path):
+    import glob
+    import os
+
+    from kiroku.sinks.tables import replace_partitions
+
+    df = spark.range(20_000).select(
+        F.when(F.col("id") < 18_000, F.lit("hot.csv")).otherwise(F.concat(F.lit("f"), (F.col("id") % 7).cast("string"))).alias("file_path"),
+        F.col("id").alias("seq_no"),
+    )
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        replace_partitions(df, str(tmp_path / "t"), ["file_path"])
+    finally:
+        spark.conf.set(key, before)
+    hot = glob.glob(os.path.join(str(tmp_path / "t"), "file_path=hot.csv", "part-*"))
+    assert len(hot) > 1
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 20_000
