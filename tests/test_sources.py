@@ -129,3 +129,14 @@ def test_shipment_text_stream_and_manifest_over_raw_files(spark, scratch):
     loaded = {(r.kind, r.file_path, r.rows, r.status) for r in report}
     assert ("I34", "2403/I34_240301.csv", 4, "loaded") in loaded
     assert {r.kind for r in report if r.status == "missing"} == {"R05", "R27", "K11"}
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch):
+    from kiroku import cli
+
+    assert "load_shipment_lines" in cli.jobs() and "reconcile_ledgers" in cli.jobs()
+    out = os.path.join(scratch, "diff")
+    cli.main(["reconcile_ledgers", sf0001, "--output", out, "--set", "mode=pairs"])
+    from kiroku.plans import ledger
+
+    assert spark.read.parquet(out).count() == ledger.reconcile_ledgers(spark, sf0001, mode="pairs").count()
