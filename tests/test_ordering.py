@@ -2,6 +2,8 @@
 NULL keys, ties between identical rows and groups spanning many blocks."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kiroku.operators.ordering import cut_at_sentinel, dense_sequence, number_within
@@ -44,3 +46,24 @@ def test_cut_at_sentinel_without_and_with_stop(spark):
     df = spark.createDataFrame(rows, "f string, r int, a string")
     out = sorted((x.f, x.r) for x in cut_at_sentinel(df, ["f"], "r", F.col("a") == "300", 3).collect())
     assert out == [("w1", 4), ("w1", 5), ("w2", 4)]
+
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 400), st.sampled_from(["x", "y", None])), max_size=300),
+    st.integers(1, 50),
+)
+def test_number_within_matches_python(spark, raw, block):
+    # Keep one row per (group, order) so the order is total within a group.
+    rows = list({(g, n): (g, n, v) for g, n, v in raw}.values())
+    if not rows:
+        return
+    df = spark.createDataFrame(rows, "g string, n int, v string")
+    got = {(r.g, r.n): (r.seq_no, r.prev_v) for r in number_within(df, ["g"], "n", block_rows=block, previous=["v"]).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
+        for i, (gg, n, _v) in enumerate(members):
+            expected[(gg, n)] = (i + 1, members[i - 1][2] if i else None)
+    assert got == expected
