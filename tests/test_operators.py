@@ -1,5 +1,9 @@
 """Shared operators on small rows built here, with NULLs, ties and repeats."""
 
+from collections import Counter
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kiroku.operators import aggregate, reconcile
@@ -102,3 +106,31 @@ def test_hot_reload_key_is_written_by_several_tasks(spark, tmp_path):
     hot = glob.glob(os.path.join(str(tmp_path / "t"), "file_path=hot.csv", "part-*"))
     assert len(hot) > 1
     assert spark.read.parquet(str(tmp_path / "t")).count() == 20_000
+
+
+_ROWS = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([1, 2, None])), max_size=25)
+
+
+@settings(max_examples=6, deadline=None)
+@given(_ROWS, _ROWS)
+def test_diff_matches_multiset_definition(spark, old_rows, new_rows):
+    schema = "k string, v int"
+    old = spark.createDataFrame(old_rows, schema)
+    new = spark.createDataFrame(new_rows, schema)
+    o, n = Counter(old_rows), Counter(new_rows)
+    product, pairs = Counter(), Counter()
+    for key in set(o) | set(n):
+        m, k = o[key], n[key]
+        if m and k:
+            product[("same", *key)] += m * k
+        elif m:
+            product[("old", *key)] += m
+        else:
+            product[("new", *key)] += k
+        pairs[("same", *key)] += min(m, k)
+        pairs[("old", *key)] += m - min(m, k)
+        pairs[("new", *key)] += k - min(m, k)
+    got = Counter(tuple(r) for r in reconcile.diff_tables(old, new, ["k", "v"]).collect())
+    assert got == +product
+    got = Counter(tuple(r) for r in reconcile.diff_tables(old, new, ["k", "v"], mode="pairs").collect())
+    assert got == +pairs
