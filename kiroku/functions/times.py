@@ -105,6 +105,36 @@ def timestamp_sentinel(text: Column) -> Column:
     )
 
 
+def with_timestamp_profiles(df, text_col: str, nullable: str | None, sentinel: str | None):
+    """Add the nullable and/or sentinel parse of ``text_col`` to ``df``.
+
+    The text is parsed once (ISO, slash forms, day number) into helper
+    columns and both profiles are derived from those, instead of each
+    profile evaluating the same regular expressions again.
+    """
+    from pyspark.sql import functions as F
+
+    text = F.col(text_col)
+    staged = df.withColumns({
+        "_ts_dash": text.contains("-"),
+        "_ts_slash": text.contains("/"),
+        "_ts_iso": F.when(text.contains("-"), parse_iso(text)),
+        "_ts_sl": F.when(~text.contains("-") & text.contains("/"), parse_slash(text)),
+        "_ts_num": text.rlike(PLAIN_DECIMAL),
+    })
+    out = {}
+    if nullable:
+        out[nullable] = F.when(F.col("_ts_dash"), F.col("_ts_iso")).when(F.col("_ts_slash"), F.col("_ts_sl"))
+    if sentinel:
+        out[sentinel] = (
+            F.when(F.col("_ts_dash"), F.coalesce(F.col("_ts_iso"), ntz(BAD_SENTINEL)))
+            .when(F.col("_ts_slash"), F.coalesce(F.col("_ts_sl"), ntz(BAD_SENTINEL)))
+            .when(F.col("_ts_num"), serial_to_timestamp(text))
+            .otherwise(ntz(BLANK_SENTINEL))
+        )
+    return staged.withColumns(out).drop("_ts_dash", "_ts_slash", "_ts_iso", "_ts_sl", "_ts_num")
+
+
 def fiscal_year_of_yymm(yymm: Column, start_month: int = 4) -> Column:
     """Fiscal year of a ``yyMM`` text: months before ``start_month`` belong to
     the previous year; with ``start_month`` 12, December counts for the next."""

@@ -21,7 +21,7 @@ from kiroku.functions.times import (
     fiscal_year_of_yymm,
     parse_slash_date,
     timestamp_nullable,
-    timestamp_sentinel,
+    with_timestamp_profiles,
 )
 from kiroku.operators import crosswalk, reshape
 from kiroku.operators.ordering import DEFAULT_BLOCK_ROWS, number_within
@@ -200,11 +200,8 @@ def apply_implied_scale(spark: SparkSession, root: str) -> DataFrame:
 def coerce_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Shipment time f2 under the nullable and sentinel profiles."""
     lines = _kind(spark, root, L.I34_ANY)
-    raw = field(_fields(), 2)
-    return lines.select(
-        "file_path", "line_no", raw.alias("raw"),
-        timestamp_nullable(raw).alias("ts_nullable"), timestamp_sentinel(raw).alias("ts_sentinel"),
-    )
+    staged = lines.select("file_path", "line_no", field(_fields(), 2).alias("raw"))
+    return with_timestamp_profiles(staged, "raw", "ts_nullable", "ts_sentinel")
 
 
 def fiscal_year(spark: SparkSession, root: str) -> DataFrame:
