@@ -71,3 +71,14 @@ def test_text(spark, values):
         assert r.c1 == brute.strip_ws(r.t), repr(r.t)
         assert r.c2 == r.t.rjust(8, "0"), repr(r.t)
         assert r.c3 == r.t.ljust(6, "0"), repr(r.t)
+
+
+@settings(max_examples=4, deadline=None)
+@given(dates())
+def test_timestamp_profiles_helper(spark, values):
+    from kiroku.functions.times import with_timestamp_profiles
+
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    for r in with_timestamp_profiles(df, "t", "n", "s").collect():
+        assert r.n == brute.ts_nullable(r.t), r.t
+        assert r.s == brute.ts_sentinel(r.t), r.t
