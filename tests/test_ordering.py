@@ -67,3 +67,10 @@ def test_number_within_matches_python(spark, raw, block):
         for i, (gg, n, _v) in enumerate(members):
             expected[(gg, n)] = (i + 1, members[i - 1][2] if i else None)
     assert got == expected
+
+
+def test_empty_inputs(spark):
+    empty = spark.createDataFrame([], "g string, n int, v string")
+    assert number_within(empty, ["g"], "n", previous=["v"]).count() == 0
+    assert dense_sequence(empty, [F.col("n")], base=5).count() == 0
+    assert cut_at_sentinel(empty, ["g"], "n", F.col("v") == "x", 3).count() == 0
