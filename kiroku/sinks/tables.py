@@ -38,19 +38,29 @@ def write_table(
     df.write.mode(mode).parquet(target)
 
 
-def replace_partitions(df: DataFrame, target: str, keys: Sequence[str], spread: Sequence[str] = ("seq_no",)) -> None:
+def replace_partitions(
+    df: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    spread: str = "seq_no",
+    rows_per_file: int = 1_000_000,
+) -> None:
     """Replace the rows of every key value present in ``df``; rows of other
     values stay.  The target is a parquet folder partitioned by ``keys``, and
     only the partitions ``df`` writes are overwritten, so reloading the same
     input twice equals loading it once.
 
-    Rows are range-partitioned on the keys and the ``spread`` columns (those
-    present), so one key value holding a large share of the rows is written
-    by several tasks, while small key values share a task and a file.
+    Rows are hash-partitioned on the keys and on chunks of ``rows_per_file``
+    consecutive ``spread`` values (when that column exists): a key value
+    holding a large share of the rows is written by several tasks, a small
+    one by a single task into a single file, and no sampling pass
+    re-evaluates the input.
     """
-    order = [F.col(c) for c in [*keys, *[c for c in spread if c in df.columns]]]
+    parts = [F.col(k) for k in keys]
+    if spread in df.columns:
+        parts.append(F.floor(F.col(spread) / F.lit(rows_per_file)))
     (
-        df.repartitionByRange(*order)
+        df.repartition(*parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)

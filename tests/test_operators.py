@@ -100,7 +100,7 @@ def test_hot_reload_key_is_written_by_several_tasks(spark, tmp_path):
     before = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
-        replace_partitions(df, str(tmp_path / "t"), ["file_path"])
+        replace_partitions(df, str(tmp_path / "t"), ["file_path"], rows_per_file=1000)
     finally:
         spark.conf.set(key, before)
     hot = glob.glob(os.path.join(str(tmp_path / "t"), "file_path=hot.csv", "part-*"))
