@@ -27,6 +27,8 @@ DROPOUT = 0.1
 #: Ways in which one seed splits a word; a text takes one of them by the hash of its id.
 WAYS = 4
 _REMEMBERED = 300_000
+_SHORT = 48
+_NEVER = 1 << 40
 _SPACE = "▁"
 _MARK = "\0" + _SPACE  # the character itself, where a text has it
 _WORD = re.compile(" +[^ ]*")
@@ -34,10 +36,10 @@ _WORD = re.compile(" +[^ ]*")
 
 @dataclass
 class Pieces:
-    """The pieces that merges can make, with id and score, and the bytes of every id."""
+    """The pieces that merges can make, with id and rank, and the bytes of every id."""
 
     ids: dict[str, int]
-    scores: dict[str, float]
+    ranks: dict[str, int]
     first_byte: int
     texts: list[bytes]
 
@@ -52,45 +54,73 @@ def read_pieces(model_path: str) -> Pieces:
     names = {i: model.id_to_piece(i) for i in usual}
     first = model.piece_to_id("<0x00>")
     texts = [names[i].replace(_SPACE, " ").encode() if i in names else bytes([i - first]) if model.is_byte(i) else b"" for i in every]
-    return Pieces({names[i]: i for i in usual}, {names[i]: model.get_score(i) for i in usual}, first, texts)
+    return Pieces({names[i]: i for i in usual}, {names[i]: round(-model.get_score(i)) for i in usual}, first, texts)
 
 
-def word_ids(word: str, pieces: Pieces, dropout: float = 0.0, key: int = 0) -> list[int]:
-    """The piece ids of a run of spaces and the characters up to the next space."""
-    symbols = [_SPACE if c == " " else _MARK if c == _SPACE else c for c in word]
+def _skipped(key: int, rank: int, place: int, dropout: int) -> bool:
+    return ((key ^ (rank * 0x9E3779B1 + place)) * 0x85EBCA6B) & 0xFFFFFFFF < dropout
+
+
+def _merged_short(symbols: list[str], ranks: dict[str, int], dropout: int, key: int) -> list[str]:
+    """Merge a short word, whose agenda is a list that is searched for its least rank."""
+    agenda = [ranks.get(a + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
+    while agenda and (rank := min(agenda)) < _NEVER:
+        i = agenda.index(rank)
+        if dropout and _skipped(key, rank, i * 64 + len(agenda), dropout):
+            agenda[i] = _NEVER
+            continue
+        symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+        del agenda[i]
+        if i:
+            agenda[i - 1] = ranks.get(symbols[i - 1] + symbols[i], _NEVER)
+        if i < len(agenda):
+            agenda[i] = ranks.get(symbols[i] + symbols[i + 1], _NEVER)
+    return symbols
+
+
+def _merged_long(symbols: list[str], ranks: dict[str, int], dropout: int, key: int) -> list[str]:
+    """Merge a word of any length, with a heap as agenda."""
     n = len(symbols)
     before, after = list(range(-1, n - 1)), [*range(1, n), -1]
-    scores, agenda, bar = pieces.scores, [], int(dropout * (1 << 32))
-    if bar:
-        key = crc32(word.encode("utf-8", "surrogatepass"), key)
 
-    def offer(left: int, right: int) -> None:
-        score = scores.get(symbols[left] + symbols[right])
-        if score is not None:
-            agenda.append((-score, left, right, len(symbols[left]) + len(symbols[right])))
+    def offers(pairs):
+        for a, b in pairs:
+            if a >= 0 and b >= 0 and (rank := ranks.get(symbols[a] + symbols[b])) is not None:
+                yield rank, a, b, len(symbols[a]) + len(symbols[b])
 
-    for i in range(n - 1):
-        offer(i, i + 1)
+    agenda = list(offers(zip(range(n - 1), range(1, n))))
     heapq.heapify(agenda)
     while agenda:
-        score, left, right, size = heapq.heappop(agenda)
+        rank, left, right, size = heapq.heappop(agenda)
         if not symbols[left] or not symbols[right] or len(symbols[left]) + len(symbols[right]) != size:
             continue
-        if bar and crc32(b"%d %d %d" % (score, left, size), key) < bar:
+        if dropout and _skipped(key, rank, left * 64 + size, dropout):
             continue
         symbols[left], symbols[right] = symbols[left] + symbols[right], ""
         after[left] = after[right]
         if after[left] >= 0:
             before[after[left]] = left
-        for a, b in ((before[left], left), (left, after[left])):
-            if a >= 0 and b >= 0 and (found := scores.get(symbols[a] + symbols[b])) is not None:
-                heapq.heappush(agenda, (-found, a, b, len(symbols[a]) + len(symbols[b])))
+        for offer in offers(((before[left], left), (left, after[left]))):
+            heapq.heappush(agenda, offer)
+    return [symbol for symbol in symbols if symbol]
+
+
+def word_ids(word: str, pieces: Pieces, dropout: float = 0.0, key: int = 0) -> list[int]:
+    """The piece ids of a run of spaces and the characters up to the next space."""
+    symbols = [_MARK if c == _SPACE else c for c in word] if _SPACE in word else list(word)
+    for i in range(len(word) - len(word.lstrip(" "))):
+        symbols[i] = _SPACE
+    if dropout:
+        key = crc32(word.encode("utf-8", "surrogatepass"), key)
+    merge = _merged_short if len(symbols) <= _SHORT else _merged_long
     found = []
-    for symbol in symbols:
-        if symbol:
-            at = pieces.ids.get(symbol)
-            raw = () if at is not None else (_SPACE if symbol == _MARK else symbol).encode("utf-8", "surrogatepass")
-            found += [at] if at is not None else [pieces.first_byte + b for b in raw]
+    for symbol in merge(symbols, pieces.ranks, int(dropout * (1 << 32)), key):
+        at = pieces.ids.get(symbol)
+        if at is not None:
+            found.append(at)
+        else:
+            raw = (_SPACE if symbol == _MARK else symbol).encode("utf-8", "surrogatepass")
+            found += [pieces.first_byte + b for b in raw]
     return found
 
 

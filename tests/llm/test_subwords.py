@@ -46,6 +46,13 @@ def test_dropout_varies_pieces_and_loses_nothing(spark, pieces):
     assert sum(len(found[0][i].token_ids) for i in range(60)) > 1.1 * usual
 
 
+def test_long_words_merge_like_short_ones(pieces):
+    words = {w for t in ODD + ["international", "thathere"] for w in subwords._WORD.findall(" " + t) if len(w) < 48}
+    for word in words:
+        symbols = list(word.replace(" ", "▁"))
+        assert subwords._merged_short(list(symbols), pieces.ranks, 0, 0) == subwords._merged_long(list(symbols), pieces.ranks, 0, 0)
+
+
 def test_null_and_empty(spark, pieces):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     got = subwords.decode_texts(subwords.encode_texts(docs, pieces, F.col("doc_id")), pieces)
