@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -26,7 +27,8 @@ MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 #: Ways in which one seed splits a word; a text takes one of them by the hash of its id.
 WAYS = 4
-_REMEMBERED = 300_000
+#: Words whose pieces a task remembers, in about 200 bytes each.
+_REMEMBERED = 900_000
 _SHORT = 48
 _NEVER = 1 << 40
 _SPACE = "▁"
@@ -57,16 +59,12 @@ def read_pieces(model_path: str) -> Pieces:
     return Pieces({names[i]: i for i in usual}, {names[i]: round(-model.get_score(i)) for i in usual}, first, texts)
 
 
-def _skipped(key: int, rank: int, place: int, dropout: int) -> bool:
-    return ((key ^ (rank * 0x9E3779B1 + place)) * 0x85EBCA6B) & 0xFFFFFFFF < dropout
-
-
 def _merged_short(symbols: list[str], ranks: dict[str, int], dropout: int, key: int) -> list[str]:
     """Merge a short word, whose agenda is a list that is searched for its least rank."""
     agenda = [ranks.get(a + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
     while agenda and (rank := min(agenda)) < _NEVER:
         i = agenda.index(rank)
-        if dropout and _skipped(key, rank, i * 64 + len(agenda), dropout):
+        if dropout and ((key ^ (rank * 0x9E3779B1 + i * 64 + len(agenda))) * 0x85EBCA6B) & 0xFFFFFFFF < dropout:
             agenda[i] = _NEVER
             continue
         symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
@@ -94,7 +92,7 @@ def _merged_long(symbols: list[str], ranks: dict[str, int], dropout: int, key: i
         rank, left, right, size = heapq.heappop(agenda)
         if not symbols[left] or not symbols[right] or len(symbols[left]) + len(symbols[right]) != size:
             continue
-        if dropout and _skipped(key, rank, left * 64 + size, dropout):
+        if dropout and ((key ^ (rank * 0x9E3779B1 + left * 64 + size)) * 0x85EBCA6B) & 0xFFFFFFFF < dropout:
             continue
         symbols[left], symbols[right] = symbols[left] + symbols[right], ""
         after[left] = after[right]
@@ -141,24 +139,24 @@ def encode_texts(docs: DataFrame, pieces: Pieces, key: Column, dropout: float =
 
     @F.pandas_udf("array<int>")
     def encoded(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known: dict[tuple[int, str], list[int]] = {}
+        known: list[dict[str, bytes]] = [{} for _ in range(WAYS)]
         for texts, ways in columns:
             rows = []
             for text, way in zip(texts, ways):
                 if text is None:
                     rows.append(None)
                     continue
-                ids: list[int] = []
+                if len(known[way]) > _REMEMBERED // WAYS:
+                    known[way].clear()
+                own, parts = known[way], []
                 for word in _WORD.findall(" " + text) if text else ():
-                    found = known.get((way, word))
-                    if found is None:
-                        found = word_ids(word, shared.value, dropout, seed * WAYS + way)
-                        if len(known) >= _REMEMBERED:
-                            known.clear()
-                        if len(word) < 64:
-                            known[way, word] = found
-                    ids += found
-                rows.append(np.array(ids, np.int32))
+                    part = own.get(word)
+                    if part is None:
+                        part = array("i", word_ids(word, shared.value, dropout, seed * WAYS + way)).tobytes()
+                        if len(word) <= _SHORT:
+                            own[word] = part
+                    parts.append(part)
+                rows.append(np.frombuffer(b"".join(parts), np.int32))
             yield pd.Series(rows, dtype=object)
 
     way = F.coalesce(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(WAYS)), F.lit(0)).cast("int") if dropout else F.lit(0)
