@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from kiroku.functions.text import strip_ws
 
 # A plain decimal: optional sign, ASCII digits, optional point and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # An unscaled integer: optional sign and ASCII digits.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def plain_decimal(text: Column, dtype: str, trim: bool = True, default=0) -> Column:
@@ -37,14 +37,14 @@ def implied_scale(text: Column, scale: int, dtype: str, truncate: bool, default=
     n = F.when(t.rlike(SIGNED_DIGITS), t.try_cast("decimal(38,0)"))
     divisor = F.lit(10 ** scale).cast("decimal(38,0)")
     if truncate:
-        q = F.floor(F.abs(n) / divisor)
+        q = F.floor(F.try_divide(F.abs(n), divisor))
         value = F.when(n < 0, -q).otherwise(q)
     else:
-        value = n / divisor
+        value = F.try_divide(n, divisor)
     return F.coalesce(value.try_cast(dtype), F.lit(default).cast(dtype))
 
 
 def whole_number(text: Column, dtype: str = "decimal(20,0)") -> Column:
     """Trimmed all-digit text as a number, else NULL (used to compare codes)."""
     t = strip_ws(text)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast(dtype))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast(dtype))

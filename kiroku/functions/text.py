@@ -31,7 +31,7 @@ def remove_ideographic_space(col: Column) -> Column:
 
 def all_digits(col: Column) -> Column:
     """True when the text is one or more ASCII digits (NULL for NULL)."""
-    return col.rlike("^[0-9]+$")
+    return col.rlike(r"^[0-9]+\z")
 
 
 def pad_left(col: Column, width: int, pad: str = "0") -> Column:
@@ -60,12 +60,12 @@ def join_fields(fields: Column, sep: str) -> Column:
 def name_matches(name: Column, prefix: str, pattern: str) -> Column:
     """Case-insensitive file-name test that Parquet can partly push down.
 
-    ``prefix`` is a literal start of the name; every upper/lower variant of it
-    becomes a ``startswith`` test, which the scan uses to skip row groups.  The
-    exact test is the case-insensitive regular expression ``pattern``.
+    ``prefix`` is a literal start of the name; the upper/lower variants of its
+    first three letters become ``startswith`` tests, which the scan uses to skip
+    row groups.  The exact test is the case-insensitive expression ``pattern``.
     """
     variants = {""}
-    for ch in prefix:
+    for ch in prefix[:3]:
         variants = {v + c for v in variants for c in {ch.lower(), ch.upper()}}
     pushed = None
     for v in sorted(variants):

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from kiroku.functions.numbers import PLAIN_DECIMAL
 
 # yyyy/M/d H:m, optionally :s and .SSS (one to three fraction digits).
-_SLASH = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(?:\.([0-9]{1,3}))?)?$"
+_SLASH = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(?:\.([0-9]{1,3}))?)?\z"
 # yyyy/M/d alone.
-_SLASH_DATE = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
+_SLASH_DATE = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z"
+# yyyy-MM-dd, optionally with a time after T or a space.
+_ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ][0-9].*)?\z"
 
 EPOCH_1899 = "1899-12-30 00:00:00"
 BLANK_SENTINEL = "1900-01-01 00:00:00"
@@ -27,7 +29,7 @@ def ntz(literal: str) -> Column:
 
 def parse_iso(text: Column) -> Column:
     """ISO date-time (or date) text as TIMESTAMP_NTZ, NULL when invalid."""
-    return text.try_cast("timestamp_ntz")
+    return F.when(text.rlike(_ISO), text.try_cast("timestamp_ntz"))
 
 
 def parse_slash(text: Column) -> Column:

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 
 from kiroku.functions.text import strip_ws
 
-# Rule tables up to this many rows are broadcast to every task; they are
-# lookup lists of fixed size, checked before the join.
-MAX_BROADCAST_RULES = 100_000
-
 
 def longest_match(texts: DataFrame, text_col: str, rules: DataFrame, rule_no: str, pattern: str, payload: list[str]) -> DataFrame:
     """For each distinct text, the rule whose pattern matches the longest
@@ -19,19 +15,15 @@ def longest_match(texts: DataFrame, text_col: str, rules: DataFrame, rule_no: st
     rule number.  Texts without a match are dropped.
 
     Every distinct text is tested against every rule: a conditional join on
-    the match, with the rule list broadcast when its size is within
-    ``MAX_BROADCAST_RULES`` (a nested-loop join over partitions of the texts
-    otherwise).  Only distinct texts are matched, then joined back by the
+    the match.  Both lists are short, and Spark chooses the join.  Only distinct texts are matched, then joined back by the
     caller.
     """
     usable = rules.filter(F.col(pattern).isNotNull() & (F.trim(F.col(pattern)) != "")).select(
         F.col(rule_no).alias("_rule"), F.col(pattern).alias("_pattern"), *payload
     )
-    small = usable.count() <= MAX_BROADCAST_RULES
     distinct = texts.select(F.col(text_col).alias("_text")).dropDuplicates()
-    side = F.broadcast(usable) if small else usable
     matched = F.expr("regexp_extract(_text, _pattern, 0)")
-    pairs = distinct.join(side, matched != "").select("_text", "_rule", *payload, matched.alias("matched"))
+    pairs = distinct.join(usable, matched != "").select("_text", "_rule", *payload, matched.alias("matched"))
     best = pairs.groupBy("_text").agg(
         F.max_by(F.struct("_rule", *payload, "matched"), F.struct(F.length("matched"), -F.col("_rule"))).alias("_best")
     )

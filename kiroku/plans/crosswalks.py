@@ -11,7 +11,9 @@ from kiroku.functions.text import all_digits, pad_left, pad_right, strip_ws
 from kiroku.operators import crosswalk as cw
 from kiroku.operators.ordering import dense_sequence
 from kiroku.plans.ledger import high_water
-from kiroku.tables import path_exists, table
+from kiroku.functions.render import line_of
+from kiroku.sinks import files
+from kiroku.tables import path_exists, table, work_dir
 
 # DuckDB expressions shared by the result SQL below.
 def _trim_sql(x: str) -> str:
@@ -43,6 +45,7 @@ def consolidate_crosswalks(spark: SparkSession, root: str, target: str | None =
     """One distinct, numbered crosswalk of all branches: (kind, branch_code,
     old_code, new_code) with codes trimmed; header and blank lines dropped.
     With ``target`` the rows are appended after the table's highest seq_no."""
+    target = target or work_dir(spark, "consolidate-crosswalks")
     lines = cw.crosswalk_lines(_code_maps(spark, root)).filter(all_digits(F.col("old_t")))
     code = branches.code_of_token(F.col("token"))
     token = F.when(code == branches.UNKNOWN_CODE, F.lit(branches.UNKNOWN_TOKEN)).otherwise(F.col("token"))
@@ -51,12 +54,11 @@ def consolidate_crosswalks(spark: SparkSession, root: str, target: str | None =
         F.col("old_t").alias("old_code"), F.col("new_t").alias("new_code"),
     ).dropDuplicates(["kind", "branch_code", "old_code", "new_code"])
     base = 0
-    if target and path_exists(spark, target):
+    if path_exists(spark, target):
         base = high_water(spark.read.parquet(target))
     order = [F.col(c) for c in ("kind", "branch_code", "old_code", "new_code")]
     out = dense_sequence(rows, order, base=base).select("seq_no", "kind", "branch_token", "branch_code", "old_code", "new_code")
-    if target:
-        out.write.mode("append").parquet(target)
+    out.write.mode("append").parquet(target)
     return out
 
 
@@ -136,12 +138,12 @@ def convert_codes_with_rejects(spark: SparkSession, root: str, rejects: str | No
     """Translate shipper codes of the sales table, tagging each row success or
     error.  With ``rejects`` the error rows are written there (never over the
     input)."""
+    rejects = rejects or work_dir(spark, "convert-codes-with-rejects")
     pairs = cw.pairs(_code_maps(spark, root), cw.SHIPPERS)
     ledger = table(spark, root, "ledger").select("seq_no", "branch", "shipper_code")
     out = cw.remap_with_status(ledger, "shipper_code", cw.token_of_branch(F.col("branch")), cw.SHIPPERS, pairs)
     out = out.select("seq_no", "status", "shipper_code")
-    if rejects:
-        out.filter(F.col("status") == "error").write.mode("overwrite").parquet(rejects)
+    out.filter(F.col("status") == "error").write.mode("overwrite").parquet(rejects)
     return out
 
 
@@ -224,38 +226,44 @@ from (select *, {_trim_sql('old_code')} t from code_maps)
 """
 
 
-def correct_codes(spark: SparkSession, root: str, guard_origins=("m04", "m27")) -> DataFrame:
-    """Repair shipper codes that were translated through the wrong crosswalk.
+def correct_codes(spark: SparkSession, root: str, guard_origins=("m04", "m27"), out: str | None = None) -> DataFrame:
+    """Repair party codes that were translated before the crosswalks were corrected.
 
-    The buyer crosswalk (wrong) and the shipper crosswalk (right) of a branch
-    are joined on the old code, giving wrong-to-right new-code pairs.  A
-    shipper master row whose code equals a wrong new code is rewritten to the
-    right one when its origin contains one of ``guard_origins`` or is absent;
-    several right codes give the smallest.
+    The versions before and after of a branch's crosswalk are joined on the old
+    code, giving pairs of wrong and right new codes.  A party whose origin contains
+    one of ``guard_origins``, or isn't recorded, takes the right code for a wrong
+    one, with a row for each if there are several.  All other rows stay as they
+    are.  The rows are also written to ``out`` as tab-separated text.
     """
-    pairs = cw.pairs(_code_maps(spark, root))
-    wrong = pairs.filter(F.col("kind") == cw.BUYERS).select("token", "old_value", F.col("new_code").alias("wrong"))
-    right = pairs.filter(F.col("kind") == cw.SHIPPERS).select("token", "old_value", F.col("new_code").alias("right"))
-    fixes = (
-        wrong.join(right, ["token", "old_value"])
-        .filter(F.col("wrong") != F.col("right"))
-        .groupBy("token", "wrong")
-        .agg(F.min("right").alias("right"))
+    out = out or work_dir(spark, "correct-codes")
+    versions = table(spark, root, "code_map_versions").filter(F.trim("new_code") != "")
+    before, after = (
+        versions.filter(F.col("version") == v).select("branch_code", "old_code", F.col("new_code").alias(c))
+        for v, c in (("before", "wrong"), ("after", "right"))
     )
-    master = table(spark, root, "shipper_master").select("shipper_code", "branch_code", "origin")
-    keyed = master.withColumn("token", cw.token_of_branch(F.col("branch_code"))).withColumn("wrong", F.col("shipper_code"))
-    joined = keyed.join(fixes, ["token", "wrong"], "left")
-    origin = F.coalesce(F.col("origin"), F.lit(""))
-    guard = F.lit(False)
-    for g in guard_origins:
-        guard = guard | origin.contains(g)
-    guard = guard | (F.trim(origin) == "")
-    hit = F.col("right").isNotNull() & guard
-    return joined.select(
-        "shipper_code", "branch_code", "origin",
-        F.when(hit, F.col("right")).otherwise(F.col("shipper_code")).alias("corrected_code"),
-        hit.alias("corrected"),
+    fixes = before.join(after, ["branch_code", "old_code"]).select("branch_code", "wrong", "right").distinct()
+    guard = F.col("origin").isNull()
+    for origin in guard_origins:
+        guard = guard | F.contains("origin", F.lit(origin))
+    parties = table(spark, root, "migrated_parties").withColumn("wrong", F.when(guard, F.col("party_code")))
+    code = F.coalesce("right", "party_code")
+    result = parties.join(fixes, ["branch_code", "wrong"], "left").select(
+        "party_id", "branch_code", F.col("party_code").alias("previous_code"), code.alias("party_code"),
+        F.coalesce(F.col("right") != F.col("party_code"), F.lit(False)).alias("corrected"),
     )
+    files.write_lines(result.select(line_of(result, "\t").alias("line")), out)
+    return result
+
+
+CORRECT_CODES_SQL = """
+with v as (select * from code_map_versions where trim(new_code) <> ''),
+p as (select distinct b.branch_code, b.new_code wrong, a.new_code right_code from v b join v a
+      on a.branch_code = b.branch_code and a.old_code = b.old_code and b.version = 'before' and a.version = 'after')
+select party_id, m.branch_code, party_code previous_code, coalesce(right_code, party_code) party_code,
+       coalesce(right_code <> party_code, false) corrected
+from migrated_parties m left join p on p.branch_code = m.branch_code and p.wrong = m.party_code
+  and (origin is null or contains(origin, 'm04') or contains(origin, 'm27'))
+"""
 
 
 def lookup_column(spark: SparkSession, root: str) -> DataFrame:

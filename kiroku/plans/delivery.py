@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kiroku.operators import crosswalk as cw
 from kiroku.sinks import files
-from kiroku.tables import table
+from kiroku.tables import table, work_dir
 
 # Document types naming the buyer (D2) and the shipper (D1) as the party.
 BUYER_DOCUMENTS = ("御買上明細書", "御買上データ")
@@ -86,10 +86,8 @@ from r left join p on p.token = r.token and p.old_value = r.v
 """
 
 
-def build_delivery_settings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The migrated delivery settings: classified rules with translated party
-    codes in the target layout.  With ``out`` written as tab-separated
-    Windows-31J text with CRLF line ends."""
+def delivery_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Classified rules with translated party codes in the target layout."""
     rules = _rules(spark, root).select("rule_id", "branch_code", "mail", "fax_no")
     classes = classify_records(spark, root).drop("party_type")
     mapped = remap_by_type(spark, root)
@@ -98,10 +96,18 @@ def build_delivery_settings(spark: SparkSession, root: str, out: str | None = No
         "rule_id", F.lit(RECORD_KIND).alias("record_kind"), "branch_code", "party_type", "party_code", "pdf_flag", "csv_flag",
         F.coalesce(F.col("mail"), F.lit("")).alias("mail"), F.coalesce(F.col("fax_no"), F.lit("")).alias("fax_no"),
     )
-    if out:
-        from kiroku.functions.render import line_of
+    return result
+
+
+def build_delivery_settings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The migrated delivery settings: classified rules with translated party
+    codes in the target layout.  With ``out`` written as tab-separated
+    Windows-31J text with CRLF line ends."""
+    out = out or work_dir(spark, "build-delivery-settings")
+    result = delivery_settings(spark, root)
+    from kiroku.functions.render import line_of
 
-        files.write_lines(result.select(line_of(result, "\t").alias("line")), out, charset="windows-31j", line_sep="\r\n")
+    files.write_lines(result.select(line_of(result, "\t").alias("line")), out, charset="windows-31j", line_sep="\r\n")
     return result
 
 
@@ -116,7 +122,8 @@ from m join c on c.rule_id = m.rule_id join delivery_rules d on d.rule_id = m.ru
 def audit_round_trip(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
     """Shipper settings (D1) whose party code does not map back to an old
     code, or maps to one missing from the branch's shipper list."""
-    settings = build_delivery_settings(spark, root).filter(F.col("party_type") == "D1")
+    report = report or work_dir(spark, "audit-round-trip")
+    settings = delivery_settings(spark, root).filter(F.col("party_type") == "D1")
     back = cw.recover_old(settings, "party_code", cw.token_of_branch(F.col("branch_code")), cw.SHIPPERS, table(spark, root, "code_maps"))
     expected = (
         table(spark, root, "shipper_master")
@@ -128,10 +135,9 @@ def audit_round_trip(spark: SparkSession, root: str, report: str | None = None)
     reason = F.when(F.col("old_code") == "", F.lit("unmapped")).when(F.col("_listed").isNull(), F.lit("not_expected"))
     out = joined.withColumn("reason", reason).filter(F.col("reason").isNotNull())
     out = out.select("rule_id", "branch_code", "party_code", "old_code", "reason")
-    if report:
-        from kiroku.plans.ledger import write_report
+    from kiroku.plans.ledger import write_report
 
-        write_report(out, report)
+    write_report(out, report)
     return out
 
 

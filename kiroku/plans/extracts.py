@@ -28,7 +28,7 @@ from kiroku.operators.ordering import DEFAULT_BLOCK_ROWS, number_within
 from kiroku.sinks import files, tables as table_sinks
 from kiroku.sources import lines as L
 from kiroku.sources.records import fixed_width_columns
-from kiroku.tables import table
+from kiroku.tables import table, work_dir
 
 SHIPMENT_COLUMNS = (
     "branch_code", "slip_no", "shipped_at", "slip_line", "sub_no", "shipper_code",
@@ -158,15 +158,16 @@ def rewrite_files(spark: SparkSession, root: str, out: str | None = None, index:
     identity, line order and charset.  Short, blank and 0x1A lines pass
     unchanged.  With ``out`` each file is written, in Windows-31J, under the
     same relative path below ``out``."""
+    out = out or work_dir(spark, "rewrite-files")
     lines = L.decode_lines(L.of_kind(_extract(spark, root), L.I34_ANY))
     f = _fields()
-    line = F.when(F.size(f) > index, join_fields(replace_field(f, index, F.lit("")), ",")).otherwise(F.col("line"))
+    whole = (F.size(f) > index) & ~F.contains(F.col("line"), F.lit("\x1a"))
+    line = F.when(whole, join_fields(replace_field(f, index, F.lit("")), ",")).otherwise(F.col("line"))
     result = lines.select("file_dir", "file_name", "line_no", line.alias("line"))
-    if out:
-        files.write_named_files(
-            result.withColumn("_f", F.concat("file_dir", "file_name")), out, "_f", "line_no",
-            charset=L.WINDOWS_31J, line_sep=line_sep,
-        )
+    files.write_named_files(
+        result.withColumn("_f", F.concat("file_dir", "file_name")), out, "_f", "line_no",
+        charset=L.WINDOWS_31J, line_sep=line_sep,
+    )
     return result
 
 
@@ -338,13 +339,13 @@ def load_shipment_lines(
     loading the same files twice equals loading once.  ``failures`` receives
     the fields that failed numeric conversion.
     """
+    target = target or work_dir(spark, "load-shipment-lines-target")
+    failures = failures or work_dir(spark, "load-shipment-lines-failures")
     rows = shipment_rows(_kind(spark, root, L.I34), reshape.run_time(now), block_rows)
-    if failures:
-        conversion_failures(rows).write.mode("overwrite").parquet(failures)
+    conversion_failures(rows).write.mode("overwrite").parquet(failures)
     out = rows.select(*SHIPMENT_OUTPUT)
-    if target:
-        table_sinks.replace_partitions(out, target, ["file_path"])
-    return out
+    table_sinks.replace_partitions(out, target, ["file_path"])
+    return table_sinks.read_back(out, target)
 
 
 def sales_rows(lines: DataFrame, now: datetime.datetime, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -376,10 +377,10 @@ def load_versioned_sales(
 ) -> DataFrame:
     """Load every R05 extract into the 17-column typed sales table; with
     ``target`` rows of the same source files are replaced."""
+    target = target or work_dir(spark, "load-versioned-sales")
     out = sales_rows(_kind(spark, root, L.R05), reshape.run_time(now), block_rows)
-    if target:
-        table_sinks.replace_partitions(out, target, ["file_path"])
-    return out
+    table_sinks.replace_partitions(out, target, ["file_path"])
+    return table_sinks.read_back(out, target)
 
 
 def settlement_rows(lines: DataFrame, now: datetime.datetime, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -411,10 +412,10 @@ def load_daily_settlements(
 ) -> DataFrame:
     """Load every R27 extract with the file's date as the fourth field; with
     ``target`` rows of the same source files are replaced."""
+    target = target or work_dir(spark, "load-daily-settlements")
     out = settlement_rows(_kind(spark, root, L.R27), reshape.run_time(now), block_rows)
-    if target:
-        table_sinks.replace_partitions(out, target, ["file_path"])
-    return out
+    table_sinks.replace_partitions(out, target, ["file_path"])
+    return table_sinks.read_back(out, target)
 
 
 def buyer_rows(lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -436,10 +437,10 @@ def load_fixed_width_buyers(
 ) -> DataFrame:
     """Load K11 fixed-width buyer snapshots, branch from the file name's
     letter; with ``target`` the whole snapshot table is replaced."""
+    target = target or work_dir(spark, "load-fixed-width-buyers")
     out = buyer_rows(_kind(spark, root, L.K11), block_rows)
-    if target:
-        table_sinks.write_table(out, target, truncate=True)
-    return out
+    table_sinks.write_table(out, target, truncate=True)
+    return table_sinks.read_back(out, target)
 
 
 # --- inventories and searches ------------------------------------------------------------------

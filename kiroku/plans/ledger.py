@@ -16,7 +16,7 @@ from kiroku.operators import aggregate, reconcile
 from kiroku.sources import tables as sources_tables
 from kiroku.operators.ordering import dense_sequence
 from kiroku.sinks import export, files, tables as table_sinks
-from kiroku.tables import table
+from kiroku.tables import table, work_dir
 
 TABLE_NAME = "trn_sales"
 
@@ -31,14 +31,18 @@ def _prev(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reconciling two loads ------------------------------------------------------
 
+def _ledger_diff(spark: SparkSession, root: str, mode: str = "product") -> DataFrame:
+    new = _ledger(spark, root)
+    return reconcile.diff_tables(_prev(spark, root), new, reconcile.business_columns(new), mode=mode)
+
+
 def reconcile_ledgers(spark: SparkSession, root: str, mode: str = "product", report: str | None = None) -> DataFrame:
     """Diff the previous load (old side) against the current one (new side) on
     all business columns; rows are labelled same, old or new.  With ``report``
     the diff is also written as a CSV report."""
-    new = _ledger(spark, root)
-    out = reconcile.diff_tables(_prev(spark, root), new, reconcile.business_columns(new), mode=mode)
-    if report:
-        write_report(out, report)
+    report = report or work_dir(spark, "reconcile-ledgers")
+    out = _ledger_diff(spark, root, mode)
+    write_report(out, report)
     return out
 
 
@@ -59,7 +63,7 @@ def reconcile_ledgers_paired(spark: SparkSession, root: str) -> DataFrame:
     """The diff with duplicates paired one to one: a key found m times on
     the old side and n times on the new side gives min(m, n) same rows and
     the surplus as old or new rows."""
-    return reconcile_ledgers(spark, root, mode="pairs")
+    return _ledger_diff(spark, root, "pairs")
 
 
 RECONCILE_LEDGERS_PAIRED_SQL = """
@@ -78,7 +82,7 @@ union all select 'new', k.* exclude (m, n) from k, range(n - least(m, n)) r(i)
 def reconcile_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """How well the migration kept the sales rows: the diff's rows counted
     per (status, branch, period)."""
-    diff = reconcile_ledgers(spark, root)
+    diff = _ledger_diff(spark, root)
     return diff.groupBy("status", "branch", "period").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -230,9 +234,9 @@ READ_TABLE_SQL = "select seq_no, branch, period, amount from ledger where period
 def copy_tables(spark: SparkSession, root: str, target: str | None = None, truncate: bool = True, jdbc: dict | None = None) -> DataFrame:
     """The sales rows in the target's columns, without the database-owned
     seq_no; NULLs stay NULL.  With ``target`` the rows are written there."""
+    target = target or work_dir(spark, "copy-tables")
     out = _ledger(spark, root).drop("seq_no")
-    if target:
-        table_sinks.write_table(out, target, truncate=truncate, jdbc=jdbc)
+    table_sinks.write_table(out, target, truncate=truncate, jdbc=jdbc)
     return out
 
 
@@ -243,8 +247,7 @@ def write_table(spark: SparkSession, root: str, target: str | None = None, trunc
     """Batched write of the sales rows into ``target`` (emptied first unless
     ``truncate`` is off); returns the target's content."""
     rows = _ledger(spark, root)
-    if not target:
-        return rows.select("seq_no", "slip_no", "amount")
+    target = target or work_dir(spark, "write-table")
     table_sinks.write_table(rows, target, truncate=truncate, jdbc=jdbc)
     if jdbc is not None:
         written = spark.read.format("jdbc").options(**jdbc).option("dbtable", target).load()
@@ -259,11 +262,11 @@ WRITE_TABLE_SQL = "select seq_no, slip_no, amount from ledger"
 def dump_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each row as a pipe-separated dump line (NULL as ``null``); with ``out``
     the lines are written in seq_no order as UTF-8 ``<out>/trn_sales.txt``
-    (a folder holding one part file), replacing an earlier dump."""
+    (a folder whose part files follow that order), replacing an earlier dump."""
+    out = out or work_dir(spark, "dump-tables")
     df = _ledger(spark, root)
     lines = df.select("seq_no", line_of(df, "|").alias("line"))
-    if out:
-        files.write_single_file(lines, os.path.join(out, f"{TABLE_NAME}.txt"), "seq_no")
+    files.write_ordered_lines(lines, os.path.join(out, f"{TABLE_NAME}.txt"), "seq_no")
     return lines
 
 
@@ -274,7 +277,7 @@ def dump_listed_tables(spark: SparkSession, root: str, tables: dict[str, str], o
     for name, stem in tables.items():
         df = table(spark, root, name)
         lines = df.select(F.col(df.columns[0]).alias("_order"), line_of(df, "|").alias("line"))
-        files.write_single_file(lines, os.path.join(out, f"{stem}.txt"), "_order")
+        files.write_ordered_lines(lines, os.path.join(out, f"{stem}.txt"), "_order")
 
 
 def copy_listed_tables(
@@ -293,19 +296,19 @@ def copy_listed_tables(
 def write_delimited(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each row as a tab-separated line; with ``out`` written in Windows-31J
     with CRLF line ends, overwriting the folder."""
+    out = out or work_dir(spark, "write-delimited")
     df = _ledger(spark, root)
     lines = df.select("seq_no", line_of(df, "\t").alias("line"))
-    if out:
-        files.write_lines(lines, out, charset="windows-31j", line_sep="\r\n")
+    files.write_lines(lines, out, charset="windows-31j", line_sep="\r\n")
     return lines
 
 
 def write_report_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each row as a CSV report line in which only character columns are quoted."""
+    out = out or work_dir(spark, "write-report-csv")
     df = _ledger(spark, root)
     lines = df.select("seq_no", line_of(df, ",", quote_text=True).alias("line"))
-    if out:
-        files.write_lines(lines, out)
+    files.write_lines(lines, out)
     return lines
 
 
@@ -371,11 +374,11 @@ def export_by_branch(spark: SparkSession, root: str, out: str | None = None) ->
     """One route per listed branch (``<token>_trn_sales``); rows of other
     branches are dropped.  With ``out`` each route becomes a folder of
     pipe-separated text with NULL as ``null``."""
+    out = out or work_dir(spark, "export-by-branch")
     df = _ledger(spark, root)
     names = branches.branch_table(spark).select("code", "token")
     routed = export.route_by_key(df, "branch", names, "code", F.concat(F.col("token"), F.lit(f"_{TABLE_NAME}")))
-    if out:
-        export.write_routes(routed, out, df.columns)
+    export.write_routes(routed, out, df.columns)
     return routed.select("route", "seq_no", "branch", "period", "slip_no", "amount")
 
 
@@ -401,12 +404,12 @@ def history_rules(spark: SparkSession, years=(2022, 2023), start_month: int = 4)
 def export_history(spark: SparkSession, root: str, out: str | None = None, prefix: str = "SMUR") -> DataFrame:
     """Route rows by branch and fiscal-year period range to named outputs and
     relabel the partition flag with the row's yyMM."""
+    out = out or work_dir(spark, "export-history")
     df = _ledger(spark, root)
     rules = history_rules(spark).withColumnRenamed("branch", "key")
     routed = export.route_by_rules(df, "branch", "period", rules)
     routed = routed.withColumn("partition_flag", F.concat(F.lit(prefix), F.lpad((F.col("period") % 10000).cast("string"), 4, "0")))
-    if out:
-        export.write_routes(routed, out, df.columns)
+    export.write_routes(routed, out, df.columns)
     return routed.select("route", "seq_no", "branch", "period", "slip_no", "amount", "partition_flag")
 
 
@@ -421,16 +424,26 @@ from ledger join (select * from (values ('21','cho'),('34','fun'),('35','ich'),(
 
 # --- reloads --------------------------------------------------------------------------
 
+def _reloaded(previous: DataFrame, incoming: DataFrame, key: str, target: str | None) -> DataFrame:
+    """The table ``target`` after the rows of the incoming ``key`` values were
+    replaced.  Its column ``origin`` tells rows of earlier loads (prev) from
+    reloaded ones (new)."""
+    incoming = incoming.withColumn("origin", F.lit("new"))
+    if target is None:
+        target = work_dir(previous.sparkSession, f"reload-by-{key.replace('_', '-')}")
+        table_sinks.replace_partitions(previous.withColumn("origin", F.lit("prev")), target, [key])
+    table_sinks.replace_partitions(incoming, target, [key])
+    return table_sinks.read_back(incoming, target)
+
+
 def reload_by_file(spark: SparkSession, root: str, file_prefix: str = "I34_2403", target: str | None = None) -> DataFrame:
     """Reload the files starting with ``file_prefix`` from the current load into
     the previous one: rows of those files are replaced, all others survive.
-    With ``target`` (a parquet table partitioned by file_name) only the
-    reloaded files' partitions are rewritten."""
+    Only the reloaded files' partitions of ``target`` (a parquet table
+    partitioned by file_name) are rewritten; without one, the previous load is
+    first copied to a new table.  Returns the target's content."""
     incoming = _ledger(spark, root).filter(F.col("file_name").startswith(file_prefix))
-    if target:
-        table_sinks.replace_partitions(incoming, target, ["file_name"])
-    out = table_sinks.reload_relation(_prev(spark, root), incoming, ["file_name"])
-    return out.select("origin", "seq_no", "file_name", "period", "amount")
+    return _reloaded(_prev(spark, root), incoming, "file_name", target).select("origin", "seq_no", "file_name", "period", "amount")
 
 
 RELOAD_BY_FILE_SQL = """
@@ -443,16 +456,14 @@ union all select 'new', seq_no, file_name, period, amount from inc
 
 def reload_by_period(spark: SparkSession, root: str, fiscal_year: int = 2023, target: str | None = None) -> DataFrame:
     """Reload one April-to-March fiscal year from the current load into the
-    previous one, replacing all its rows of that year.  With ``target`` (a
-    parquet table partitioned by fiscal_year) only that year is rewritten."""
+    previous one, replacing all its rows of that year.  Only that year's
+    partition of ``target`` (a parquet table partitioned by fiscal_year) is
+    rewritten; without one, the previous load is first copied to a new table.
+    Returns the target's content."""
     fy = fiscal_year_of_period(F.col("period"))
     incoming = _ledger(spark, root).withColumn("fiscal_year", fy).filter(F.col("fiscal_year") == fiscal_year)
     prev = _prev(spark, root).withColumn("fiscal_year", fy)
-    if target:
-        table_sinks.replace_partitions(incoming, target, ["fiscal_year"])
-    kept = prev.filter(~F.col("fiscal_year").eqNullSafe(fiscal_year)).withColumn("origin", F.lit("prev"))
-    out = kept.unionByName(incoming.withColumn("origin", F.lit("new")))
-    return out.select("origin", "seq_no", "period", "fiscal_year", "amount")
+    return _reloaded(prev, incoming, "fiscal_year", target).select("origin", "seq_no", "period", "fiscal_year", "amount")
 
 
 RELOAD_BY_PERIOD_SQL = """

@@ -8,19 +8,11 @@ from pyspark.sql import functions as F
 from kiroku.functions.render import line_of
 from kiroku.sinks import files
 
-# Route tables up to this many rows are broadcast to the rows they route.
-MAX_BROADCAST_ROUTES = 100_000
-
-
-def _small(routes: DataFrame) -> DataFrame:
-    """The route table, broadcast when its size is within bounds."""
-    return F.broadcast(routes) if routes.count() <= MAX_BROADCAST_ROUTES else routes
-
 
 def route_by_key(df: DataFrame, key: str, names: DataFrame, name_key: str, route: Column) -> DataFrame:
     """Rows whose ``key`` is listed in ``names`` with their ``route``; rows of
     unlisted keys are dropped."""
-    listed = _small(names.withColumnRenamed(name_key, "_key"))
+    listed = names.withColumnRenamed(name_key, "_key")
     joined = df.join(listed, df[key] == listed["_key"])
     return joined.select(*[df[c] for c in df.columns], route.alias("route"))
 
@@ -28,7 +20,7 @@ def route_by_key(df: DataFrame, key: str, names: DataFrame, name_key: str, route
 def route_by_rules(df: DataFrame, key: str, value: str, rules: DataFrame) -> DataFrame:
     """Rows matched to rules (``key``, ``lo``, ``hi``, ``route``) by key
     equality and ``lo <= value <= hi``; unmatched rows are dropped."""
-    r = _small(rules.withColumnRenamed("key", "_key"))
+    r = rules.withColumnRenamed("key", "_key")
     joined = df.join(r, (df[key] == r["_key"]) & df[value].between(r["lo"], r["hi"]))
     return joined.select(*[df[c] for c in df.columns], r["route"])
 

@@ -42,17 +42,16 @@ def write_lines(
     w.text(path)
 
 
-def write_single_file(df: DataFrame, path: str, order: str, line: str = "line", charset: str = "utf-8", line_sep: str = "\n") -> None:
-    """Write all lines, in ``order``, as the one part file of folder ``path``
-    (replaced if it exists).  The sort is distributed; only the final
-    concatenation runs in one task, as any single output file must."""
+def write_ordered_lines(df: DataFrame, path: str, order: str, line: str = "line", charset: str = "utf-8", line_sep: str = "\n") -> None:
+    """Write all lines, in ``order``, to the folder ``path`` (replaced if it
+    exists).  The names of its part files sort in the order of the lines, so
+    sorting and writing are both spread over tasks."""
     from kiroku.sources.lines import allow_legacy_charsets
 
     allow_legacy_charsets(df.sparkSession)
     (
         df.orderBy(order)
         .select(encoded_text(F.col(line), charset).alias("value"))
-        .coalesce(1)
         .write.mode("overwrite")
         .option("lineSep", line_sep)
         .text(path)
@@ -86,10 +85,11 @@ def write_named_files(
         .select("_key", "value")
         .write.mode("overwrite")
         .option("lineSep", line_sep)
+        .option("maxRecordsPerFile", 0)
         .partitionBy("_key")
         .text(staging)
     )
-    # One (key, name) pair per output file: file-system metadata, not data.
+    # One (key, name) pair per output file.
     names = {r["_key"]: r["_file"] for r in keyed.select("_key", "_file").distinct().collect()}
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -100,10 +100,13 @@ def write_named_files(
         key, name = item
         parts = [s.getPath() for s in fs.listStatus(Path(f"{staging}/_key={key}")) if s.getPath().getName().startswith("part-")]
         target = Path(f"{root.rstrip('/')}/{name.lstrip('/')}")
+        if len(parts) != 1:
+            raise OSError(f"{name} was written in {len(parts)} parts instead of one")
         fs.mkdirs(target.getParent())
         if fs.exists(target):
             raise FileExistsError(f"{target.toString()} exists; write to a new root")
-        fs.rename(parts[0], target)
+        if not fs.rename(parts[0], target):
+            raise OSError(f"{target.toString()} could not be put in place; its lines are in {parts[0].toString()}")
         return target.toString()
 
     with ThreadPoolExecutor(max_workers=16) as pool:

@@ -68,6 +68,11 @@ def replace_partitions(
     )
 
 
+def read_back(written: DataFrame, target: str) -> DataFrame:
+    """The content of a parquet table in the columns of ``written``, which was just stored there."""
+    return written.sparkSession.read.schema(written.schema).parquet(target).select(*written.columns)
+
+
 def reload_relation(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target after a reload as a relation: target rows whose key value is
     not among the incoming keys, plus all incoming rows.  A NULL key never

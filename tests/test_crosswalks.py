@@ -16,6 +16,7 @@ CASES = [
     (c.lookup_column, c.LOOKUP_COLUMN_SQL),
     (c.move_by_membership, c.MOVE_BY_MEMBERSHIP_SQL),
     (c.crosswalk_coverage, c.CROSSWALK_COVERAGE_SQL),
+    (c.correct_codes, c.CORRECT_CODES_SQL),
 ]
 
 
@@ -32,10 +33,8 @@ def test_move_conserves_rows(spark, sf001):
     assert c.move_by_membership(spark, sf001).count() == table(spark, sf001, "ledger").count()
 
 
-def test_correct_codes_one_row_per_master_row(spark, sf001):
-    from kiroku.tables import table
-
-    out = c.correct_codes(spark, sf001)
-    assert out.count() == table(spark, sf001, "shipper_master").count()
-    bad = out.filter("corrected and not (coalesce(origin, '') like '%m04%' or coalesce(origin, '') like '%m27%' or trim(coalesce(origin, '')) = '')")
-    assert bad.count() == 0
+def test_correct_codes_corrects_and_writes(spark, sf001, scratch):
+    got = c.correct_codes(spark, sf001, out=scratch + "/corrected").collect()
+    assert sum(r.corrected for r in got) > 0
+    assert all(r.corrected == (r.party_code != r.previous_code) for r in got if r.party_code is not None)
+    assert spark.read.text(scratch + "/corrected").count() == len(got)

@@ -1,3 +1,4 @@
+from pyspark.sql import functions as F
 """Conversion expressions against plain Python on generated text."""
 
 import datetime
@@ -82,3 +83,21 @@ def test_timestamp_profiles_helper(spark, values):
     for r in with_timestamp_profiles(df, "t", "n", "s").collect():
         assert r.n == brute.ts_nullable(r.t), r.t
         assert r.s == brute.ts_sentinel(r.t), r.t
+
+
+def test_field_text_never_fails_a_load(spark):
+    from kiroku.functions.numbers import implied_scale, plain_decimal
+    from kiroku.functions.text import all_digits, name_matches
+    from kiroku.functions.times import parse_iso
+
+    rows = [("9" * 37,), ("12345\n",), ("-2024",), ("2024-03",), ("2024-03-05",), ("2024-03-05 07:08",)]
+    t = F.col("t")
+    got = spark.createDataFrame(rows, "t string").select(
+        implied_scale(t, 2, "decimal(11,2)", truncate=True).alias("a"), implied_scale(t, 2, "decimal(11,2)", truncate=False).alias("b"),
+        plain_decimal(t, "decimal(9,0)", trim=False).alias("n"), all_digits(t).alias("d"), parse_iso(t).alias("i"),
+        name_matches(F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ.csv"), "abcdefghijklmnopqrstuvwxyz", r"^a.*\.csv$").alias("m"),
+    ).collect()
+    assert (got[0].a, got[0].b, got[0].n) == (0, 0, 0)
+    assert (got[1].n, got[1].d) == (0, False)
+    assert [r.i is not None for r in got] == [False, False, False, False, True, True]
+    assert all(r.m for r in got)

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from kiroku.sinks import files
 from kiroku.plans import crosswalks, extracts, ledger
 from kiroku.tables import table
 from tests.oracle import rows
@@ -138,3 +139,13 @@ def test_manifest_load_writes_tables_like_the_loaders(spark, sf001, scratch):
     assert ship.count() == counts["I34"] == extracts.load_shipment_lines(spark, sf001, now=NOW).count()
     assert spark.read.parquet(os.path.join(target, "trn_sales")).count() == counts["R05"]
     assert spark.read.parquet(os.path.join(target, "mst_buyer_snapshot")).count() == counts["K11"]
+
+
+def test_named_files_keep_all_lines_whatever_the_session_splits(spark, scratch):
+    lines = spark.range(10).selectExpr("'a/b.csv' f", "id n", "'line ' || id line")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "3")
+    try:
+        files.write_named_files(lines, scratch + "/named", "f", "n")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert open(scratch + "/named/a/b.csv").read().splitlines() == [f"line {i}" for i in range(10)]
