@@ -187,9 +187,13 @@ def largest_products(vectors: DataFrame, asks: Column, k: int = 20, id_col: str
     floor = F.when(F.size("matches") == k, -F.element_at("matches", -1)["less"]).otherwise(float("-inf"))
     first = keyed.filter("curve = 0")
     floors = first.filter("asks").join(near.select(F.col("query").alias("id"), floor.alias("floor")), "id", "left").select(*order, "asks", "vector", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
+    # As many tasks as blocks, so that all blocks are full however many partitions there are.
     blocks, groups = (
-        df.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(_packed(size, n), _BLOCK_COLUMNS).checkpoint()
-        for df, n in ((first, BLOCK), (floors.select("curve", "key", "id", "asks", "vector", "floor"), GROUP))
+        df.repartitionByRange(parts, *order).sortWithinPartitions(*order).coalesce(count // n + 1)
+        .mapInArrow(_packed(size, n), _BLOCK_COLUMNS).checkpoint()
+        for df, n, count in (
+            (first, BLOCK, usual["count"]), (floors.select("curve", "key", "id", "asks", "vector", "floor"), GROUP, near.count()),
+        )
     )
     about = ["name", "center", "norm", "radius"]
     q, b = groups.select(*about, "floor").alias("q"), blocks.select(*about).alias("b")
