@@ -9,7 +9,7 @@ import pandas as pd
 
 TABLES = (
     "extract_lines", "dump_lines", "ledger", "ledger_prev", "code_maps", "shipper_master", "sheet_rows",
-    "conversion_requests", "delivery_rules", "postal_places", "place_rules",
+    "conversion_requests", "delivery_rules", "postal_places", "place_rules", "code_map_versions", "migrated_parties", "table_columns", "load_manifest", "master_lines",
 )
 
 
