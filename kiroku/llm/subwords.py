@@ -1,7 +1,7 @@
 """SentencePiece encoding with merge dropout, and exact decoding.
 
 Merges are taken from an agenda, the best-scored first.  With dropout, each one that
-comes up is skipped if a hash of the seed, the word and the merge's place says so.
+comes up is skipped if a hash of the seed, the word and the merge's turn says so.
 The same seed gives the same pieces again; another seed, or another text, gives
 other pieces that decode to the same text.
 """
@@ -30,18 +30,29 @@ WAYS = 4
 #: Words whose pieces a task remembers, in about 200 bytes each.
 _REMEMBERED = 400_000
 _SHORT = 48
-_NEVER = 1 << 40
+_NEVER = 1 << 62
 _SPACE = "▁"
-_MARK = "\0" + _SPACE  # the character itself, where a text has it
-_WORD = re.compile(" +[^ ]*")
+#: Spaces with the letters, or with the other characters, that follow them.
+_WORD = re.compile(r" *[^\W\d_²]+| *(?:[\d_²]|[^\w ])+| +")
+#: The same for models whose pieces join letters to other characters.
+_WIDE_WORD = re.compile(" +[^ ]*")
+_CHARS = 21  # bits that hold any code point
+_ID = (1 << _CHARS) - 1
 
 
 @dataclass
 class Pieces:
-    """The pieces that merges can make, with id and rank, and the bytes of every id."""
+    """What merging needs of a model, in numbers.
 
-    ids: dict[str, int]
-    ranks: dict[str, int]
+    A symbol is the id of a piece or, for a character that is no piece, -1 less its
+    code point.  ``pairs`` maps two neighbouring symbols, packed as
+    ``(left << 21) + right``, to the piece that they merge to, packed as
+    ``(rank << 21) + id``.  ``word`` cuts a text where no piece can join its sides.
+    """
+
+    word: re.Pattern[str]
+    chars: dict[str, int]
+    pairs: dict[int, int]
     first_byte: int
     texts: list[bytes]
 
@@ -53,73 +64,88 @@ def read_pieces(model_path: str) -> Pieces:
     model = SentencePieceProcessor(model_file=model_path)
     every = range(model.vocab_size())
     usual = [i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    names = {i: model.id_to_piece(i) for i in usual}
+    ids = {model.id_to_piece(i): i for i in usual}
     first = model.piece_to_id("<0x00>")
-    texts = [names[i].replace(_SPACE, " ").encode() if i in names else bytes([i - first]) if model.is_byte(i) else b"" for i in every]
-    return Pieces({names[i]: i for i in usual}, {names[i]: round(-model.get_score(i)) for i in usual}, first, texts)
-
-
-def _merged_short(symbols: list[str], ranks: dict[str, int], dropout: int, key: int) -> list[str]:
+    texts = [bytes([i - first]) if model.is_byte(i) else b"" for i in every]
+    pairs = {}
+    for piece, i in ids.items():
+        texts[i] = piece.replace(_SPACE, " ").encode()
+        for cut in range(1, len(piece)):
+            left, right = (ids.get(part, -1 - ord(part) if len(part) == 1 else None) for part in (piece[:cut], piece[cut:]))
+            if left is not None and right is not None:
+                pairs[(left << _CHARS) + right] = (round(-model.get_score(i)) << _CHARS) + i
+    chars = {piece: i for piece, i in ids.items() if len(piece) == 1 and piece != _SPACE}
+    whole = all(_WORD.fullmatch(piece.replace(_SPACE, " ")) for piece in ids)
+    return Pieces(_WORD if whole else _WIDE_WORD, chars | {" ": ids[_SPACE]}, pairs, first, texts)
+
+
+def _merged_short(symbols: list[int], pairs: dict[int, int], dropout: int, key: int) -> list[int]:
     """Merge a short word, whose agenda is a list that is searched for its least rank."""
-    agenda = [ranks.get(a + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
-    while agenda and (rank := min(agenda)) < _NEVER:
-        i = agenda.index(rank)
-        if dropout and ((key ^ (rank * 0x9E3779B1 + i * 64 + len(agenda))) * 0x85EBCA6B) & 0xFFFFFFFF < dropout:
-            agenda[i] = _NEVER
-            continue
-        symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
-        del agenda[i]
+    offer = pairs.get
+    agenda = [offer((a << _CHARS) + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
+    while agenda and (best := min(agenda)) < _NEVER:
+        i = agenda.index(best)
+        if dropout:
+            key = (key * 1664525 + 1013904223) & 0xFFFFFFFF
+            if key < dropout:
+                agenda[i] = _NEVER
+                continue
+        symbols[i] = made = best & _ID
+        del symbols[i + 1], agenda[i]
         if i:
-            agenda[i - 1] = ranks.get(symbols[i - 1] + symbols[i], _NEVER)
+            agenda[i - 1] = offer((symbols[i - 1] << _CHARS) + made, _NEVER)
         if i < len(agenda):
-            agenda[i] = ranks.get(symbols[i] + symbols[i + 1], _NEVER)
+            agenda[i] = offer((made << _CHARS) + symbols[i + 1], _NEVER)
     return symbols
 
 
-def _merged_long(symbols: list[str], ranks: dict[str, int], dropout: int, key: int) -> list[str]:
+def _merged_long(symbols: list[int], pairs: dict[int, int], dropout: int, key: int) -> list[int]:
     """Merge a word of any length, with a heap as agenda."""
     n = len(symbols)
     before, after = list(range(-1, n - 1)), [*range(1, n), -1]
 
-    def offers(pairs):
-        for a, b in pairs:
-            if a >= 0 and b >= 0 and (rank := ranks.get(symbols[a] + symbols[b])) is not None:
-                yield rank, a, b, len(symbols[a]) + len(symbols[b])
+    def offers(places):
+        for a, b in places:
+            if a >= 0 and b >= 0:
+                pair = (symbols[a] << _CHARS) + symbols[b]
+                if pair in pairs:
+                    yield pairs[pair], a, b, pair
 
     agenda = list(offers(zip(range(n - 1), range(1, n))))
     heapq.heapify(agenda)
     while agenda:
-        rank, left, right, size = heapq.heappop(agenda)
-        if not symbols[left] or not symbols[right] or len(symbols[left]) + len(symbols[right]) != size:
-            continue
-        if dropout and ((key ^ (rank * 0x9E3779B1 + left * 64 + size)) * 0x85EBCA6B) & 0xFFFFFFFF < dropout:
+        best, left, right, pair = heapq.heappop(agenda)
+        if symbols[left] is None or symbols[right] is None or (symbols[left] << _CHARS) + symbols[right] != pair:
             continue
-        symbols[left], symbols[right] = symbols[left] + symbols[right], ""
+        if dropout:
+            key = (key * 1664525 + 1013904223) & 0xFFFFFFFF
+            if key < dropout:
+                continue
+        symbols[left], symbols[right] = best & _ID, None
         after[left] = after[right]
         if after[left] >= 0:
             before[after[left]] = left
         for offer in offers(((before[left], left), (left, after[left]))):
             heapq.heappush(agenda, offer)
-    return [symbol for symbol in symbols if symbol]
+    return [symbol for symbol in symbols if symbol is not None]
 
 
 def word_ids(word: str, pieces: Pieces, dropout: float = 0.0, key: int = 0) -> list[int]:
-    """The piece ids of a run of spaces and the characters up to the next space."""
-    symbols = [_MARK if c == _SPACE else c for c in word] if _SPACE in word else list(word)
-    for i in range(len(word) - len(word.lstrip(" "))):
-        symbols[i] = _SPACE
+    """The piece ids of one match of ``pieces.word``."""
+    try:
+        symbols = [pieces.chars[c] for c in word]
+    except KeyError:
+        symbols = [pieces.chars.get(c, -1 - ord(c)) for c in word]
     if dropout:
         key = crc32(word.encode("utf-8", "surrogatepass"), key)
     merge = _merged_short if len(symbols) <= _SHORT else _merged_long
-    found = []
-    for symbol in merge(symbols, pieces.ranks, int(dropout * (1 << 32)), key):
-        at = pieces.ids.get(symbol)
-        if at is not None:
-            found.append(at)
-        else:
-            raw = (_SPACE if symbol == _MARK else symbol).encode("utf-8", "surrogatepass")
-            found += [pieces.first_byte + b for b in raw]
-    return found
+    found = merge(symbols, pieces.pairs, int(dropout * (1 << 32)), key)
+    if min(found) >= 0:
+        return found
+    spelled = []
+    for symbol in found:
+        spelled += [symbol] if symbol >= 0 else [pieces.first_byte + b for b in chr(-1 - symbol).encode("utf-8", "surrogatepass")]
+    return spelled
 
 
 def decoded(ids: np.ndarray | list[int], pieces: Pieces) -> str:
@@ -139,24 +165,23 @@ def encode_texts(docs: DataFrame, pieces: Pieces, key: Column, dropout: float =
 
     @F.pandas_udf("array<int>")
     def encoded(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known: list[dict[str, bytes]] = [{} for _ in range(WAYS)]
+        pieces, known = shared.value, [{} for _ in range(WAYS)]
         for texts, ways in columns:
             rows = []
             for text, way in zip(texts, ways):
-                if text is None:
-                    rows.append(None)
+                if not text:
+                    rows.append(None if text is None else [])
                     continue
-                if len(known[way]) > _REMEMBERED // WAYS:
-                    known[way].clear()
-                own, parts = known[way], []
-                for word in _WORD.findall(" " + text) if text else ():
-                    part = own.get(word)
-                    if part is None:
-                        part = array("i", word_ids(word, shared.value, dropout, seed * WAYS + way)).tobytes()
-                        if len(word) <= _SHORT:
-                            own[word] = part
-                    parts.append(part)
-                rows.append(np.frombuffer(b"".join(parts), np.int32))
+                own, words = known[way], pieces.word.findall(" " + text)
+                if len(own) > _REMEMBERED // WAYS:
+                    own.clear()
+                new = list(set(words).difference(own))
+                for word in new:
+                    own[word] = array("i", word_ids(word, pieces, dropout, seed * WAYS + way)).tobytes()
+                rows.append(np.frombuffer(b"".join(map(own.__getitem__, words)), np.int32))
+                for word in new:
+                    if len(word) > _SHORT:
+                        del own[word]
             yield pd.Series(rows, dtype=object)
 
     way = F.coalesce(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(WAYS)), F.lit(0)).cast("int") if dropout else F.lit(0)

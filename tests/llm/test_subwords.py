@@ -42,15 +42,15 @@ def test_dropout_varies_pieces_and_loses_nothing(spark, pieces):
     assert all(found[s][i].decoded == text for s in (0, 2) for i, text in enumerate(rows))
     assert found[0] == found[1]
     assert sum(found[0][i].token_ids != found[2][i].token_ids for i in range(60)) > 55
-    usual = sum(len(subwords.word_ids(w, pieces)) for t in rows[:60] for w in subwords._WORD.findall(" " + t))
+    usual = sum(len(subwords.word_ids(w, pieces)) for t in rows[:60] for w in pieces.word.findall(" " + t))
     assert sum(len(found[0][i].token_ids) for i in range(60)) > 1.1 * usual
 
 
 def test_long_words_merge_like_short_ones(pieces):
-    words = {w for t in ODD + ["international", "thathere"] for w in subwords._WORD.findall(" " + t) if len(w) < 48}
+    words = {w for t in ODD + ["international", "thathere"] for w in pieces.word.findall(" " + t) if len(w) < 48}
     for word in words:
-        symbols = list(word.replace(" ", "▁"))
-        assert subwords._merged_short(list(symbols), pieces.ranks, 0, 0) == subwords._merged_long(list(symbols), pieces.ranks, 0, 0)
+        symbols = [pieces.chars.get(c, -1 - ord(c)) for c in word]
+        assert subwords._merged_short(list(symbols), pieces.pairs, 0, 0) == subwords._merged_long(list(symbols), pieces.pairs, 0, 0)
 
 
 def test_null_and_empty(spark, pieces):
