@@ -599,21 +599,26 @@ from f join c on c.base_dir = f.base_dir and c.file_name = f.file_name
 """
 
 
-# --- snapshots and the manifest load ---------------------------------------------------------
+# --- snapshots -----------------------------------------------------------------------------
 
-def project_snapshot(
-    spark: SparkSession,
-    root: str,
-    target_columns=("snapshot_date", "BUYER_CD", "Buyer_Name", "Postal_Code", "TEL"),
-    rename=None,
-) -> DataFrame:
-    """Read K11 buyer snapshot files in the buyer master's layout, pick the
-    target's columns by renamed, case-insensitive name and prepend the
-    file's date as ``20yyMMdd`` (day 01 for a monthly file)."""
-    rename = rename or {"buyer_cd": "buyer_code", "tel": "phone"}
-    lines = _kind(spark, root, L.K11)
-    cut = lines.select("file_path", "line_no", "file_name", *fixed_width_columns(F.col("line"), BUYER_WIDTHS, BUYER_COLUMNS))
-    date = F.concat(F.lit("20"), F.substring("file_name", 5, 4), F.lit("01"))
+def snapshot_rows(lines: DataFrame, layout: list[str], columns: list[str]) -> DataFrame:
+    """Decoded M041 lines, whose fields follow the M04 ``layout``, in the snapshot table's
+    ``columns``: the file's date first, then each field under its renamed column."""
+    fields = lines.select("file_path", "line_no", "file_name", *[field(_fields(), i).alias(c.lower()) for i, c in enumerate(layout)])
+    date, *others = [c.lower() for c in columns]
     return reshape.project_snapshot(
-        cut, list(target_columns)[1:], rename, date, target_columns[0], keep=("file_path", "line_no")
+        fields, others, {c: c.replace("m041", "m04") for c in others}, F.concat(F.lit("20"), F.substring("file_name", 5, 6)), date,
+        keep=("file_path", "line_no"),
     )
+
+
+def project_snapshot(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the dated M041 snapshot files, written in the layout of table ``mst_m04``, into
+    ``mst_m041``; rows of the same files are replaced."""
+    target = target or work_dir(spark, "project-snapshot")
+    # The columns of two tables.
+    catalog = table(spark, root, "table_columns").filter(F.col("table_name").isin("mst_m04", "mst_m041")).orderBy("position").collect()
+    layout, columns = ([c.column_name for c in catalog if c.table_name == name] for name in ("mst_m04", "mst_m041"))
+    out = snapshot_rows(L.read_kind(table(spark, root, "master_lines"), L.M041), layout, columns)
+    table_sinks.replace_partitions(out, target, ["file_path"], spread="line_no")
+    return table_sinks.read_back(out, target)

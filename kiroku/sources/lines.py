@@ -26,6 +26,7 @@ R27 = ("R27", r"^R27_([0-9]{6}|[0-9]{4})\.csv$")
 R27_ANY = ("R27", r"^R27")
 K11 = ("K11", r"^K11[A-Z][0-9]{4}\.dat$")
 K11_ANY = ("K11", r"^K11")
+M041 = ("M041", r"^M041[0-9]{6}\.csv\z")
 
 
 def case_insensitive_glob(pattern: str) -> str:

@@ -48,7 +48,16 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int
 def line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Line-table parquet files arriving in ``landing``; each arriving file
     holds whole source files, so a micro-batch never sees part of one."""
-    return _reader(spark, LINE_SCHEMA, files_per_batch).parquet(landing)
+    delivery = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("delivery")
+    return _reader(spark, LINE_SCHEMA, files_per_batch).parquet(landing).select("*", delivery)
+
+
+def newest_deliveries(batch: DataFrame) -> DataFrame:
+    """The lines of a micro-batch without those of source files that a later landing
+    file of the same batch delivers again."""
+    source = ["file_dir", "file_name"]
+    newest = batch.groupBy(*source).agg(F.max("delivery").alias("delivery"))
+    return batch.join(newest, [*source, "delivery"], "left_semi").drop("delivery")
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -107,7 +116,7 @@ def stream_load(
     whose files are loaded (files in their subfolders are skipped).
     """
     def load(batch: DataFrame, _epoch: int) -> None:
-        rows = dumps.ingest_rows(dumps.routed_lines(batch, folders))
+        rows = dumps.ingest_rows(dumps.routed_lines(newest_deliveries(batch), folders))
         table_sinks.replace_partitions(rows.drop("ext"), target, ["target", "file_path"])
 
     _run(line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(load), checkpoint)
@@ -132,7 +141,8 @@ def stream_dump_files(
 
     Each micro-batch numbers the lines of its files, routes and types them,
     and replaces those files' rows in ``target``; files in subfolders of
-    ``folder`` are skipped.
+    ``folder`` are skipped.  A path is read once: a file that changes later must
+    arrive through ``stream_load`` or under a new name.
     """
     from kiroku.tables import qualified
 
@@ -172,7 +182,7 @@ def stream_shipment_files(
     now = reshape.run_time(now)
 
     def load(batch: DataFrame, _epoch: int) -> None:
-        lines = L.read_kind(batch, L.I34)
+        lines = L.read_kind(newest_deliveries(batch), L.I34)
         rows = extracts.shipment_rows(lines, now).select(*extracts.SHIPMENT_OUTPUT)
         table_sinks.replace_partitions(rows, target, ["file_path"])
 
@@ -192,7 +202,8 @@ def stream_shipment_text_files(
 ) -> DataFrame:
     """Raw I34 shipment files arriving anywhere under ``folder`` loaded
     incrementally into ``target``, as ``stream_shipment_files`` does for line
-    tables; file paths are relative to ``folder``."""
+    tables; file paths are relative to ``folder``.  A path is read once: a file that
+    changes later must arrive through ``stream_shipment_files`` or under a new name."""
     from kiroku.tables import qualified
 
     now = reshape.run_time(now)

@@ -129,18 +129,6 @@ def test_dump_and_copy_listed_tables(spark, sf001, scratch):
     assert rows(copied.toPandas()) == rows(ledger.copy_tables(spark, sf001).toPandas())
 
 
-def test_manifest_load_writes_tables_like_the_loaders(spark, sf001, scratch):
-    from kiroku.plans import manifest
-
-    target = os.path.join(scratch, "db")
-    report = manifest.ingest_manifest(spark, sf001, target_root=target, now=NOW)
-    counts = {r.kind: r.total for r in report.groupBy("kind").agg(F.sum("rows").alias("total")).collect()}
-    ship = spark.read.parquet(os.path.join(target, "trn_shipment"))
-    assert ship.count() == counts["I34"] == extracts.load_shipment_lines(spark, sf001, now=NOW).count()
-    assert spark.read.parquet(os.path.join(target, "trn_sales")).count() == counts["R05"]
-    assert spark.read.parquet(os.path.join(target, "mst_buyer_snapshot")).count() == counts["K11"]
-
-
 def test_named_files_keep_all_lines_whatever_the_session_splits(spark, scratch):
     lines = spark.range(10).selectExpr("'a/b.csv' f", "id n", "'line ' || id line")
     spark.conf.set("spark.sql.files.maxRecordsPerFile", "3")

@@ -125,10 +125,15 @@ def test_shipment_text_stream_and_manifest_over_raw_files(spark, scratch):
     assert by_seq[2].item_code == "12345" and str(by_seq[2].unit_price) == "-9.00"
     assert by_seq[4].shipped_at is None and str(by_seq[4].quantity) == "7" and str(by_seq[4].unit_price) == "0.00"
     assert {r.file_path for r in got.collect()} == {"2403/I34_240301.csv"}
-    report = manifest.ingest_manifest(spark, folder, lines=read_text_files(spark, folder), now=now).collect()
-    loaded = {(r.kind, r.file_path, r.rows, r.status) for r in report}
-    assert ("I34", "2403/I34_240301.csv", 4, "loaded") in loaded
-    assert {r.kind for r in report if r.status == "missing"} == {"R05", "R27", "K11"}
+    entries = spark.createDataFrame(
+        [(1, "i34", "trn_i34", "i34_240301.csv", "", "add_seq_and_join_days"), (2, "R05", "trn_r05", "R05F2403.csv", "", "ADD_SEQ")],
+        "entry_id long, kind string, table_name string, files string, dir string, mode string",
+    )
+    catalog = spark.createDataFrame([("trn_i34", 1), ("trn_r05", 1)], "table_name string, position int").selectExpr("*", "'x' column_name", "'text' data_type")
+    report = manifest.ingest_manifest(spark, folder, entries, catalog, read_text_files(spark, folder), os.path.join(scratch, "db"), now)
+    assert sorted(tuple(r)[:5] for r in report.collect()) == [
+        (1, "trn_i34", "2403/I34_240301.csv", "loaded", 4), (2, "trn_r05", "R05F2403.csv", "missing", 0),
+    ]
 
 
 def test_command_line_runs_a_job(spark, sf0001, scratch):
