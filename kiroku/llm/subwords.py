@@ -30,6 +30,9 @@ WAYS = 4
 #: Words whose pieces a task remembers, in about 200 bytes each.
 _REMEMBERED = 400_000
 _SHORT = 48
+#: Characters of a text whose words are held at a time; the next break ends them.
+_BLOCK = 1 << 18
+_BREAK = re.compile("[^ ](?= )")
 _NEVER = 1 << 62
 _SPACE = "▁"
 #: Spaces with the letters, or with the other characters, that follow them.
@@ -148,6 +151,16 @@ def word_ids(word: str, pieces: Pieces, dropout: float = 0.0, key: int = 0) -> l
     return spelled
 
 
+def _word_blocks(text: str, word: re.Pattern[str]) -> Iterator[list[str]]:
+    """The words of a text in lists of bounded length, parted where a space follows a word."""
+    start = 0
+    while start < len(text):
+        found = _BREAK.search(text, start + _BLOCK)
+        end = found.end() if found else len(text)
+        yield word.findall(text, start, end)
+        start = end
+
+
 def decoded(ids: np.ndarray | list[int], pieces: Pieces) -> str:
     """The text of piece ids, without the leading space that encoding adds."""
     return b"".join([pieces.texts[i] for i in ids]).decode("utf-8", "surrogatepass")[1:]
@@ -172,16 +185,18 @@ def encode_texts(docs: DataFrame, pieces: Pieces, key: Column, dropout: float =
                 if not text:
                     rows.append(None if text is None else [])
                     continue
-                own, words = known[way], pieces.word.findall(" " + text)
-                if len(own) > _REMEMBERED // WAYS:
-                    own.clear()
-                new = list(set(words).difference(own))
-                for word in new:
-                    own[word] = array("i", word_ids(word, pieces, dropout, seed * WAYS + way)).tobytes()
-                rows.append(np.frombuffer(b"".join(map(own.__getitem__, words)), np.int32))
-                for word in new:
-                    if len(word) > _SHORT:
-                        del own[word]
+                own, parts = known[way], []
+                for words in _word_blocks(" " + text, pieces.word):
+                    if len(own) > _REMEMBERED // WAYS:
+                        own.clear()
+                    new = set(words).difference(own)
+                    for word in new:
+                        own[word] = array("i", word_ids(word, pieces, dropout, seed * WAYS + way)).tobytes()
+                    parts.append(b"".join(map(own.__getitem__, words)))
+                    for word in new:
+                        if len(word) > _SHORT:
+                            del own[word]
+                rows.append(np.frombuffer(b"".join(parts), np.int32))
             yield pd.Series(rows, dtype=object)
 
     way = F.coalesce(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(WAYS)), F.lit(0)).cast("int") if dropout else F.lit(0)

@@ -53,6 +53,14 @@ def test_long_words_merge_like_short_ones(pieces):
         assert subwords._merged_short(list(symbols), pieces.pairs, 0, 0) == subwords._merged_long(list(symbols), pieces.pairs, 0, 0)
 
 
+def test_long_texts_keep_their_words_whole(pieces, monkeypatch):
+    monkeypatch.setattr(subwords, "_BLOCK", 5)
+    for text in [" one  two   three.four  ", " ", "      x", " " + "ab" * 50, *(" " + t for t in ODD)]:
+        blocks = list(subwords._word_blocks(text, pieces.word))
+        assert [w for block in blocks for w in block] == pieces.word.findall(text)
+        assert "".join(w for block in blocks for w in block) == text
+
+
 def test_null_and_empty(spark, pieces):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     got = subwords.decode_texts(subwords.encode_texts(docs, pieces, F.col("doc_id")), pieces)
