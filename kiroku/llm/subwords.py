@@ -28,7 +28,7 @@ DROPOUT = 0.1
 #: Ways in which one seed splits a word; a text takes one of them by the hash of its id.
 WAYS = 4
 #: Words whose pieces a task remembers, in about 200 bytes each.
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 _SHORT = 48
 #: Characters of a text whose words are held at a time; the next break ends them.
 _BLOCK = 1 << 18
