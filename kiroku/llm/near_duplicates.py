@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from kiroku.llm.components import connected_components
 from kiroku.llm.shingles import shingle_sets
-from kiroku.tables import checkpoint_base, table
+from kiroku.tables import checkpoint_base, table, work_dir
 
 TREES = 12
 #: Minima that neighbours share at least.  At a similarity of 0.85 all trees miss a pair once in 90,000 times.
@@ -188,6 +188,10 @@ def _link_rows(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
+def _grouped(labels: DataFrame) -> DataFrame:
+    return labels.select("id", "label").sortWithinPartitions("label", "id").mapInArrow(_neighbours, "group binary, id long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
     """Per document its shingle count, component and whether it is the one to keep.
 
@@ -216,12 +220,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("signature").substr(turn + 1, F.lit(4 * VALUES)),
         F.col("signature").substr(F.lit(1), turn),
     )
-    labels = classes.select("id", "signature", tree).select("id", label.alias("label"))
+    run = F.col("label").substr(1, 4 * (DEPTH + 1))
+    labels = classes.select("id", "signature", tree).select("id", label.alias("label")).withColumn("run", run)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    groups = (
-        labels.repartitionByRange(parts, "label").sortWithinPartitions("label", "id")
-        .mapInArrow(_neighbours, "group binary, id long").distinct()
-    )
+    path = work_dir(spark, "crowded-runs")  # once written, its size tells Spark how to join it
+    labels.groupBy("run").count().filter(F.col("count") > REGION).select("run").write.parquet(path)
+    crowded = spark.read.parquet(path)
+    # A run stays in one partition, so that no neighbours are parted.  Only crowded ones are dealt by the whole label.
+    dealt = labels.join(crowded, "run", "left_anti").repartition(parts, "run")
+    groups = _grouped(dealt)
+    if not crowded.isEmpty():
+        groups = groups.unionByName(_grouped(labels.join(crowded, "run", "left_semi").repartitionByRange(parts, "label")))
+    groups = groups.distinct()
     # At most one group of each tree for a class.
     wanted = groups.groupBy("id").agg(F.collect_list("group").alias("groups"))
     wanted = wanted.join(classes.select("id", "class"), "id")

@@ -67,6 +67,18 @@ def test_components_match_all_pairs(spark):
     assert sum(not row.kept for row in got) > 10
 
 
+def test_few_texts_in_many_partitions(spark):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(words[:-1] + [f"x{i}"])) for i in range(5)] + [(9, "something else")]
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 9: 9}
+
+
 def test_crowded_region_is_cut_at_longer_prefixes(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "REGION", 8)
     same = np.tile(np.arange(near_duplicates.VALUES + 1, dtype=">u4"), (40, 1))
