@@ -8,7 +8,9 @@
 3. Neighbours whose signatures agree often enough form a group; groups that
    several trees find are kept once.  The whole shingle sets of a group confirm
    its links, of which only those that span the group's components are kept.
-4. Components over all groups give the result.
+4. Longer prefixes can part similar texts.  Those of a crowded region that are not
+   yet connected are joined on their rarest shingles, which misses no link.
+5. Components over all links give the result.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiroku.llm.components import connected_components
-from kiroku.llm.shingles import shingle_sets
+from kiroku.llm.shingles import jaccard_at_least, shingle_sets
 from kiroku.tables import checkpoint_base, table, work_dir
 
 TREES = 12
@@ -33,6 +35,8 @@ VALUES = TREES * DEPTH
 AGREEING = 20
 #: Classes compared with each other in one place, before a longer prefix separates them.
 REGION = 4096
+#: Texts whose shingles tell which are common, about.
+SAMPLE = 16384
 _FACTORS = np.random.default_rng(85).integers(0, 1 << 63, VALUES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -188,6 +192,92 @@ def _link_rows(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
+def _crowd_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The whole shingle set of each text that has the wanted class."""
+    for batch in batches:
+        rows = [
+            (key, component, len(shingles), shingles.tobytes())
+            for key, wanted, component, shingles in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3)), shingle_sets(batch.column(1)))
+            if _digest(shingles) == wanted
+        ]
+        columns = [pa.array([row[i] for row in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "component", "size", "shingles"])
+
+
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for shingles in batch.column(0).to_pylist():
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(shingles, np.int64))], ["shingle"])
+
+
+def rarest(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The rarest shingles of a set, their counts, and how many of them matter to larger sets.
+
+    Two sets of ``percent`` similarity share one of these shingles, and the smaller
+    set has it among the first.  That holds for any order of shingles that all sets
+    follow, so ``counts`` of the sorted ``common`` ones may be estimates.
+    """
+    n, at = len(shingles), np.searchsorted(common, shingles)
+    at[at == len(common)] = 0
+    count = np.where(common[at] == shingles, counts[at], 0) if len(common) else np.zeros(n, np.int64)
+    order = np.lexsort((shingles, count))[: n - -(-percent * n // 100) + 1]
+    return shingles[order], count[order], n - -(-2 * percent * n // (100 + percent)) + 1
+
+
+def _rare_shingles(common: np.ndarray, counts: np.ndarray, percent: int, smaller: bool):
+    """Rows to join on (shingle, salt); a common shingle's smaller sets are dealt over several salts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, component, size, shingles in zip(*(batch.column(i).to_pylist() for i in range(4))):
+                rare, count, first = rarest(np.frombuffer(shingles, np.int64), common, counts, percent)
+                place, salts = np.arange(len(rare)), count // REGION + 1
+                if smaller:
+                    rare, place, salt = rare[:first], place[:first], key % salts[:first]
+                else:
+                    rare, place = np.repeat(rare, salts), np.repeat(place, salts)
+                    salt = np.arange(len(rare)) - np.repeat(np.cumsum(salts) - salts, salts)
+                same = [np.full(len(rare), value, np.int64) for value in (key, component, size)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (rare, salt, place, *same)], ["shingle", "salt", "place", "id", "component", "size"])
+
+    return run
+
+
+def _confirmed(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _link_rows([
+                (a, b) for a, b, x, y in zip(*(batch.column(i).to_pylist() for i in range(4)))
+                if jaccard_at_least(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
+            ])
+
+    return run
+
+
+def _crowd_links(texts: DataFrame, crowd: DataFrame, percent: int) -> DataFrame:
+    """All links between texts of ``crowd`` (id, class, component) in different components."""
+    sets = texts.join(crowd, "id").select("id", "text", "class", "component").mapInArrow(
+        _crowd_sets, "id long, component long, size long, shingles binary"
+    ).dropDuplicates(["id"]).checkpoint()
+    share = sets.count() // SAMPLE + 1
+    seen = sets.filter(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).select("shingles").mapInArrow(_each_shingle, "shingle long")
+    often = seen.groupBy("shingle").count().filter("count > 2").orderBy(F.desc("count"), "shingle").limit(1 << 20).toArrow().sort_by("shingle")
+    common, counts = often["shingle"].to_numpy(), often["count"].to_numpy() * share
+    a, b = (
+        sets.mapInArrow(_rare_shingles(common, counts, percent, smaller), "shingle long, salt long, place long, id long, component long, size long").alias(name)
+        for name, smaller in (("a", True), ("b", False))
+    )
+    # The last condition holds for the rarest shingle that a linked pair shares.
+    near = (
+        (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.salt") == F.col("b.salt")) & (F.col("a.component") != F.col("b.component"))
+        & (F.struct("a.size", "a.id") < F.struct("b.size", "b.id")) & (100 * F.col("a.size") >= percent * F.col("b.size"))
+        & ((100 + percent) * F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) >= percent * (F.col("a.size") + F.col("b.size")))
+    )
+    pairs = a.join(b, near).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    left, right = (sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set")) for name in ("a", "b"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "a_set", "b_set").mapInArrow(_confirmed(percent), "a long, b long")
+
+
 def _grouped(labels: DataFrame) -> DataFrame:
     return labels.select("id", "label").sortWithinPartitions("label", "id").mapInArrow(_neighbours, "group binary, id long")
 
@@ -228,9 +318,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     crowded = spark.read.parquet(path)
     # A run stays in one partition, so that no neighbours are parted.  Only crowded ones are dealt by the whole label.
     dealt = labels.join(crowded, "run", "left_anti").repartition(parts, "run")
-    groups = _grouped(dealt)
+    groups, crowds = _grouped(dealt), None
     if not crowded.isEmpty():
-        groups = groups.unionByName(_grouped(labels.join(crowded, "run", "left_semi").repartitionByRange(parts, "label")))
+        crowds = labels.join(crowded, "run", "left_semi")
+        groups = groups.unionByName(_grouped(crowds.repartitionByRange(parts, "label")))
     groups = groups.distinct()
     # At most one group of each tree for a class.
     wanted = groups.groupBy("id").agg(F.collect_list("group").alias("groups"))
@@ -240,6 +331,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     links = sets.repartition(parts, "group").sortWithinPartitions("group", "id").mapInArrow(_links(percent), "a long, b long")
     found = connected_components(links)
+    if crowds is not None:
+        own = crowds.select("run", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
+        own = own.select("run", "id", F.coalesce("component", "id").alias("component"))
+        parted = own.groupBy("run").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+        crowd = own.join(parted, "run", "left_semi").select("id", "component").distinct().join(classes.select("id", "class"), "id")
+        more = _crowd_links(texts, crowd, percent)
+        found = connected_components(more.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     owners = classes.select("class", F.col("id").alias("node")).join(found, "node", "left")
     owners = owners.select("class", F.coalesce("component", "node").alias("component"))

@@ -91,6 +91,15 @@ def test_crowded_region_is_cut_at_longer_prefixes(spark, monkeypatch):
     assert {a for a, _ in near_duplicates._runs(split, 4)} >= {0, 20, 30}
 
 
+def test_pairs_among_many_texts_with_common_boilerplate(spark):
+    """Made-up texts of 60 shingles share 51; each of 300 pairs shares 56, which is 87 percent."""
+    common = " ".join(f"c{i}" for i in range(55))
+    rows = [(i, f"{common} " + " ".join(f"w{i}_{j}" for j in range(9))) for i in range(20_000)]
+    rows += [(100_000 + i, " ".join(rows[i][1].split()[:-4] + [f"x{i}_{j}" for j in range(4)])) for i in range(300)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).filter("component_id <> doc_id").collect()
+    assert {r.doc_id: r.component_id for r in got} == {100_000 + i: i for i in range(300)}
+
+
 def test_missing_ids_repeated_rows_and_empty_table(spark):
     text = "one two three four five six seven"
     rows = [(None, text), (None, text), (4, text), (4, text), (2, text), (9, "other words here")]
