@@ -17,6 +17,8 @@ from kiroku.tables import table, work_dir
 
 #: Below this probability no language fits a text well enough.
 LANGUAGE_SCORE = 0.5
+#: Documents that share so many of their five-word shingles are near duplicates.
+SHARED_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that with the smallest id."""
-    dropped = near_duplicates.near_duplicates(docs).filter("not kept").select("doc_id").distinct()
+    dropped = near_duplicates.near_duplicates(docs, percent=SHARED_PERCENT).filter("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -27,12 +27,12 @@ from kiroku.llm.components import connected_components
 from kiroku.llm.shingles import jaccard_at_least, shingle_sets
 from kiroku.tables import checkpoint_base, table, work_dir
 
-TREES = 12
-#: Minima that neighbours share at least.  At a similarity of 0.85 all trees miss a pair once in 90,000 times.
+TREES = 16
+#: Minima that neighbours share at least.  At a similarity of 0.80 all trees miss a pair once in 96,000 times.
 DEPTH = 3
 VALUES = TREES * DEPTH
-#: Agreeing minima of which a similarity of 0.85 falls short once in 100,000 times.
-AGREEING = 20
+#: Agreeing minima of which a similarity of 0.80 falls short once in 290,000 times.
+AGREEING = 25
 #: Classes compared with each other in one place, before a longer prefix separates them.
 REGION = 4096
 #: Texts whose shingles tell which are common, about.

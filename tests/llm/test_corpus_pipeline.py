@@ -23,3 +23,10 @@ def test_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
         assert docs.count() == 0
+
+
+def test_near_duplicates_from_80_percent(spark):
+    words = [f"w{i}" for i in range(104)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:-10] + [f"x{i}" for i in range(10)])), (3, " ".join(words[:-13] + [f"y{i}" for i in range(13)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")  # 90 and 87 of 100 shingles are those of the first
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
