@@ -30,9 +30,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, that with the smallest id."""
-    dropped = near_duplicates.near_duplicates(docs, percent=SHARED_PERCENT).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest id.
+
+    Rows are judged one by one, since an id may repeat with the same text or another.
+    """
+    path = work_dir(spark, "numbered-documents")  # written, as the numbers could change when computed again
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    found = near_duplicates.near_duplicates(rows, "_row", percent=SHARED_PERCENT).select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    best = found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_best"), F.count("*").alias("n"))
+    dropped = found.join(best.filter("n > 1"), "component_id").filter("_row <> _best").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,3 +30,11 @@ def test_near_duplicates_from_80_percent(spark):
     rows = [(1, " ".join(words)), (2, " ".join(words[:-10] + [f"x{i}" for i in range(10)])), (3, " ".join(words[:-13] + [f"y{i}" for i in range(13)]))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")  # 90 and 87 of 100 shingles are those of the first
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
+def test_repeated_ids_are_judged_by_row(spark):
+    one, other = "one two three four five six seven", "a clean text of its own words"
+    rows = [(1, one), (2, one), (2, other), (3, "delivered twice"), (3, "delivered twice"), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got) == [(1, one), (2, other), (3, "delivered twice")]
