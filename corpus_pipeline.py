@@ -57,9 +57,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The piece ids of every document, with merge dropout."""
+    """The piece ids of every document, with merge dropout that differs between its copies."""
     pieces = subwords.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], subwords.MODEL))
-    return subwords.encode_texts(docs, pieces, F.col("doc_id")).select("doc_id", "lang", "source", "token_ids")
+    copy = F.struct("doc_id", F.monotonically_increasing_id())
+    return subwords.encode_texts(docs, pieces, copy).select("doc_id", "lang", "source", "token_ids")
 
 
 STAGES = [

@@ -1,9 +1,9 @@
 """SentencePiece encoding with merge dropout, and exact decoding.
 
 Merges are taken from an agenda, the best-scored first.  With dropout, each one that
-comes up is skipped if a hash of the seed, the word and the merge's turn says so.
-The same seed gives the same pieces again; another seed, or another text, gives
-other pieces that decode to the same text.
+comes up is skipped if a hash of the seed, the text's key, the word's place and the
+merge's turn says so.  The same seed gives the same pieces again; another seed,
+text or place gives other pieces that decode to the same text.
 """
 
 from __future__ import annotations
@@ -14,20 +14,18 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiroku.llm.shingles import mix
 from kiroku.tables import table
 
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
-#: Ways in which one seed splits a word; a text takes one of them by the hash of its id.
-WAYS = 4
-#: Words whose pieces a task remembers, in about 200 bytes each.
+#: Words whose usual pieces a task remembers, in about 250 bytes each.
 _REMEMBERED = 200_000
 _SHORT = 48
 #: Characters of a text whose words are held at a time; the next break ends them.
@@ -39,6 +37,9 @@ _SPACE = "▁"
 _WORD = re.compile(r" *[^\W\d_²]+| *(?:[\d_²]|[^\w ])+| +")
 #: The same for models whose pieces join letters to other characters.
 _WIDE_WORD = re.compile(" +[^ ]*")
+#: Turns for which skips are looked up ahead; words of more merges are always merged anew.
+_TURNS = 16
+_STEP, _ADD = 1664525, 1013904223
 _CHARS = 21  # bits that hold any code point
 _ID = (1 << _CHARS) - 1
 
@@ -89,7 +90,7 @@ def _merged_short(symbols: list[int], pairs: dict[int, int], dropout: int, key:
     while agenda and (best := min(agenda)) < _NEVER:
         i = agenda.index(best)
         if dropout:
-            key = (key * 1664525 + 1013904223) & 0xFFFFFFFF
+            key = (key * _STEP + _ADD) & 0xFFFFFFFF
             if key < dropout:
                 agenda[i] = _NEVER
                 continue
@@ -121,7 +122,7 @@ def _merged_long(symbols: list[int], pairs: dict[int, int], dropout: int, key: i
         if symbols[left] is None or symbols[right] is None or (symbols[left] << _CHARS) + symbols[right] != pair:
             continue
         if dropout:
-            key = (key * 1664525 + 1013904223) & 0xFFFFFFFF
+            key = (key * _STEP + _ADD) & 0xFFFFFFFF
             if key < dropout:
                 continue
         symbols[left], symbols[right] = best & _ID, None
@@ -133,24 +134,54 @@ def _merged_long(symbols: list[int], pairs: dict[int, int], dropout: int, key: i
     return [symbol for symbol in symbols if symbol is not None]
 
 
-def word_ids(word: str, pieces: Pieces, dropout: float = 0.0, key: int = 0) -> list[int]:
-    """The piece ids of one match of ``pieces.word``."""
+def _merged(word: str, pieces: Pieces, dropout: int, key: int) -> list[int]:
     try:
         symbols = [pieces.chars[c] for c in word]
     except KeyError:
         symbols = [pieces.chars.get(c, -1 - ord(c)) for c in word]
-    if dropout:
-        key = crc32(word.encode("utf-8", "surrogatepass"), key)
     merge = _merged_short if len(symbols) <= _SHORT else _merged_long
-    found = merge(symbols, pieces.pairs, int(dropout * (1 << 32)), key)
-    if min(found) >= 0:
-        return found
+    return merge(symbols, pieces.pairs, dropout, key)
+
+
+def _spelled(symbols: list[int], pieces: Pieces) -> list[int]:
+    """``symbols`` with the bytes of characters that are no piece."""
+    if min(symbols) >= 0:
+        return symbols
     spelled = []
-    for symbol in found:
+    for symbol in symbols:
         spelled += [symbol] if symbol >= 0 else [pieces.first_byte + b for b in chr(-1 - symbol).encode("utf-8", "surrogatepass")]
     return spelled
 
 
+def word_ids(word: str, pieces: Pieces, dropout: float = 0.0, key: int = 0) -> list[int]:
+    """The piece ids of one match of ``pieces.word``; ``key`` has 32 bits."""
+    return _spelled(_merged(word, pieces, int(dropout * (1 << 32)), key), pieces)
+
+
+def _ahead() -> tuple[np.ndarray, np.ndarray]:
+    """Factors and summands that give a word's hash in each of the first turns from its key."""
+    factors, sums = [_STEP], [_ADD]
+    while len(factors) < _TURNS:
+        factors.append(factors[-1] * _STEP & 0xFFFFFFFF)
+        sums.append((sums[-1] * _STEP + _ADD) & 0xFFFFFFFF)
+    return np.array(factors, np.uint32), np.array(sums, np.uint32)
+
+
+_FACTORS, _SUMS = _ahead()
+
+
+def first_skips(keys: np.ndarray, dropout: float) -> np.ndarray:
+    """The first turn from 0 on in which merging skips, ``_TURNS`` if it is none of the first."""
+    skips = keys[:, None] * _FACTORS + _SUMS < np.uint32(dropout * (1 << 32))
+    return np.where(skips.any(axis=1), skips.argmax(axis=1), _TURNS)
+
+
+def _place_keys(text_key: int, start: int, count: int) -> np.ndarray:
+    """A 32-bit key for each of ``count`` words of a text from place ``start`` on."""
+    places = np.arange(start + 1, start + count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mix(places + np.uint64(text_key & 0xFFFFFFFFFFFFFFFF)) >> np.uint64(32)).astype(np.uint32)
+
+
 def _word_blocks(text: str, word: re.Pattern[str]) -> Iterator[list[str]]:
     """The words of a text in lists of bounded length, parted where a space follows a word."""
     start = 0
@@ -169,8 +200,8 @@ def decoded(ids: np.ndarray | list[int], pieces: Pieces) -> str:
 def encode_texts(docs: DataFrame, pieces: Pieces, key: Column, dropout: float = DROPOUT, seed: int = 0, text_col: str = "text") -> DataFrame:
     """Add ``token_ids``, the piece ids of each whole text.
 
-    ``key`` chooses one of ``WAYS`` ways to skip merges, so that texts differ in how
-    they split the same word.  With ``dropout`` 0 the ids are the model's usual ones,
+    Merges are skipped by ``key`` and the place of the word, so that texts of other keys,
+    and the words of one text, differ in how they are split.  With ``dropout`` 0 the ids are the model's usual ones,
     except that U+2581 is kept apart from a space.  A null text has null ids, an
     empty one none.  An existing ``token_ids`` is replaced.
     """
@@ -178,29 +209,36 @@ def encode_texts(docs: DataFrame, pieces: Pieces, key: Column, dropout: float =
 
     @F.pandas_udf("array<int>")
     def encoded(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        pieces, known = shared.value, [{} for _ in range(WAYS)]
-        for texts, ways in columns:
+        pieces, known = shared.value, {}
+        for texts, keys in columns:
             rows = []
-            for text, way in zip(texts, ways):
+            for text, key in zip(texts, keys):
                 if not text:
                     rows.append(None if text is None else [])
                     continue
-                own, parts = known[way], []
+                parts, place = [], 0
                 for words in _word_blocks(" " + text, pieces.word):
-                    if len(own) > _REMEMBERED // WAYS:
-                        own.clear()
-                    new = set(words).difference(own)
+                    if len(known) > _REMEMBERED:
+                        known.clear()
+                    new = set(words).difference(known)
                     for word in new:
-                        own[word] = array("i", word_ids(word, pieces, dropout, seed * WAYS + way)).tobytes()
-                    parts.append(b"".join(map(own.__getitem__, words)))
+                        usual = _merged(word, pieces, 0, 0)
+                        known[word] = array("i", _spelled(usual, pieces)).tobytes(), len(word) - len(usual)
+                    ids, merges = zip(*map(known.__getitem__, words))
+                    if dropout:
+                        ids, own = list(ids), _place_keys(key, place, len(words))
+                        # Without a skip in its usual merges a word has its usual pieces.
+                        for i in np.flatnonzero(first_skips(own, dropout) < np.array(merges)).tolist():
+                            ids[i] = array("i", word_ids(words[i], pieces, dropout, int(own[i]))).tobytes()
+                    parts.append(b"".join(ids))
+                    place += len(words)
                     for word in new:
                         if len(word) > _SHORT:
-                            del own[word]
+                            del known[word]
                 rows.append(np.frombuffer(b"".join(parts), np.int32))
             yield pd.Series(rows, dtype=object)
 
-    way = F.coalesce(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(WAYS)), F.lit(0)).cast("int") if dropout else F.lit(0)
-    return docs.withColumn("token_ids", encoded(F.col(text_col), way))
+    return docs.withColumn("token_ids", encoded(F.col(text_col), F.xxhash64(F.lit(seed), key)))
 
 
 def decode_texts(encoded: DataFrame, pieces: Pieces, out: str = "decoded") -> DataFrame:

@@ -38,3 +38,8 @@ def test_repeated_ids_are_judged_by_row(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(got) == [(1, one), (2, other), (3, "delivered twice")]
+
+
+def test_copies_of_a_document_are_split_differently(spark):
+    docs = spark.createDataFrame([(1, "some international words " * 20, "en", "web")] * 6, "doc_id long, text string, lang string, source string")
+    assert len({tuple(r.token_ids) for r in corpus_pipeline.encode(spark, docs, "").collect()}) == 6

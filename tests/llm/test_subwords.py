@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -46,6 +47,30 @@ def test_dropout_varies_pieces_and_loses_nothing(spark, pieces):
     assert sum(len(found[0][i].token_ids) for i in range(60)) > 1.1 * usual
 
 
+def test_dropout_varies_each_place_of_a_word(spark, pieces):
+    docs = spark.createDataFrame([(i, "international " * 200) for i in range(2)], "doc_id long, text string")
+    word, ways = subwords.word_ids(" international", pieces, 0), []
+    for row in subwords.encode_texts(docs, pieces, F.col("doc_id"), 0.2).collect():
+        text, found = subwords.decoded(row.token_ids, pieces), []
+        assert text == "international " * 200
+        for i in row.token_ids:
+            if pieces.texts[i].startswith(b" "):
+                found.append([])
+            found[-1].append(i)
+        ways.append([tuple(x) for x in found])
+    assert len(set(ways[0])) > 8 and ways[0] != ways[1]
+    assert tuple(word) in ways[0]
+
+
+def test_skips_looked_up_ahead_are_those_of_merging(pieces):
+    keys = subwords._place_keys(-5, 0, 3000)
+    usual = subwords.word_ids(" there", pieces)
+    merges = len(" there") - len(usual)
+    first = subwords.first_skips(keys, 0.1)
+    assert abs(np.mean(first >= merges) - 0.9**merges) < 0.04
+    assert all(subwords.word_ids(" there", pieces, 0.1, int(k)) == usual for k in keys[first >= merges])
+
+
 def test_long_words_merge_like_short_ones(pieces):
     words = {w for t in ODD + ["international", "thathere"] for w in pieces.word.findall(" " + t) if len(w) < 48}
     for word in words:
