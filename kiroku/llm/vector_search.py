@@ -170,6 +170,8 @@ def largest_products(vectors: DataFrame, asks: Column, k: int = 20, id_col: str
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(asks, F.lit(False)).alias("asks"), F.col(vector_col).cast("array<double>").alias("v")
     ).filter("id is not null and forall(v, x -> x is not null and abs(x) < double('infinity')) and exists(v, x -> x <> 0)")
+    # Before any cut to k rows, where repeated ones would take the places of others.
+    rows = rows.groupBy("id", "v").agg(F.max("asks").alias("asks")).select("id", "asks", "v").checkpoint()
     usual = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
     schema = "query_id long, rank int, vec_id long, score double"
     if usual is None:

@@ -33,6 +33,18 @@ def test_products_match_brute_force(spark, monkeypatch, clustered):
         assert found == [(n, i, round(scores[i], 9)) for n, i in enumerate(best, 1)]
 
 
+def test_repeated_rows_take_no_places(spark):
+    vectors = made_up_vectors(False)
+    rows = [(i, v.tolist()) for i, v in vectors.items()] * 2 + [(40, vectors[40].tolist())] * 30
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in vector_search.largest_products(df, F.col("vec_id") % 20 == 0, k=7).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for query, found in got.items():
+        scores = {i: round((v * vectors[query]).sum(), 9) for i, v in vectors.items() if i != query}
+        assert found == sorted(scores, key=lambda i: (-scores[i], i))[:7]
+
+
 def test_hilbert_neighbours_touch():
     grid = np.array(np.meshgrid(range(8), range(8), range(8))).reshape(3, -1).T
     keys = vector_search.hilbert_keys(grid, bits=3)
