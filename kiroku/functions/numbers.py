@@ -41,7 +41,10 @@ def implied_scale(text: Column, scale: int, dtype: str, truncate: bool, default=
         value = F.when(n < 0, -q).otherwise(q)
     else:
         value = F.try_divide(n, divisor)
-    return F.coalesce(value.try_cast(dtype), F.lit(default).cast(dtype))
+    parsed = value.try_cast(dtype)
+    if default is None:
+        return parsed
+    return F.coalesce(parsed, F.lit(default).cast(dtype))
 
 
 def whole_number(text: Column, dtype: str = "decimal(20,0)") -> Column:

@@ -252,14 +252,23 @@ def _audit(df: DataFrame, table_name: str, now: datetime.datetime, columns=resha
 
 def numeric_failures(df: DataFrame, key: list[str], checks: dict[str, tuple[Column, Column]]) -> DataFrame:
     """Fields that failed numeric conversion: (key..., column, raw) for each
-    non-blank raw text whose parse was invalid."""
+    non-blank raw text whose parse was invalid.  Blank is what the loaders trim."""
     out = None
     for name, (raw, parsed_ok) in checks.items():
-        part = df.filter((F.trim(raw) != "") & ~parsed_ok).select(*key, F.lit(name).alias("column"), raw.alias("raw"))
+        part = df.filter((strip_ws(raw) != "") & ~parsed_ok).select(*key, F.lit(name).alias("column"), raw.alias("raw"))
         out = part if out is None else out.unionByName(part)
     return out
 
 
+def shipment_numbers(quantity: str, unit_price: str, amount: str, default: int | None = 0) -> dict[str, Column]:
+    """The typed numbers of a shipment line from its raw text columns; invalid ones become ``default``."""
+    return {
+        "quantity": plain_decimal(F.col(quantity), "decimal(9,0)", default=default),
+        "unit_price": implied_scale(F.col(unit_price), 2, "decimal(11,2)", truncate=True, default=default),
+        "amount": implied_scale(F.col(amount), 2, "decimal(13,2)", truncate=True, default=default),
+    }
+
+
 def shipment_rows(lines: DataFrame, now: datetime.datetime, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Typed shipment rows of decoded I34 lines (0x1A lines already dropped).
 
@@ -286,9 +295,7 @@ def shipment_rows(lines: DataFrame, now: datetime.datetime, block_rows: int = DE
         "shipper_code",
         "shipper_name",
         F.when(F.coalesce(fix, F.lit(False)), F.col("prev_item_code")).otherwise(F.col("item_code")).alias("item_code"),
-        plain_decimal(F.col("quantity"), "decimal(9,0)").alias("quantity"),
-        implied_scale(F.col("unit_price"), 2, "decimal(11,2)", truncate=True).alias("unit_price"),
-        implied_scale(F.col("amount"), 2, "decimal(13,2)", truncate=True).alias("amount"),
+        *[number.alias(name) for name, number in shipment_numbers("quantity", "unit_price", "amount").items()],
         "remark",
         F.col("quantity").alias("_q"),
         F.col("unit_price").alias("_p"),
@@ -299,21 +306,14 @@ def shipment_rows(lines: DataFrame, now: datetime.datetime, block_rows: int = DE
 
 def conversion_failures(rows: DataFrame) -> DataFrame:
     """Shipment fields that failed numeric conversion (and were loaded as 0)."""
-    from kiroku.functions.numbers import PLAIN_DECIMAL, SIGNED_DIGITS
-
-    return numeric_failures(
-        rows, ["file_path", "seq_no"],
-        {
-            "quantity": (F.col("_q"), F.trim("_q").rlike(PLAIN_DECIMAL)),
-            "unit_price": (F.col("_p"), F.trim("_p").rlike(SIGNED_DIGITS)),
-            "amount": (F.col("_a"), F.trim("_a").rlike(SIGNED_DIGITS)),
-        },
-    )
+    raw = {"quantity": "_q", "unit_price": "_p", "amount": "_a"}
+    typed = shipment_numbers(*raw.values(), default=None)
+    return numeric_failures(rows, ["file_path", "seq_no"], {name: (F.col(raw[name]), typed[name].isNotNull()) for name in raw})
 
 
 def shipment_conversion_failures(spark: SparkSession, root: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """The conversion log of the shipment load: every non-blank quantity,
-    unit price or amount of an I34 line that is not a valid number, with
+    unit price or amount of an I34 line that is not a valid number of its type, with
     the row's file path and sequence number."""
     return conversion_failures(shipment_rows(_kind(spark, root, L.I34), reshape.run_time(), block_rows))
 

@@ -45,6 +45,13 @@ def test_load_shipment_lines(spark, root):
     same(extracts.load_shipment_lines(spark, root, now=NOW, block_rows=5), brute.shipment(root), cols)
 
 
+def test_numbers_too_large_for_their_type_are_logged(spark):
+    rows = [("f", 1, "12345678901", "1" * 12, "1" * 14), ("f", 2, "123456789", "1" * 11, "1" * 13), ("f", 3, "\u3000", "1.5", " 7 "), ("f", 4, None, "", "x")]
+    failed = extracts.conversion_failures(spark.createDataFrame(rows, "file_path string, seq_no long, _q string, _p string, _a string"))
+    got = {(r.seq_no, r.column) for r in failed.collect()}
+    assert got == {(1, "quantity"), (1, "unit_price"), (1, "amount"), (3, "unit_price"), (4, "amount")}
+
+
 @pytest.mark.parametrize("root", folders())
 def test_repair_from_previous(spark, root):
     same(extracts.repair_from_previous(spark, root, block_rows=3), brute.repair(root))
