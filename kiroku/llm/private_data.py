@@ -262,7 +262,7 @@ def find_spans(texts: Iterable[str | None], tagger: Tagger) -> Iterator[tuple[li
         base = pattern_spans(text)
         added = [
             (kind, start, end) for kind, start, end in more.get(i, [])
-            if valid(kind, text[start:end]) and _FORMS[kind].fullmatch(text, start, end)
+            if _FORMS[kind].fullmatch(text, start, end) and valid(kind, text[start:end])
             and all(end <= a or b <= start for _, a, b in base)
         ]
         yield base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))

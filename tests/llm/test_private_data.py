@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from kiroku.llm import private_data
@@ -32,6 +33,19 @@ def test_field_adds_forms_that_patterns_lack(tagger):
     assert found == [["(917) 555-0163"], ["646-555-0177"], [], [], []]
 
 
+def test_tokens_shaped_like_addresses_with_letters(tagger):
+    class Eager(private_data.Tagger):
+        """Calls every token with a digit an address."""
+
+        def labels(self, runs):
+            return [np.full(len(run), 2 * private_data.KINDS.index("ip") + 1) for run in runs]
+
+    eager = Eager(tagger.features, tagger.weights, tagger.steps)
+    lines = ["at 10.20.phf.4 or 1.2.3.x9, not 10.20.30.40", "v1.2 ٣.٣.٣.٣ 1.2.3.²"]
+    found = [[text[a:b] for _, a, b in spans] for text, (_, spans) in zip(lines, private_data.find_spans(lines, eager))]
+    assert found == [["10.20.30.40"], []]
+
+
 def test_documents(spark, tagger):
     text = "é a.b@mail.example.com and 10.0.0.256 or 10.0.0.25 with 4111 1111 1111 1111, +1 (838) 555-9577"
     rows = [(1, text), (2, None), (3, ""), (1, text), (4, "x" * 400_000 + "1" * 400_000 + "@" * 20_000), (5, "9 " * 100_000)]
