@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,8 +27,8 @@ from kiroku.tables import checkpoint_base, table
 
 BUCKETS = 10_000
 SEED = 2024
-#: Distinct features that a task holds before it hashes or forgets them.
-_HELD = 200_000
+#: Features that a task holds before it hashes them.
+_HELD = 100_000
 #: Longer features fill no matrix worth a step for each column.
 _LONG = 256
 
@@ -55,7 +55,7 @@ def checksums(features: Iterable[bytes]) -> np.ndarray:
         if length > _LONG:
             found[at] = [zlib.crc32(features[i]) for i in at]
             continue
-        rows = np.frombuffer(b"".join([features[i] for i in at]), np.uint8).reshape(len(at), length)
+        rows = np.frombuffer(b"".join(map(features.__getitem__, at.tolist())), np.uint8).reshape(len(at), length)
         crcs = np.full(len(at), 0xFFFFFFFF, np.uint32)
         for column in rows.T:
             crcs = _STEPS[(crcs ^ column) & 0xFF] ^ (crcs >> 8)
@@ -75,23 +75,41 @@ def feature_blocks(text: bytes | None, longest: int) -> Iterator[tuple[int, list
         last = (last + words)[-longest + 1 :] if longest > 1 else []
 
 
+def bucketed(texts: Iterable[bytes | None], buckets: int, longest: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The features of texts as buckets, in pieces that hold about ``_HELD`` of them.
+
+    Each piece has an array of text numbers, the words and features that these add, and
+    the buckets of all the features.  A long text may go on in the next piece.
+    """
+
+    def hashed(held: list[tuple[int, int, list[bytes]]]) -> tuple[np.ndarray, ...]:
+        at, n_words, features = zip(*held)
+        every = list(chain.from_iterable(features))
+        distinct = list(dict.fromkeys(every))
+        bucket = dict(zip(distinct, (checksums(distinct) % buckets).tolist()))
+        sizes = np.fromiter(map(len, features), np.int64, len(features))
+        return np.array(at), np.array(n_words), sizes, np.fromiter(map(bucket.__getitem__, every), np.int64, len(every))
+
+    held, size = [], 0
+    for at, text in enumerate(texts):
+        for n_words, features in feature_blocks(text, longest):
+            held.append((at, n_words, features))
+            size += len(features)
+            if size > _HELD:
+                yield hashed(held)
+                held, size = [], 0
+    if held:
+        yield hashed(held)
+
+
 def bucket_counts(texts: DataFrame, text_col: str = "text", buckets: int = BUCKETS, longest: int = 1) -> DataFrame:
     """(bucket, n): how many features of all whole texts fall into each bucket that has any."""
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals, held = np.zeros(buckets, np.int64), Counter()
-
-        def settle():
-            np.add.at(totals, checksums(held) % buckets, np.fromiter(held.values(), np.int64, len(held)))
-            held.clear()
-
+        totals = np.zeros(buckets, np.int64)
         for frame in frames:
-            for text in frame["text"]:
-                for _, features in feature_blocks(text, longest):
-                    held.update(features)
-                    if len(held) > _HELD:
-                        settle()
-        settle()
+            for *_, found in bucketed(frame["text"], buckets, longest):
+                totals += np.bincount(found, minlength=buckets)
         filled = np.flatnonzero(totals)
         yield pd.DataFrame({"bucket": filled, "n": totals[filled]})
 
@@ -126,21 +144,15 @@ def weigh(docs: DataFrame, gains: np.ndarray, text_col: str = "text", longest: i
 
     @F.pandas_udf("n_words long, n_features long, weight long")
     def weighed(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        gains, known = shared.value, {}
+        gains = shared.value
         for column in columns:
-            rows = []
-            for text in column:
-                n_words, n_features, total = 0, 0, 0
-                for n, features in feature_blocks(text, longest):
-                    if len(known) > _HELD:
-                        known.clear()
-                    new = set(features).difference(known)
-                    if new:
-                        new = list(new)
-                        known.update(zip(new, gains[checksums(new) % len(gains)].tolist()))
-                    n_words, n_features, total = n_words + n, n_features + len(features), total + sum(map(known.__getitem__, features))
-                rows.append((n_words, n_features, total // n_features if n_features else 0))
-            yield pd.DataFrame(rows, columns=["n_words", "n_features", "weight"])
+            n_words, n_features, total = np.zeros((3, len(column)), np.int64)
+            for at, words, sizes, found in bucketed(column, len(gains), longest):
+                sums, ends = np.concatenate([[0], np.cumsum(gains[found])]), np.cumsum(sizes)
+                np.add.at(n_words, at, words)
+                np.add.at(n_features, at, sizes)
+                np.add.at(total, at, sums[ends] - sums[ends - sizes])
+            yield pd.DataFrame({"n_words": n_words, "n_features": n_features, "weight": total // np.maximum(n_features, 1)})
 
     return docs.withColumn("weighed", weighed(F.col(text_col).cast("binary")))
 

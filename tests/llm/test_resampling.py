@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from kiroku.llm import plain_words, resampling
 
@@ -58,7 +59,9 @@ def test_blocks_hold_all_features(monkeypatch):
             assert Counter(f.decode() for b in blocks for f in b[1]) == Counter(wanted)
 
 
-def test_draw_matches_brute_force(spark):
+@pytest.mark.parametrize("held", [10, 500_000])
+def test_draw_matches_brute_force(spark, monkeypatch, held):
+    monkeypatch.setattr(resampling, "_HELD", held)
     docs, target = invented(200), ["alpha beta x1 x1", "日本 alpha", None, ""]
     frame = spark.createDataFrame([(*d, 0, "old") for d in docs], "doc_id long, text string, rank int, weight string").repartition(5)
     wanted = spark.createDataFrame([(t,) for t in target], "text string")
