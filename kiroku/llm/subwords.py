@@ -4,6 +4,9 @@ Merges are taken from an agenda, the best-scored first.  With dropout, each one
 comes up is skipped if a hash of the seed, the text's key, the word's place and the
 merge's turn says so.  The same seed gives the same pieces again; another seed,
 text or place gives other pieces that decode to the same text.
+
+Words of equal length are merged together, as rows of a matrix that each take their
+own best merge in every turn.
 """
 
 from __future__ import annotations
@@ -11,9 +14,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,8 +28,9 @@ from kiroku.tables import table
 
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
-#: Words whose usual pieces a task remembers, in about 250 bytes each.
-_REMEMBERED = 200_000
+#: Words that are merged together, from as many texts as it takes.
+_HELD = 100_000
+#: Longer words are merged one by one.
 _SHORT = 48
 #: Characters of a text whose words are held at a time; the next break ends them.
 _BLOCK = 1 << 18
@@ -37,11 +41,12 @@ _SPACE = "▁"
 _WORD = re.compile(r" *[^\W\d_²]+| *(?:[\d_²]|[^\w ])+| +")
 #: The same for models whose pieces join letters to other characters.
 _WIDE_WORD = re.compile(" +[^ ]*")
-#: Turns for which skips are looked up ahead; words of more merges are always merged anew.
+#: Turns for which skips are looked up ahead; words that take more are always merged with their own.
 _TURNS = 16
 _STEP, _ADD = 1664525, 1013904223
 _CHARS = 21  # bits that hold any code point
 _ID = (1 << _CHARS) - 1
+_NONE = 983_039  # no piece has this id
 
 
 @dataclass
@@ -49,14 +54,16 @@ class Pieces:
     """What merging needs of a model, in numbers.
 
     A symbol is the id of a piece or, for a character that is no piece, -1 less its
-    code point.  ``pairs`` maps two neighbouring symbols, packed as
-    ``(left << 21) + right``, to the piece that they merge to, packed as
-    ``(rank << 21) + id``.  ``word`` cuts a text where no piece can join its sides.
+    code point; ``chars`` has the symbol of every code point.  ``pairs`` has what may
+    merge, two neighbouring symbols packed as ``(left << 21) + right``, in ascending
+    order, and ``offers`` the pieces they merge to, packed as ``(rank << 21) + id``.
+    ``word`` cuts a text where no piece can join its sides.
     """
 
     word: re.Pattern[str]
-    chars: dict[str, int]
-    pairs: dict[int, int]
+    chars: np.ndarray
+    pairs: np.ndarray
+    offers: np.ndarray
     first_byte: int
     texts: list[bytes]
 
@@ -78,44 +85,63 @@ def read_pieces(model_path: str) -> Pieces:
             left, right = (ids.get(part, -1 - ord(part) if len(part) == 1 else None) for part in (piece[:cut], piece[cut:]))
             if left is not None and right is not None:
                 pairs[(left << _CHARS) + right] = (round(-model.get_score(i)) << _CHARS) + i
-    chars = {piece: i for piece, i in ids.items() if len(piece) == 1 and piece != _SPACE}
+    chars = -1 - np.arange(0x110000)
+    for piece, i in ids.items():
+        if len(piece) == 1 and piece != _SPACE:
+            chars[ord(piece)] = i
+    chars[ord(" ")] = ids[_SPACE]
     whole = all(_WORD.fullmatch(piece.replace(_SPACE, " ")) for piece in ids)
-    return Pieces(_WORD if whole else _WIDE_WORD, chars | {" ": ids[_SPACE]}, pairs, first, texts)
-
-
-def _merged_short(symbols: list[int], pairs: dict[int, int], dropout: int, key: int) -> list[int]:
-    """Merge a short word, whose agenda is a list that is searched for its least rank."""
-    offer = pairs.get
-    agenda = [offer((a << _CHARS) + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
-    while agenda and (best := min(agenda)) < _NEVER:
-        i = agenda.index(best)
+    packed = np.array(sorted(pairs.items()), np.int64).reshape(-1, 2)
+    return Pieces(_WORD if whole else _WIDE_WORD, chars, packed[:, 0].copy(), packed[:, 1].copy(), first, texts)
+
+
+def _offered(left: np.ndarray, right: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """What neighbouring symbols merge to, ``_NEVER`` if they don't."""
+    pair = (left << _CHARS) + right
+    at = np.minimum(np.searchsorted(pieces.pairs, pair), len(pieces.pairs) - 1)
+    return np.where(pieces.pairs[at] == pair, pieces.offers[at], _NEVER)
+
+
+def _merged_rows(symbols: np.ndarray, pieces: Pieces, dropout: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge words of one length, a row each; returns all their symbols and how many each word has left."""
+    n, width = symbols.shape
+    done, lengths = np.full((n, width), _NONE), np.full(n, width)
+    agenda = _offered(symbols[:, :-1], symbols[:, 1:], pieces)
+    going, columns = np.arange(n), np.arange(width)
+    while width > 1 and len(going):
+        at = agenda.argmin(axis=1)
+        best = agenda[np.arange(len(going)), at]
+        open_rows = best < _NEVER
+        if not open_rows.all():
+            done[going[~open_rows]] = symbols[~open_rows]
+            going, symbols, agenda, keys, at, best = (x[open_rows] for x in (going, symbols, agenda, keys, at, best))
+        rows = np.arange(len(going))
         if dropout:
-            key = (key * _STEP + _ADD) & 0xFFFFFFFF
-            if key < dropout:
-                agenda[i] = _NEVER
-                continue
-        symbols[i] = made = best & _ID
-        del symbols[i + 1], agenda[i]
-        if i:
-            agenda[i - 1] = offer((symbols[i - 1] << _CHARS) + made, _NEVER)
-        if i < len(agenda):
-            agenda[i] = offer((made << _CHARS) + symbols[i + 1], _NEVER)
-    return symbols
-
-
-def _merged_long(symbols: list[int], pairs: dict[int, int], dropout: int, key: int) -> list[int]:
+            keys = keys * np.uint32(_STEP) + np.uint32(_ADD)
+            skipped = keys < dropout
+            agenda[rows[skipped], at[skipped]] = _NEVER
+            rows, at, best = rows[~skipped], at[~skipped], best[~skipped]
+        # The merged symbol takes the left one's place, and all to the right of it moves up.
+        moved = columns[:-1] + (columns[:-1] > at[:, None])
+        symbols[rows, at] = best & _ID
+        symbols[rows, :-1] = symbols[rows[:, None], moved]
+        symbols[rows, -1] = _NONE
+        agenda[rows, :-1] = agenda[rows[:, None], moved[:, :-1]]
+        agenda[rows, -1] = _NEVER
+        lengths[going[rows]] -= 1
+        agenda[rows, at] = _offered(symbols[rows, at], symbols[rows, at + 1], pieces)
+        inner = at > 0
+        agenda[rows[inner], at[inner] - 1] = _offered(symbols[rows[inner], at[inner] - 1], symbols[rows[inner], at[inner]], pieces)
+    done[going] = symbols
+    return done[columns < lengths[:, None]], lengths
+
+
+def _merged_long(symbols: list[int], pieces: Pieces, dropout: int, key: int) -> list[int]:
     """Merge a word of any length, with a heap as agenda."""
     n = len(symbols)
     before, after = list(range(-1, n - 1)), [*range(1, n), -1]
-
-    def offers(places):
-        for a, b in places:
-            if a >= 0 and b >= 0:
-                pair = (symbols[a] << _CHARS) + symbols[b]
-                if pair in pairs:
-                    yield pairs[pair], a, b, pair
-
-    agenda = list(offers(zip(range(n - 1), range(1, n))))
+    pairs = np.array(symbols[:-1], np.int64), np.array(symbols[1:], np.int64)
+    agenda = [(offer, i, i + 1, (symbols[i] << _CHARS) + symbols[i + 1]) for i, offer in enumerate(_offered(*pairs, pieces).tolist()) if offer < _NEVER]
     heapq.heapify(agenda)
     while agenda:
         best, left, right, pair = heapq.heappop(agenda)
@@ -129,45 +155,68 @@ def _merged_long(symbols: list[int], pairs: dict[int, int], dropout: int, key: i
         after[left] = after[right]
         if after[left] >= 0:
             before[after[left]] = left
-        for offer in offers(((before[left], left), (left, after[left]))):
-            heapq.heappush(agenda, offer)
+        for a, b in ((before[left], left), (left, after[left])):
+            if a >= 0 and b >= 0:
+                pair = (symbols[a] << _CHARS) + symbols[b]
+                at = int(pieces.pairs.searchsorted(pair))
+                if at < len(pieces.pairs) and pieces.pairs[at] == pair:
+                    heapq.heappush(agenda, (int(pieces.offers[at]), a, b, pair))
     return [symbol for symbol in symbols if symbol is not None]
 
 
-def _merged(word: str, pieces: Pieces, dropout: int, key: int) -> list[int]:
-    try:
-        symbols = [pieces.chars[c] for c in word]
-    except KeyError:
-        symbols = [pieces.chars.get(c, -1 - ord(c)) for c in word]
-    merge = _merged_short if len(symbols) <= _SHORT else _merged_long
-    return merge(symbols, pieces.pairs, dropout, key)
-
+def _symbols(text: str, pieces: Pieces) -> np.ndarray:
+    return pieces.chars[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
 
-def _spelled(symbols: list[int], pieces: Pieces) -> list[int]:
-    """``symbols`` with the bytes of characters that are no piece."""
-    if min(symbols) >= 0:
-        return symbols
-    spelled = []
-    for symbol in symbols:
-        spelled += [symbol] if symbol >= 0 else [pieces.first_byte + b for b in chr(-1 - symbol).encode("utf-8", "surrogatepass")]
-    return spelled
 
+def _spelled(symbols: np.ndarray, lengths: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """``symbols`` with the bytes of characters that are no piece, and the words' new lengths."""
+    strange = symbols < 0
+    if not strange.any():
+        return symbols, lengths
+    codes = [chr(-1 - s).encode("utf-8", "surrogatepass") for s in symbols[strange].tolist()]
+    sizes = np.ones(len(symbols), np.int64)
+    sizes[strange] = list(map(len, codes))
+    spelled = np.repeat(symbols, sizes)
+    spelled[np.repeat(strange, sizes)] = pieces.first_byte + np.frombuffer(b"".join(codes), np.uint8).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(lengths)])]
+    return spelled, np.diff(ends)
 
-def word_ids(word: str, pieces: Pieces, dropout: float = 0.0, key: int = 0) -> list[int]:
-    """The piece ids of one match of ``pieces.word``; ``key`` has 32 bits."""
-    return _spelled(_merged(word, pieces, int(dropout * (1 << 32)), key), pieces)
 
+def split_words(words: list[str], pieces: Pieces, dropout: float = 0.0, keys: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The piece ids of many matches of ``pieces.word``, each with its own 32-bit key.
 
-def _ahead() -> tuple[np.ndarray, np.ndarray]:
+    Returns all ids, and for each word the place of its first one, their number, and the
+    number of merges.
+    """
+    limit = int(dropout * (1 << 32))
+    keys = np.zeros(len(words), np.uint32) if keys is None else keys
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    order = np.argsort(sizes, kind="stable")
+    found, lengths = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for at in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1) if words else []:
+        size = int(sizes[at[0]])
+        if size <= _SHORT:
+            symbols = _symbols("".join([words[i] for i in at.tolist()]), pieces).reshape(-1, size)
+            rows, left = _merged_rows(symbols, pieces, limit, keys[at])
+        else:
+            each = [_merged_long(_symbols(words[i], pieces).tolist(), pieces, limit, int(keys[i])) for i in at.tolist()]
+            rows, left = np.concatenate(each), np.array(list(map(len, each)))
+        found.append(rows)
+        lengths.append(left)
+    left = np.concatenate(lengths)
+    ids, spelled = _spelled(np.concatenate(found), left, pieces)
+    starts, counts, merges = (np.empty(len(words), np.int64) for _ in range(3))
+    starts[order], counts[order], merges[order] = np.cumsum(spelled) - spelled, spelled, sizes[order] - left
+    return ids, starts, counts, merges
+
+
+def _draws(turns: int) -> tuple[np.ndarray, np.ndarray]:
     """Factors and summands that give a word's hash in each of the first turns from its key."""
-    factors, sums = [_STEP], [_ADD]
-    while len(factors) < _TURNS:
-        factors.append(factors[-1] * _STEP & 0xFFFFFFFF)
-        sums.append((sums[-1] * _STEP + _ADD) & 0xFFFFFFFF)
-    return np.array(factors, np.uint32), np.array(sums, np.uint32)
+    powers = np.multiply.accumulate(np.array([1] + [_STEP] * turns, np.uint32), dtype=np.uint32)
+    return powers[1:], np.add.accumulate(powers[:-1], dtype=np.uint32) * np.uint32(_ADD)
 
 
-_FACTORS, _SUMS = _ahead()
+_FACTORS, _SUMS = _draws(_TURNS)
 
 
 def first_skips(keys: np.ndarray, dropout: float) -> np.ndarray:
@@ -192,53 +241,85 @@ def _word_blocks(text: str, word: re.Pattern[str]) -> Iterator[list[str]]:
         start = end
 
 
+def split_texts(texts: Iterable[str | None], keys: Iterable[int], pieces: Pieces, dropout: float = 0.0) -> Iterator[np.ndarray | None]:
+    """The piece ids of whole texts; a null text has null, an empty one none."""
+
+    def ids_of(held: list[tuple[list[str], np.ndarray]]) -> Iterator[np.ndarray]:
+        words, own = list(chain.from_iterable(words for words, _ in held)), np.concatenate([keys for _, keys in held])
+        number = {word: i for i, word in enumerate(dict.fromkeys(words))}
+        ids, starts, counts, merges = split_words(list(number), pieces)
+        each = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+        starts, counts = starts[each], counts[each]
+        if dropout:
+            # Without a skip in its usual turns a word has its usual pieces.
+            skips = first_skips(own, dropout)
+            changed = np.flatnonzero((skips < merges[each]) | (merges[each] > _TURNS))
+            more, starts[changed], counts[changed], _ = split_words([words[i] for i in changed.tolist()], pieces, dropout, own[changed])
+            starts[changed] += len(ids)
+            ids = np.concatenate([ids, more])
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], counts)].astype(np.int32)
+        return np.split(ids, ends[np.cumsum([len(words) for words, _ in held])[:-1]])
+
+    done: list[list[np.ndarray] | None] = []  # the ids of the texts that aren't returned yet
+    held, owners, size = [], [], 0
+
+    def settle() -> None:
+        for parts, ids in zip(owners, ids_of(held) if held else []):
+            parts.append(ids)
+        held.clear()
+        owners.clear()
+
+    for text, key in zip(texts, keys):
+        done.append(None if text is None else [])
+        place = 0
+        for words in _word_blocks(" " + text if text else "", pieces.word):
+            held.append((words, _place_keys(key, place, len(words))))
+            owners.append(done[-1])
+            place, size = place + len(words), size + len(words)
+            if size > _HELD:
+                settle()
+                size = 0
+        if not held:
+            yield from map(_joined, done)
+            done = []
+    settle()
+    yield from map(_joined, done)
+
+
+def _joined(parts: list[np.ndarray] | None) -> np.ndarray | None:
+    return None if parts is None else np.concatenate([np.empty(0, np.int32), *parts])
+
+
 def decoded(ids: np.ndarray | list[int], pieces: Pieces) -> str:
     """The text of piece ids, without the leading space that encoding adds."""
     return b"".join([pieces.texts[i] for i in ids]).decode("utf-8", "surrogatepass")[1:]
 
 
-def encode_texts(docs: DataFrame, pieces: Pieces, key: Column, dropout: float = DROPOUT, seed: int = 0, text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, pieces: Pieces, key: Column, dropout: float = DROPOUT, seed: int = 0, text_col: str = "text", lossless: str | None = None,
+) -> DataFrame:
     """Add ``token_ids``, the piece ids of each whole text.
 
     Merges are skipped by ``key`` and the place of the word, so that texts of other keys,
     and the words of one text, differ in how they are split.  With ``dropout`` 0 the ids are the model's usual ones,
     except that U+2581 is kept apart from a space.  A null text has null ids, an
-    empty one none.  An existing ``token_ids`` is replaced.
+    empty one none.  ``lossless`` names a column to add that says whether the ids give
+    the text again when they are decoded.  Existing columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
-    @F.pandas_udf("array<int>")
-    def encoded(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        pieces, known = shared.value, {}
+    @F.pandas_udf("ids array<int>, same boolean")
+    def encoded(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        pieces = shared.value
         for texts, keys in columns:
-            rows = []
-            for text, key in zip(texts, keys):
-                if not text:
-                    rows.append(None if text is None else [])
-                    continue
-                parts, place = [], 0
-                for words in _word_blocks(" " + text, pieces.word):
-                    if len(known) > _REMEMBERED:
-                        known.clear()
-                    new = set(words).difference(known)
-                    for word in new:
-                        usual = _merged(word, pieces, 0, 0)
-                        known[word] = array("i", _spelled(usual, pieces)).tobytes(), len(word) - len(usual)
-                    ids, merges = zip(*map(known.__getitem__, words))
-                    if dropout:
-                        ids, own = list(ids), _place_keys(key, place, len(words))
-                        # Without a skip in its usual merges a word has its usual pieces.
-                        for i in np.flatnonzero(first_skips(own, dropout) < np.array(merges)).tolist():
-                            ids[i] = array("i", word_ids(words[i], pieces, dropout, int(own[i]))).tobytes()
-                    parts.append(b"".join(ids))
-                    place += len(words)
-                    for word in new:
-                        if len(word) > _SHORT:
-                            del known[word]
-                rows.append(np.frombuffer(b"".join(parts), np.int32))
-            yield pd.Series(rows, dtype=object)
-
-    return docs.withColumn("token_ids", encoded(F.col(text_col), F.xxhash64(F.lit(seed), key)))
+            ids = list(split_texts(texts, keys, pieces, dropout))
+            same = [found is None or decoded(found, pieces) == text for text, found in zip(texts, ids)] if lossless else None
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "same": same})
+
+    found = docs.withColumn("token_ids", encoded(F.col(text_col), F.xxhash64(F.lit(seed), key)))
+    same = {lossless: F.col("token_ids.same")} if lossless else {}
+    return found.withColumns({"token_ids": F.col("token_ids.ids"), **same})
 
 
 def decode_texts(encoded: DataFrame, pieces: Pieces, out: str = "decoded") -> DataFrame:
@@ -256,6 +337,5 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document as piece ids with merge dropout, decoded again to check it."""
     pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
     docs = table(spark, root, "documents").select("doc_id", "text")
-    found = decode_texts(encode_texts(docs, pieces, F.col("doc_id")), pieces)
-    same = F.col("decoded").eqNullSafe(F.col("text"))
-    return found.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", same.alias("lossless"))
+    found = encode_texts(docs, pieces, F.col("doc_id"), lossless="lossless")
+    return found.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "lossless")
