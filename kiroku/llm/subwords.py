@@ -16,7 +16,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,9 @@ from kiroku.tables import table
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 #: Words that are merged together, from as many texts as it takes.
-_HELD = 100_000
+_HELD = 50_000
+#: Texts whose ids a task returns at a time.
+_ROWS = 500
 #: Longer words are merged one by one.
 _SHORT = 48
 #: Characters of a text whose words are held at a time; the next break ends them.
@@ -104,36 +106,33 @@ def _offered(left: np.ndarray, right: np.ndarray, pieces: Pieces) -> np.ndarray:
 
 def _merged_rows(symbols: np.ndarray, pieces: Pieces, dropout: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge words of one length, a row each; returns all their symbols and how many each word has left."""
-    n, width = symbols.shape
-    done, lengths = np.full((n, width), _NONE), np.full(n, width)
-    agenda = _offered(symbols[:, :-1], symbols[:, 1:], pieces)
-    going, columns = np.arange(n), np.arange(width)
-    while width > 1 and len(going):
-        at = agenda.argmin(axis=1)
-        best = agenda[np.arange(len(going)), at]
-        open_rows = best < _NEVER
-        if not open_rows.all():
-            done[going[~open_rows]] = symbols[~open_rows]
-            going, symbols, agenda, keys, at, best = (x[open_rows] for x in (going, symbols, agenda, keys, at, best))
-        rows = np.arange(len(going))
+    n, width = symbols.shape[0], symbols.shape[1] + 1
+    # All rows lie in one array, each with an end that merges with nothing.
+    held = np.concatenate([symbols, np.full((n, 1), _NONE)], axis=1).ravel()
+    after = np.arange(1, len(held) + 1)
+    before = after - 2
+    agenda = np.append(_offered(held[:-1], held[1:], pieces), _NEVER)
+    rows, keys = np.arange(n), keys.copy()
+    while len(rows):
+        offers = agenda.reshape(n, width)
+        at = (offers if len(rows) == n else offers[rows]).argmin(axis=1) + rows * width
+        best = agenda[at]
+        going = best < _NEVER
+        if not going.all():
+            rows, at, best, keys = rows[going], at[going], best[going], keys[going]
         if dropout:
             keys = keys * np.uint32(_STEP) + np.uint32(_ADD)
             skipped = keys < dropout
-            agenda[rows[skipped], at[skipped]] = _NEVER
-            rows, at, best = rows[~skipped], at[~skipped], best[~skipped]
-        # The merged symbol takes the left one's place, and all to the right of it moves up.
-        moved = columns[:-1] + (columns[:-1] > at[:, None])
-        symbols[rows, at] = best & _ID
-        symbols[rows, :-1] = symbols[rows[:, None], moved]
-        symbols[rows, -1] = _NONE
-        agenda[rows, :-1] = agenda[rows[:, None], moved[:, :-1]]
-        agenda[rows, -1] = _NEVER
-        lengths[going[rows]] -= 1
-        agenda[rows, at] = _offered(symbols[rows, at], symbols[rows, at + 1], pieces)
-        inner = at > 0
-        agenda[rows[inner], at[inner] - 1] = _offered(symbols[rows[inner], at[inner] - 1], symbols[rows[inner], at[inner]], pieces)
-    done[going] = symbols
-    return done[columns < lengths[:, None]], lengths
+            agenda[at[skipped]] = _NEVER
+            at, best = at[~skipped], best[~skipped]
+        gone, made, left = after[at], best & _ID, before[at]
+        right = after[gone]
+        held[at], held[gone], agenda[gone] = made, _NONE, _NEVER
+        after[at], before[right] = right, at
+        agenda[at] = _offered(made, held[right], pieces)
+        agenda[left] = _offered(held[left], made, pieces)
+    alive = held != _NONE
+    return held[alive], alive.reshape(n, width).sum(axis=1)
 
 
 def _merged_long(symbols: list[int], pieces: Pieces, dropout: int, key: int) -> list[int]:
@@ -313,9 +312,11 @@ def encode_texts(
     def encoded(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         pieces = shared.value
         for texts, keys in columns:
-            ids = list(split_texts(texts, keys, pieces, dropout))
-            same = [found is None or decoded(found, pieces) == text for text, found in zip(texts, ids)] if lossless else None
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "same": same})
+            every = split_texts(texts, keys, pieces, dropout)
+            for first in range(0, len(texts), _ROWS):  # few at a time, as ids take more room than texts
+                ids = list(islice(every, _ROWS))
+                same = [found is None or decoded(found, pieces) == text for text, found in zip(texts[first:], ids)] if lossless else None
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "same": same})
 
     found = docs.withColumn("token_ids", encoded(F.col(text_col), F.xxhash64(F.lit(seed), key)))
     same = {lossless: F.col("token_ids.same")} if lossless else {}
