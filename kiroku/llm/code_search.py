@@ -66,28 +66,32 @@ def nearest_codes(codes: DataFrame, asks: Column, k: int = 20, bits: int = BITS,
         return F.explode(F.array(*[F.struct(F.lit(s).alias("segment"), part(F.col(code), s).alias("value")) for s in range(segments)])).alias("at")
 
     index = listed.select("code", F.element_at("ids", 1).alias("first"), F.size("ids").alias("n"), by_segment("code")).select("code", "first", "n", "at.*")
-    pending = codes.filter("asks").select(F.col("code").alias("query")).distinct()
+    # The last place of a query that may still count, once it has found as many codes as it can need.
+    pending = codes.filter("asks").select(F.col("code").alias("query")).distinct().withColumn("last", F.lit(None).cast("struct<distance: int, first: bigint>"))
     best, done = None, []
     masks = np.arange(1 << width)
     for radius in range(width + 1):
         flips = masks[np.bitwise_count(masks) == radius].tolist()
-        probes = pending.select("query", by_segment("query")).select("query", "at.segment", "at.value", F.explode(F.lit(flips)).alias("flip"))
-        probes = probes.select("query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+        probes = pending.select("query", "last", by_segment("query")).select("query", "last", "at.segment", "at.value", F.explode(F.lit(flips)).alias("flip"))
+        probes = probes.select("query", "last", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
         found = probes.join(index, ["segment", "value"])
         # A code counts where its segments differ least, the first of them on ties.
         differs = F.col("query").bitwiseXOR(F.col("code"))
         apart = [F.bit_count(part(differs, s)) for s in range(segments)]
         earlier = [(F.col("segment") > s) & (apart[s] == radius) | (apart[s] < radius) for s in range(segments)]
-        found = found.filter(~reduce(Column.__or__, earlier)).select("query", F.bit_count(differs).alias("distance"), "first", "code", "n")
+        nearer = F.col("last").isNull() | (F.struct(F.bit_count(differs).alias("distance"), "first") < F.col("last"))
+        found = found.filter(~reduce(Column.__or__, earlier) & nearer).select("query", F.bit_count(differs).alias("distance"), "first", "code", "n")
         found = found if best is None else found.unionByName(best)
         place = F.row_number().over(Window.partitionBy("query").orderBy("distance", "first"))
-        best = found.withColumn("_n", place).filter(F.col("_n") <= k + 1).drop("_n").checkpoint()
+        best = found.withColumn("_n", place).filter(F.col("_n") <= k + 1).checkpoint()
         covered = segments * (radius + 1) - 1
         near = F.sum(F.when(F.col("distance") <= covered, F.col("n")).otherwise(0))
         ended = best.groupBy("query").agg(near.alias("near")).filter((F.col("near") > k) | F.lit(radius == width)).select("query")
         done.append(best.join(ended, "query", "left_semi"))
         best = best.join(ended, "query", "left_anti")
-        pending = pending.join(ended, "query", "left_anti").checkpoint()
+        last = best.filter(F.col("_n") == k + 1).select("query", F.struct("distance", "first").alias("last"))
+        best = best.drop("_n")
+        pending = pending.select("query").join(ended, "query", "left_anti").join(last, "query", "left").checkpoint()
         if pending.isEmpty():
             break
     every = F.flatten(F.collect_list(F.transform("ids", lambda i: F.struct(F.col("distance"), i.alias("id")))))

@@ -140,8 +140,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         for column in columns:
             yield pd.DataFrame([judge(text, shared.value) for text in column], columns=["lang_pred", "score"])
 
-    found = docs.withColumn("_judged", judged(F.col(text_col)))
-    return found.withColumns({"lang_pred": F.col("_judged.lang_pred"), "score": F.col("_judged.score")}).drop("_judged")
+    found = docs.withColumn("lang_pred", judged(F.col(text_col)))
+    return found.withColumns({"lang_pred": F.col("lang_pred.lang_pred"), "score": F.col("lang_pred.score")})
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

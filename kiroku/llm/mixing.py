@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, AtomicType, DoubleType
 
 from kiroku.tables import table, work_dir
 
@@ -39,9 +39,10 @@ def mix_sources(
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    source = F.struct(F.col(source_col).alias("s"))  # equal for null sources too
-    weights = weights.filter("weight > 0").groupBy(source.alias("_source")).agg(F.sum("weight").alias("weight"))
-    counts = docs.groupBy(source.alias("_source")).agg(F.count("*").alias("n")).join(weights, "_source")
+    # The columns of the documents stay in one struct, apart from those made here.
+    taken = docs.select(F.struct("*").alias("doc"), F.struct(F.col(source_col).alias("s")).alias("source"), F.col(id_col).alias("id"))  # null sources are equal too
+    weights = weights.filter("weight > 0").groupBy(F.struct(F.col(source_col).alias("s")).alias("source")).agg(F.sum("weight").alias("weight"))
+    counts = taken.groupBy("source").agg(F.count("*").alias("n")).join(weights, "source")
     path = work_dir(spark, "mixing-rates")  # once written, its size tells Spark how to join it
     counts.write.parquet(path)
     counts = spark.read.parquet(path)
@@ -50,20 +51,22 @@ def mix_sources(
         return docs.limit(0)
     rate = F.col("weight") / F.lit(total["w"]) * F.lit(float(total["n"] if rows is None else rows)) / F.col("n")
     draws = F.greatest(F.ceil(rate / MEAN), F.lit(1)).cast("int")
-    rates = counts.select("_source", draws.alias("_draws"), _below(rate / draws).alias("_below"))
+    rates = counts.select("source", draws.alias("draws"), _below(rate / draws).alias("below"))
 
     def uniform(draw):
-        return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), draw), 11) + 0.5) / float(1 << 53)
+        return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", draw), 11) + 0.5) / float(1 << 53)
 
     def copies(draw):
         at = uniform(draw)
-        return F.size(F.filter("_below", lambda p: p <= at))
-
-    times = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda total, draw: total + copies(draw))
-    drawn = docs.withColumn("_source", source).join(rates, "_source").withColumn("_times", times).filter("_times > 0")
-    drawn = drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    drawn = drawn.withColumn("_place", F.xxhash64(F.lit(~seed), F.col(id_col), "_copy"))
-    return drawn.repartition(parts, "_place").sortWithinPartitions("_place").select(*[docs[c] for c in docs.columns])
+        return F.size(F.filter("below", lambda p: p <= at))
+
+    times = F.aggregate(F.sequence(F.lit(1), F.col("draws")), F.lit(0), lambda total, draw: total + copies(draw))
+    drawn = taken.join(rates, "source").select("doc", "id", times.alias("times")).filter("times > 0")
+    # Other columns than the id part the rows that share one, or have none.
+    plain = [F.col("doc")[f.name] for f in docs.schema if isinstance(f.dataType, AtomicType)]
+    drawn = drawn.select("doc", "id", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
+    drawn = drawn.select("doc", F.xxhash64(F.lit(~seed), "id", "copy", *plain).alias("place"))
+    return drawn.repartition(parts, "place").sortWithinPartitions("place").select("doc.*")
 
 
 def evened_weights(docs: DataFrame, power: float = 0.5, source_col: str = "source") -> DataFrame:

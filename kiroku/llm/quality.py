@@ -83,13 +83,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     chosen = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).dropna()
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    # An id may repeat in either table; it teaches once, so the sample stays as small as it was chosen.
+    rows = rows.dropna().groupBy("id").agg(F.min(F.struct("text", "label")).alias("row")).select("id", "row.*")
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             counts = [terms(text) for text in frame["text"]]
             yield pd.DataFrame({"id": frame["id"], "label": frame["label"], "term": [list(c) for c in counts], "n": [list(c.values()) for c in counts]})
 
-    counts = rows.dropna().mapInPandas(counted, "id long, label double, term array<string>, n array<long>").persist()
+    counts = rows.mapInPandas(counted, "id long, label double, term array<string>, n array<long>").persist()
     usual = counts.select(F.explode("term").alias("term")).groupBy("term").count().orderBy(F.desc("count"), "term").limit(TERMS).collect()
     if not usual:
         return None

@@ -25,6 +25,15 @@ def test_empty_table(spark):
         assert docs.count() == 0
 
 
+def test_extra_columns_stay(spark):
+    names = ["score", "private", "lang_pred", "doc", "_row"]
+    rows = [(i, f"write to a{i}@example.com in some plain words", "en", *names) for i in range(30)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, {', '.join(n + ' string' for n in names)}")
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.mask_private_data):
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns and {tuple(r[3:]) for r in got.collect()} == {tuple(names)}
+
+
 def test_near_duplicates_from_80_percent(spark):
     words = [f"w{i}" for i in range(104)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:-10] + [f"x{i}" for i in range(10)])), (3, " ".join(words[:-13] + [f"y{i}" for i in range(13)]))]

@@ -29,6 +29,13 @@ def test_same_seed_same_rows_whatever_the_partitions(spark):
     assert one == two != other
 
 
+def test_extra_columns_with_any_name(spark):
+    names = ["_source", "_times", "_copy", "_place", "id", "times", "copy", "place", "doc"]
+    docs = spark.range(50).selectExpr("id doc_id", "'a' source", *[f"id + {i} as `{n}`" for i, n in enumerate(names)], "map('k', id) m")
+    rows = mix_sources(docs, evened_weights(docs)).collect()
+    assert rows and all([r[n] for n in names] == [r.doc_id + i for i in range(len(names))] and r.m == {"k": r.doc_id} for r in rows)
+
+
 def test_large_rates_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a", None), (1, "a", None), (None, "b", "x")], "doc_id long, source string, text string")
     rows = mix_sources(docs, evened_weights(docs), rows=9000).collect()

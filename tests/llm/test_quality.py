@@ -34,3 +34,10 @@ def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     voters = quality.learn_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert [r.score for r in quality.score_quality(docs, voters).collect()] == [0.5]
+
+
+def test_repeated_ids_teach_once(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE", 10)
+    docs = spark.createDataFrame([(i % 8, f"words of a text {i}") for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i % 8, i % 2) for i in range(20)], "doc_id long, quality int")
+    assert len(quality.learn_quality(docs, labels).labels) <= 8
