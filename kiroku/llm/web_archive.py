@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiroku.tables import table, work_dir
@@ -44,13 +44,18 @@ def _name(key: object) -> str:
     return f"<urn:page:{key}>"
 
 
+def _page_id(column: str) -> Column:
+    """The page's id in a record's name, null if the page had none."""
+    return F.nullif(F.regexp_replace(column, "#[0-9]+(:[0-9]+)?$", ""), F.lit(""))
+
+
 def _record(fields: list[tuple[str, object]], block: bytes) -> bytes:
     head = "".join(f"{k}: {v}\r\n" for k, v in [*fields, ("Content-Length", len(block))] if v is not None)
     return f"WARC/1.1\r\n{head}\r\n".encode() + block
 
 
 def page_records(key: object, url: str | None, payload: bytes, first: object | None) -> Iterator[bytes]:
-    """The records of one page; ``first`` is the page it revisits, if any."""
+    """The records of one page, named by ``key``; ``first`` names the page it revisits, if any."""
     uri = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url) if url else None
     fields = [("WARC-Record-ID", _name(key)), ("WARC-Target-URI", uri), ("WARC-Payload-Digest", f"sha1:{digest_text(payload)}")]
     status = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -82,14 +87,16 @@ def write_archives(pages: DataFrame, path: str, id_col: str, url_col: str, html_
     The payload is the page in UTF-8; null gives an empty one.  Of the pages whose
     payloads are equal and have ``revisit_bytes`` or more, that with the smallest id is
     stored and the others revisit it.  Rows that repeat the smallest id are all stored.
+    Records are named by the page's id and its row, since ids may repeat or be null.
     """
+    name = F.concat(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit("#"), F.monotonically_increasing_id())
     rows = pages.select(
-        F.col(id_col).alias("id"), F.col(url_col).alias("url"),
+        F.col(id_col).alias("id"), name.alias("name"), F.col(url_col).alias("url"),
         F.coalesce(F.col(html_col).cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.when(F.octet_length("payload") >= revisit_bytes, F.sha1("payload")))
-    firsts = rows.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    firsts = rows.groupBy("digest").agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "name"))).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     rows = rows.join(firsts, "digest", "left")
-    rows = rows.select("id", "url", "payload", F.when(~F.col("id").eqNullSafe(F.col("first")), F.col("first")).alias("first"))
+    rows = rows.select("name", "url", "payload", F.when(~F.col("id").eqNullSafe(F.col("first.id")), F.col("first.name")).alias("first"))
     # A record ends with the separator of the text writer, which copies bytes unchanged.
     rows.mapInArrow(_written, "record binary").select(F.col("record").cast("string")).write.option(
         "lineSep", _BREAK
@@ -195,7 +202,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         *[F.max(F.when(F.col("record_type") != "continuation", F.col(c))).alias(c) for c in about[1:]],
         F.sort_array(F.collect_list(segment)).alias("segments"),
     )
-    return whole.unionByName(parts).mapInArrow(_decoded, _PAGE)
+    return whole.unionByName(parts).mapInArrow(_decoded, _PAGE).withColumns({"id": _page_id("id"), "refers_to": _page_id("refers_to")})
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -26,10 +26,10 @@ def test_empty_table(spark):
 
 
 def test_extra_columns_stay(spark):
-    names = ["score", "private", "lang_pred", "doc", "_row"]
-    rows = [(i, f"write to a{i}@example.com in some plain words", "en", *names) for i in range(30)]
+    names = ["score", "private", "lang_pred", "doc", "row"]
+    rows = [(i, f"write to a{i}@example.com in some plain words of text {i}", "en", *names) for i in range(30)]
     docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, {', '.join(n + ' string' for n in names)}")
-    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.mask_private_data):
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.drop_near_duplicates, corpus_pipeline.mask_private_data):
         got = stage(spark, docs, "")
         assert got.columns == docs.columns and {tuple(r[3:]) for r in got.collect()} == {tuple(names)}
 

@@ -27,6 +27,15 @@ def test_round_trip(spark, scratch):
         assert row.payload is None if first != key else row.payload.decode() == (html or "")
 
 
+def test_repeated_rows_and_missing_ids(spark, scratch):
+    rows = [(5, "http://e", LONG), (5, "http://e", LONG), (None, "http://f", LONG + "y"), (None, "http://g", LONG + "z"), (None, None, LONG), (None, None, None)]
+    web_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2), scratch + "/warc", "page_id", "url", "html")
+    got = [(r.id, r.payload_bytes, r.record_type, r.refers_to, r.problem) for r in web_archive.read_archives(spark, scratch + "/warc").collect()]
+    size = len(LONG.encode())
+    wanted = [("5", size, "response", None), ("5", size, "response", None), (None, size + 1, "response", None), (None, size + 1, "response", None)]
+    assert sorted(got, key=str) == sorted([(*r, None) for r in [*wanted, (None, size, "revisit", "5"), (None, 0, "response", None)]], key=str)
+
+
 def test_small_payloads_need_not_revisit(spark, scratch):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     web_archive.write_archives(pages, scratch + "/warc", "page_id", "url", "html", revisit_bytes=100)
