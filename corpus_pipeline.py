@@ -24,9 +24,9 @@ SHARED_PERCENT = 80
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those whose language stays open."""
     model = language.learn_languages(docs)
-    judged = language.identify_languages(docs.withColumn("_text", F.col("text")), model, "_text")
+    judged = language.identify_languages(docs.select(F.struct("*").alias("doc"), "text"), model)
     sure = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LANGUAGE_SCORE)
-    return judged.filter(sure).select(*docs.columns)
+    return judged.filter(sure).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,20 +35,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are judged one by one, since an id may repeat with the same text or another.
     """
     path = work_dir(spark, "numbered-documents")  # written, as the numbers could change when computed again
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
-    found = near_duplicates.near_duplicates(rows, "_row", percent=SHARED_PERCENT).select("_row", "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    best = found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_best"), F.count("*").alias("n"))
-    dropped = found.join(best.filter("n > 1"), "component_id").filter("_row <> _best").select("_row")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path).select("row", "doc", "doc.doc_id", "doc.text")
+    found = near_duplicates.near_duplicates(rows, "row", percent=SHARED_PERCENT).select("row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    best = found.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order)["row"].alias("best"), F.count("*").alias("n"))
+    dropped = found.join(best.filter("n > 1"), "component_id").filter("row <> best").select("row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind, as in ``[email]``."""
-    found = private_data.find_private_data(docs, private_data.learn_tagger())
-    masked = found.withColumn("text", F.col("private.masked")).withColumn("n_chars", F.length("text").cast("long"))
-    return masked.select(*docs.columns)
+    found = private_data.find_private_data(docs.select(F.struct("*").alias("doc"), "text"), private_data.learn_tagger())
+    masked = F.col("private.masked")
+    changed = {"text": masked, "n_chars": F.length(masked).cast("long")}
+    return found.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
