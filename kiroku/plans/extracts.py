@@ -334,9 +334,9 @@ def load_shipment_lines(
 ) -> DataFrame:
     """Load every I34 extract into the typed shipment table.
 
-    With ``target`` (a parquet table partitioned by file_path) the rows of the
-    loaded files replace their earlier rows and other files' rows stay, so
-    loading the same files twice equals loading once.  ``failures`` receives
+    With ``target`` the rows of the loaded files replace their earlier rows, also
+    where a file has none left, and other files' rows stay, so loading the same
+    files twice equals loading once.  ``failures`` receives
     the fields that failed numeric conversion.
     """
     target = target or work_dir(spark, "load-shipment-lines-target")
@@ -344,7 +344,7 @@ def load_shipment_lines(
     rows = shipment_rows(_kind(spark, root, L.I34), reshape.run_time(now), block_rows)
     conversion_failures(rows).write.mode("overwrite").parquet(failures)
     out = rows.select(*SHIPMENT_OUTPUT)
-    table_sinks.replace_partitions(out, target, ["file_path"])
+    table_sinks.replace_rows(out, target, ["file_path"], L.file_paths(_extract(spark, root), L.I34))
     return table_sinks.read_back(out, target)
 
 
@@ -379,7 +379,7 @@ def load_versioned_sales(
     ``target`` rows of the same source files are replaced."""
     target = target or work_dir(spark, "load-versioned-sales")
     out = sales_rows(_kind(spark, root, L.R05), reshape.run_time(now), block_rows)
-    table_sinks.replace_partitions(out, target, ["file_path"])
+    table_sinks.replace_rows(out, target, ["file_path"], L.file_paths(_extract(spark, root), L.R05))
     return table_sinks.read_back(out, target)
 
 
@@ -414,7 +414,7 @@ def load_daily_settlements(
     ``target`` rows of the same source files are replaced."""
     target = target or work_dir(spark, "load-daily-settlements")
     out = settlement_rows(_kind(spark, root, L.R27), reshape.run_time(now), block_rows)
-    table_sinks.replace_partitions(out, target, ["file_path"])
+    table_sinks.replace_rows(out, target, ["file_path"], L.file_paths(_extract(spark, root), L.R27))
     return table_sinks.read_back(out, target)
 
 
@@ -619,6 +619,7 @@ def project_snapshot(spark: SparkSession, root: str, target: str | None = None)
     # The columns of two tables.
     catalog = table(spark, root, "table_columns").filter(F.col("table_name").isin("mst_m04", "mst_m041")).orderBy("position").collect()
     layout, columns = ([c.column_name for c in catalog if c.table_name == name] for name in ("mst_m04", "mst_m041"))
-    out = snapshot_rows(L.read_kind(table(spark, root, "master_lines"), L.M041), layout, columns)
-    table_sinks.replace_partitions(out, target, ["file_path"], spread="line_no")
+    master = table(spark, root, "master_lines")
+    out = snapshot_rows(L.read_kind(master, L.M041), layout, columns)
+    table_sinks.replace_rows(out, target, ["file_path"], L.file_paths(master, L.M041))
     return table_sinks.read_back(out, target)

@@ -424,26 +424,18 @@ from ledger join (select * from (values ('21','cho'),('34','fun'),('35','ich'),(
 
 # --- reloads --------------------------------------------------------------------------
 
-def _reloaded(previous: DataFrame, incoming: DataFrame, key: str, target: str | None) -> DataFrame:
-    """The table ``target`` after the rows of the incoming ``key`` values were
-    replaced.  Its column ``origin`` tells rows of earlier loads (prev) from
-    reloaded ones (new)."""
-    incoming = incoming.withColumn("origin", F.lit("new"))
-    if target is None:
-        target = work_dir(previous.sparkSession, f"reload-by-{key.replace('_', '-')}")
-        table_sinks.replace_partitions(previous.withColumn("origin", F.lit("prev")), target, [key])
-    table_sinks.replace_partitions(incoming, target, [key])
-    return table_sinks.read_back(incoming, target)
-
-
 def reload_by_file(spark: SparkSession, root: str, file_prefix: str = "I34_2403", target: str | None = None) -> DataFrame:
     """Reload the files starting with ``file_prefix`` from the current load into
     the previous one: rows of those files are replaced, all others survive.
-    Only the reloaded files' partitions of ``target`` (a parquet table
-    partitioned by file_name) are rewritten; without one, the previous load is
-    first copied to a new table.  Returns the target's content."""
-    incoming = _ledger(spark, root).filter(F.col("file_name").startswith(file_prefix))
-    return _reloaded(_prev(spark, root), incoming, "file_name", target).select("origin", "seq_no", "file_name", "period", "amount")
+    Only the buckets of ``target`` that hold reloaded files are rewritten; without
+    a target, the previous load is first copied to a new table.  Returns the target's
+    content."""
+    incoming = _ledger(spark, root).filter(F.col("file_name").startswith(file_prefix)).withColumn("origin", F.lit("new"))
+    if target is None:
+        target, previous = work_dir(spark, "reload-by-file"), _prev(spark, root).withColumn("origin", F.lit("prev"))
+        table_sinks.replace_rows(previous, target, ["file_name"], previous)
+    table_sinks.replace_rows(incoming, target, ["file_name"], incoming)
+    return table_sinks.read_back(incoming, target).select("origin", "seq_no", "file_name", "period", "amount")
 
 
 RELOAD_BY_FILE_SQL = """
@@ -461,9 +453,12 @@ def reload_by_period(spark: SparkSession, root: str, fiscal_year: int = 2023, ta
     rewritten; without one, the previous load is first copied to a new table.
     Returns the target's content."""
     fy = fiscal_year_of_period(F.col("period"))
-    incoming = _ledger(spark, root).withColumn("fiscal_year", fy).filter(F.col("fiscal_year") == fiscal_year)
-    prev = _prev(spark, root).withColumn("fiscal_year", fy)
-    return _reloaded(prev, incoming, "fiscal_year", target).select("origin", "seq_no", "period", "fiscal_year", "amount")
+    incoming = _ledger(spark, root).withColumns({"fiscal_year": fy, "origin": F.lit("new")}).filter(F.col("fiscal_year") == fiscal_year)
+    if target is None:
+        target = work_dir(spark, "reload-by-period")
+        table_sinks.replace_partitions(_prev(spark, root).withColumns({"fiscal_year": fy, "origin": F.lit("prev")}), target, ["fiscal_year"])
+    table_sinks.replace_partitions(incoming, target, ["fiscal_year"])
+    return table_sinks.read_back(incoming, target).select("origin", "seq_no", "period", "fiscal_year", "amount")
 
 
 RELOAD_BY_PERIOD_SQL = """

@@ -78,18 +78,17 @@ def _typed(column: Row, kind: str, default: int | None = 0) -> Column:
         dtype = f"decimal({column.length},{column.num_scale})"
         if kind == "M03" and column.num_scale > 0:
             whole = F.substring_index(F.when(strip_ws(text).rlike(PLAIN_DECIMAL), strip_ws(text)), ".", 1)
-            return implied_scale(whole, column.num_scale, dtype, truncate=True)
+            return implied_scale(whole, column.num_scale, dtype, truncate=True, default=default)
         return plain_decimal(text, dtype, default=default)
     return timestamp_nullable(text) if column.data_type.startswith("timestamp") else text
 
 
-def catalog_fields(lines: DataFrame, columns: list[Row], kind: str, by_year: bool) -> DataFrame:
+def catalog_fields(lines: DataFrame, columns: list[Row]) -> DataFrame:
     """The comma-separated fields of decoded lines under the catalog's column names, as
-    text; with ``by_year`` the last column is the fiscal year in the file's name."""
-    fields = [field(split_fields(F.col("line"), ","), c.position - 1).alias(c.column_name) for c in columns]
-    if by_year:
-        fields[-1] = _year(F.lit(kind), F.col("file_name")).alias(columns[-1].column_name)
-    return lines.select("file_path", "line_no", *fields)
+    text; the last column is the fiscal year ``load_year`` where that isn't null."""
+    fields = [field(split_fields(F.col("line"), ","), c.position - 1) for c in columns]
+    fields[-1] = F.coalesce("load_year", fields[-1])
+    return lines.select("file_path", "line_no", *[f.alias(c.column_name) for f, c in zip(fields, columns)])
 
 
 def failed_numbers(fields: DataFrame, columns: list[Row], kind: str) -> DataFrame:
@@ -97,13 +96,13 @@ def failed_numbers(fields: DataFrame, columns: list[Row], kind: str) -> DataFram
     failed = []
     for c in (c for c in columns if c.data_type == "numeric"):
         text = F.col(f"`{c.column_name}`")
-        bad = (strip_ws(text) != "") & _typed(c, "", default=None).isNull()
+        bad = (strip_ws(text) != "") & _typed(c, kind, default=None).isNull()
         failed.append(F.when(bad, F.struct(F.lit(c.column_name).alias("column"), text.alias("raw"))))
     none = F.array().cast("array<struct<column:string,raw:string>>")
     return fields.select("file_path", "line_no", F.inline(F.array_compact(F.array(*failed)) if failed else none))
 
 
-def _kind_rows(lines: DataFrame, columns: list[Row], kind: str, table_name: str, by_year: bool, now: datetime.datetime, failures: str) -> DataFrame:
+def _kind_rows(lines: DataFrame, columns: list[Row], kind: str, table_name: str, now: datetime.datetime, failures: str) -> DataFrame:
     own = {
         "I34": lambda: extracts.shipment_rows(lines, now).select(*extracts.SHIPMENT_OUTPUT),
         "R05": lambda: extracts.sales_rows(lines, now),
@@ -116,7 +115,7 @@ def _kind_rows(lines: DataFrame, columns: list[Row], kind: str, table_name: str,
         catalog = columns_by_table(columns)
         return extracts.snapshot_rows(lines, catalog["mst_m04"], catalog[table_name])
     mine = [c for c in columns if c.table_name == table_name]
-    fields = catalog_fields(lines, mine, kind, by_year)
+    fields = catalog_fields(lines, mine)
     failed_numbers(fields, mine, kind).write.mode("overwrite").parquet(f"{failures}/kind={kind}")
     typed = number_within(fields, ["file_path"], "line_no").select(
         "file_path", "seq_no", *[_typed(c, kind).alias(c.column_name) for c in mine]
@@ -133,31 +132,37 @@ def load_tables(found: DataFrame, columns: list[Row], lines: DataFrame, target_r
     """Write each table of the found files once, to ``<target_root>/<table>``.
 
     Kinds in ``WHOLE_TABLE_KINDS`` replace the table, files loaded by year replace their
-    years, and others replace their own earlier rows.  Fields that are no valid
-    numbers are logged in ``<target_root>/<table>_failures``.  Returns the stored rows by
-    table and kind.
+    years, and others replace their own earlier rows; a table may hold files of both
+    sorts, told apart by ``loaded_as``.  A file listed both ways for one table is loaded
+    by year.  Fields that are no valid numbers are logged in
+    ``<target_root>/<table>_failures``.  Returns the stored rows by table and kind.
     """
-    loaded = found.filter("status = 'loaded'")
+    spark = lines.sparkSession
+    year = F.when(F.col("mode") == BY_YEAR, F.col("tag"))
+    files = found.filter("status = 'loaded'").groupBy("table_name", "kind", "file_path").agg(F.max(year).alias("load_year"))
+    files = files.withColumn("loaded_as", F.coalesce(F.concat(F.lit("year "), "load_year"), "file_path"))
+    # The lines are searched once; each table then reads those of its kinds.
+    picked = work_dir(spark, "manifest-lines")
+    named = lines.withColumn("file_path", F.concat("file_dir", "file_name")).join(files.select("kind", "file_path").distinct(), "file_path")
+    named.drop("file_path").write.partitionBy("kind").parquet(picked)
+    picked_lines = spark.read.schema(named.drop("file_path").schema).parquet(picked)
     # At most a row per kind and table of the catalog, which has a fixed size.
-    jobs = loaded.groupBy("table_name", "kind").agg(F.max(F.col("mode") == BY_YEAR).alias("by_year")).orderBy("table_name", "kind").collect()
+    jobs = files.select("table_name", "kind").distinct().orderBy("table_name", "kind").collect()
     stored = {}
     for table_name, group in groupby(jobs, lambda job: job.table_name):
-        group, rows = list(group), None
-        target = f"{target_root.rstrip('/')}/{table_name}"
-        by_year = any(job.by_year for job in group)
-        for job in group:
-            paths = loaded.filter((F.col("table_name") == table_name) & (F.col("kind") == job.kind)).select(F.col("file_path").alias("_path")).distinct()
-            picked = lines.withColumn("_path", F.concat("file_dir", "file_name")).join(paths, "_path", "left_semi")
-            part = _kind_rows(L.decode_lines(L.drop_eof_raw(picked)), columns, job.kind, table_name, by_year, now, f"{target}_failures")
-            if by_year:
-                part = part.withColumn("load_year", _year(F.lit(job.kind), F.substring_index("file_path", "/", -1)))
+        kinds, rows = [job.kind for job in group], None
+        target, mine = f"{target_root.rstrip('/')}/{table_name}", files.filter(F.col("table_name") == table_name)
+        for kind in kinds:
+            own = mine.filter(F.col("kind") == kind).select("file_path", "load_year", "loaded_as")
+            decoded = L.decode_lines(L.drop_eof_raw(picked_lines.filter(F.col("kind") == kind))).join(own.drop("loaded_as"), "file_path")
+            part = _kind_rows(decoded, columns, kind, table_name, now, f"{target}_failures").join(own.drop("load_year"), "file_path")
             rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
-        if any(job.kind in WHOLE_TABLE_KINDS for job in group):
+        if any(kind in WHOLE_TABLE_KINDS for kind in kinds):
             table_sinks.write_table(rows, target, truncate=True)
         else:
-            table_sinks.replace_partitions(rows, target, ["load_year"] if by_year else ["file_path"])
-        for job in group:
-            stored[table_name, job.kind] = table_sinks.read_back(rows, target)
+            table_sinks.replace_rows(rows, target, ["loaded_as"], mine)
+        for kind in kinds:
+            stored[table_name, kind] = table_sinks.read_back(rows, target)
     return stored
 
 

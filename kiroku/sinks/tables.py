@@ -5,9 +5,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiroku.tables import folder_names
+
+#: The partition column of tables whose rows are replaced by key, followed by the number of buckets.
+BUCKET, BUCKETS = "bucket_of_", 64
+
 
 def write_table(
     df: DataFrame,
@@ -68,6 +73,50 @@ def replace_partitions(
     )
 
 
+def buckets_of(spark: SparkSession, target: str) -> list[int]:
+    """How many buckets the table at ``target`` has, in a list that is empty if there is no table yet."""
+    names = [name for name in folder_names(spark, target) if name[0] not in "._"]
+    if any(not name.startswith(BUCKET) for name in names):
+        raise ValueError(f"{target} isn't a table whose rows are kept in buckets")
+    return sorted({int(name.removeprefix(BUCKET).partition("=")[0]) for name in names})
+
+
+def replace_rows(df: DataFrame, target: str, keys: Sequence[str], reloaded: DataFrame, buckets: int = BUCKETS) -> None:
+    """Replace the rows of all ``reloaded`` key values in ``target`` by those in ``df``.
+
+    A key value that is reloaded without any row loses its earlier ones; a null key
+    matches nothing, so its rows stay.  The target is a parquet folder with a fixed number
+    of buckets, each a hash of the keys, however many key values there are: its first
+    load sets the number.  Only the buckets of reloaded values are read and written
+    again, one after the other replaced as Spark overwrites partitions, so running a
+    reload again completes one that was stopped.
+    """
+    spark = df.sparkSession
+    known = buckets_of(spark, target)
+    buckets = known[0] if known else buckets
+    place = f"{BUCKET}{buckets}"
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias(place)
+    reloaded = reloaded.select(*keys).distinct()
+    touched = {row[0] for row in reloaded.select(bucket).distinct().collect()}  # at most ``buckets`` numbers
+    rows = df.select("*", bucket)
+    if known:
+        stored = spark.read.option("mergeSchema", "true").parquet(target).filter(F.col(place).isin(*touched))
+        rows = rows.unionByName(stored.join(reloaded, list(keys), "left_anti"), allowMissingColumns=True)
+    files = lambda number: set(folder_names(spark, f"{target.rstrip('/')}/{place}={number}"))
+    before = {number: files(number) for number in touched}
+    # Large buckets are split over tasks, small ones share a task.
+    (
+        rows.hint("rebalance", place)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(place)
+        .parquet(target)
+    )
+    for number, names in before.items():
+        if names and names == files(number):  # no row is left, so nothing was written over it
+            spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{place}={number}")
+
+
 def read_back(written: DataFrame, target: str) -> DataFrame:
     """The content of a parquet table in the columns of ``written``, which was just stored there."""
     return written.sparkSession.read.schema(written.schema).parquet(target).select(*written.columns)

@@ -100,6 +100,11 @@ def read_kind(lines: DataFrame, kind: tuple[str, str], charset: str = WINDOWS_31
     return decode_lines(drop_eof_raw(of_kind(lines, kind)), charset)
 
 
+def file_paths(lines: DataFrame, *kinds: tuple[str, str]) -> DataFrame:
+    """The distinct paths of the files that ``lines`` come from, of some kinds or all, with or without rows to load."""
+    return (of_kinds(lines, *kinds) if kinds else lines).select(F.concat("file_dir", "file_name").alias("file_path")).distinct()
+
+
 def raw_line_table(files: DataFrame, base: str) -> DataFrame:
     """A line table from raw text rows carrying ``raw``, ``_path`` (the file's
     full path), ``file_name``, ``_block`` (the split's start offset) and

@@ -3,7 +3,7 @@
 Each job reads its input as a file stream, keeps its progress in a
 checkpoint and writes through a sink that makes a replayed micro-batch
 harmless: the file sink's commit log for appends, and replacement of whole
-source files (dynamic partition overwrite) in ``foreachBatch`` for loads.
+source files in ``foreachBatch`` for loads.
 Every job here runs to the end of the available input
 (``availableNow``) and returns what its sink holds afterwards.
 """
@@ -110,14 +110,14 @@ def stream_load(
     """Dump files arriving in ``landing`` loaded into their targets.
 
     Each micro-batch is routed and typed as in ``ingest_folder`` and replaces
-    the rows of its source files in ``target`` (partitioned by target and
-    file path), so a replayed batch or a file delivered again under the same
+    the rows of its source files in ``target``, so a replayed batch or a file delivered again under the same
     path leaves one copy of its rows.  ``folders`` names the dump folders
     whose files are loaded (files in their subfolders are skipped).
     """
     def load(batch: DataFrame, _epoch: int) -> None:
-        rows = dumps.ingest_rows(dumps.routed_lines(newest_deliveries(batch), folders))
-        table_sinks.replace_partitions(rows.drop("ext"), target, ["target", "file_path"])
+        newest = newest_deliveries(batch)
+        rows = dumps.ingest_rows(dumps.routed_lines(newest, folders))
+        table_sinks.replace_rows(rows.drop("ext"), target, ["file_path"], L.file_paths(newest))
 
     _run(line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(load), checkpoint)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in _ingest_schema(spark))
@@ -151,7 +151,7 @@ def stream_dump_files(
     def load(batch: DataFrame, _epoch: int) -> None:
         lines = L.raw_line_table(batch.withColumn("_pos", F.monotonically_increasing_id()), base)
         rows = dumps.ingest_rows(dumps.routed_lines(lines, [""]))
-        table_sinks.replace_partitions(rows.drop("ext"), target, ["target", "file_path"])
+        table_sinks.replace_rows(rows.drop("ext"), target, ["file_path"], L.file_paths(lines))
 
     _run(L.text_file_stream(spark, folder, files_per_batch=files_per_batch).writeStream.foreachBatch(load), checkpoint)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in _ingest_schema(spark))
@@ -176,15 +176,15 @@ def stream_shipment_files(
 
     Rows are numbered and repaired within their own file, so arrival order
     does not change any row; each micro-batch replaces its files' rows in
-    ``target`` (partitioned by file path).  With the same ``now`` the final
+    ``target``.  With the same ``now`` the final
     table equals the batch load of the same files.
     """
     now = reshape.run_time(now)
 
     def load(batch: DataFrame, _epoch: int) -> None:
-        lines = L.read_kind(newest_deliveries(batch), L.I34)
-        rows = extracts.shipment_rows(lines, now).select(*extracts.SHIPMENT_OUTPUT)
-        table_sinks.replace_partitions(rows, target, ["file_path"])
+        newest = newest_deliveries(batch)
+        rows = extracts.shipment_rows(L.read_kind(newest, L.I34), now).select(*extracts.SHIPMENT_OUTPUT)
+        table_sinks.replace_rows(rows, target, ["file_path"], L.file_paths(newest, L.I34))
 
     _run(line_stream(spark, landing, files_per_batch).writeStream.foreachBatch(load), checkpoint)
     empty = extracts.shipment_rows(L.read_kind(spark.createDataFrame([], LINE_SCHEMA), L.I34), now)
@@ -212,7 +212,7 @@ def stream_shipment_text_files(
     def load(batch: DataFrame, _epoch: int) -> None:
         lines = L.raw_line_table(batch.withColumn("_pos", F.monotonically_increasing_id()), base)
         rows = extracts.shipment_rows(L.read_kind(lines, L.I34), now).select(*extracts.SHIPMENT_OUTPUT)
-        table_sinks.replace_partitions(rows, target, ["file_path"])
+        table_sinks.replace_rows(rows, target, ["file_path"], L.file_paths(lines, L.I34))
 
     _run(L.text_file_stream(spark, folder, files_per_batch=files_per_batch).writeStream.foreachBatch(load), checkpoint)
     empty = extracts.shipment_rows(L.read_kind(spark.createDataFrame([], LINE_SCHEMA), L.I34), now)

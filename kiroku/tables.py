@@ -58,3 +58,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.makeQualified(p).toString()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, on any file system Hadoop can reach; none if it doesn't exist."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []

@@ -69,6 +69,27 @@ def test_a_load_by_year_replaces_only_its_years(spark, root):
     assert sorted(map(tuple, got)) == [("2023", "1.3"), ("2023", "7.0"), ("2024", "5.0")]
 
 
+def test_files_of_one_table_in_two_modes(spark, scratch):
+    entries = [(1, "K39", "plan", "K39H2403.csv", "a/", "ADD_SEQ_AND_DATE"), (2, "K39", "plan", "K39F2403.csv,K39F2404.csv", "a/", "ADD_SEQ")]
+    files = {"a/K39H2403.csv": ["1,,x"], "a/K39F2403.csv": ["2,,own"], "a/K39F2404.csv": ["3,,text"]}
+    stored = lambda: sorted((str(r.QTY), r.YEAR) for r in spark.read.parquet(scratch + "/db/plan").collect())
+    write_root(spark, scratch, entries, COLUMNS, files)
+    for _ in range(2):
+        manifest.ingest_manifest(spark, scratch, target_root=scratch + "/db", now=NOW)
+        assert stored() == [("1.0", "2023"), ("2.0", "own"), ("3.0", "text")]
+    write_root(spark, scratch, entries, COLUMNS, files | {"a/K39F2403.csv": ["\x1a"]})  # a file without rows loses its earlier ones
+    manifest.ingest_manifest(spark, scratch, target_root=scratch + "/db", now=NOW)
+    assert stored() == [("1.0", "2023"), ("3.0", "text")]
+
+
+def test_master_prices_are_logged_as_they_are_loaded(spark, scratch):
+    files = {"a/M03.csv": ["1,123456789", "2,999999999999"]}  # the first fits the type once it is scaled
+    write_root(spark, scratch, [(1, "M03", "mst_m03", "M03.csv", "a/", "ADD_SEQ")], COLUMNS, files)
+    manifest.ingest_manifest(spark, scratch, target_root=scratch + "/db", now=NOW)
+    assert [str(r.M03_PRICE) for r in spark.read.parquet(scratch + "/db/mst_m03").orderBy("seq_no").collect()] == ["1234567.00", "0.00"]
+    assert [r.raw for r in spark.read.parquet(scratch + "/db/mst_m03_failures").collect()] == ["999999999999"]
+
+
 def test_catalog_values(spark, root):
     got = {(r.entry_id, r.seq_no, r.column_name): r.value for r in manifest.load_catalog_tables(spark, root, now=NOW).collect()}
     assert len(got) == 4 * 2 + 3 * 3

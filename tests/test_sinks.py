@@ -4,10 +4,12 @@ import datetime
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from kiroku.sinks import files
 from kiroku.plans import crosswalks, extracts, ledger
+from kiroku.sinks import files
+from kiroku.sinks.tables import replace_rows
 from kiroku.tables import table
 from tests.oracle import rows
 
@@ -50,16 +52,49 @@ def test_dump_and_rewrite_keep_file_names_and_order(spark, sf001, scratch):
 def test_reload_by_file_twice_equals_once(spark, sf001, scratch):
     target = os.path.join(scratch, "prev")
     prev = table(spark, sf001, "ledger_prev")
-    prev.write.partitionBy("file_name").parquet(target)
+    replace_rows(prev, target, ["file_name"], prev)
     ledger.reload_by_file(spark, sf001, target=target)
     once = rows(spark.read.parquet(target).select("seq_no", "file_name", "amount").toPandas())
     ledger.reload_by_file(spark, sf001, target=target)
     twice = rows(spark.read.parquet(target).select("seq_no", "file_name", "amount").toPandas())
     assert once == twice
-    expect = ledger.reload_by_file(spark, sf001).filter("file_name is not null").select("seq_no", "file_name", "amount")
+    expect = ledger.reload_by_file(spark, sf001).select("seq_no", "file_name", "amount")
     assert once == rows(expect.toPandas())
 
 
+def test_reloads_keep_to_a_fixed_number_of_folders(spark, scratch):
+    target = os.path.join(scratch, "t")
+    frame = lambda rows: spark.createDataFrame(rows, "file string, n int, more string")
+    first = frame([(f"f{i}", i, None) for i in range(300)] + [(None, -1, None)])
+    replace_rows(first, target, ["file"], first, buckets=8)
+    folders = {f for f in os.listdir(target) if f[0] not in "._"}
+    assert len(folders) == 8
+    # Of three files one is new, one has other rows, and one has none left.
+    reloaded = frame([("f7", 0, ""), ("f8", 0, ""), ("new", 0, ""), (None, 0, "")])
+    for _ in range(2):
+        replace_rows(frame([("f7", 70, "x"), ("f7", 71, "x"), ("new", 1, "y")]), target, ["file"], reloaded)
+        got = {tuple(r) for r in spark.read.parquet(target).select("file", "n", "more").collect()}
+        kept = {(f"f{i}", i, None) for i in range(300) if i not in (7, 8)} | {(None, -1, None)}
+        assert got == kept | {("f7", 70, "x"), ("f7", 71, "x"), ("new", 1, "y")}
+        assert {f for f in os.listdir(target) if f[0] not in "._"} == folders
+    replace_rows(first.limit(0), target, ["file"], spark.read.parquet(target))
+    assert [r.n for r in spark.read.parquet(target).collect()] == [-1]
+    first.write.parquet(os.path.join(scratch, "other"))
+    with pytest.raises(ValueError):
+        replace_rows(first, os.path.join(scratch, "other"), ["file"], first)
+
+
+def test_emptied_files_lose_their_rows(spark, scratch):
+    # A made-up shipment file that is delivered again with its end-of-file line only.
+    line = "21,1,2024/03/01 10:00,1,00,10001,name,00001,5,100,500,"
+    schema = "file_dir string, file_name string, line_no int, raw binary"
+    for texts in ({"I34_240301.csv": [line, "\x1a"], "I34_240302.csv": [line, "\x1a"]}, {"I34_240301.csv": ["\x1a"]}):
+        rows = [("src/", name, i + 1, bytearray(text.encode())) for name, lines in texts.items() for i, text in enumerate(lines)]
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(os.path.join(scratch, "extract_lines.parquet"))
+        got = extracts.load_shipment_lines(spark, scratch, now=NOW, target=os.path.join(scratch, "t"))
+    assert [r.file_path for r in got.collect()] == ["src/I34_240302.csv"]
+
+
 def test_shipment_target_keeps_other_files(spark, sf001, scratch):
     target = os.path.join(scratch, "trn_shipment")
     extracts.load_shipment_lines(spark, sf001, now=NOW, target=target)
