@@ -12,15 +12,20 @@ from __future__ import annotations
 
 import datetime
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kiroku.functions.text import chunk
 from kiroku.operators import reshape
+from kiroku.operators.ordering import number_within
 from kiroku.plans import dumps, extracts
 from kiroku.sinks import tables as table_sinks
 from kiroku.sources import lines as L
+from kiroku.sources.growing import growing_file_stream
 from kiroku.tables import is_folder, path_exists, table, work_dir
 
 LINE_SCHEMA = "file_dir string, file_name string, line_no int, raw binary"
@@ -93,6 +98,83 @@ def stream_new_records(spark: SparkSession, root: str, out: str | None = None, c
     return spark.read.schema(rows.schema).parquet(out)
 
 
+def stream_growing_files(spark: SparkSession, folder: str, out: str, checkpoint: str) -> DataFrame:
+    """Every line of the ``schema_table.ext`` dump files in ``folder``, which are still being written.
+
+    Each run delivers the lines that were ended since the last one, and returns all
+    lines so far.  ``seq_no`` numbers the lines of a file by their place in it, so it
+    doesn't change as the file grows.  Files without ``_`` in their name are skipped;
+    ``.tsv`` files hold Windows-31J, others UTF-8.
+    """
+    L.allow_legacy_charsets(spark)
+    lines = growing_file_stream(spark, folder)
+    _run(lines.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    stored = spark.read.schema(lines.schema).parquet(out)
+    name = F.substring_index("file_path", "/", -1)
+    numbered = number_within(stored.filter(name.contains("_")), ["file_path"], "position", block_rows=1 << 26)
+    return numbered.select(
+        "file_path", F.col("seq_no").cast("long").alias("seq_no"), F.lower(F.substring_index(name, "_", 1)).alias("schema_name"),
+        F.lower(F.regexp_extract(name, r"^[^_]*_([^_.]*)", 1)).alias("table_name"),
+        F.when(F.lower(name).endswith(".tsv"), F.decode("raw", L.WINDOWS_31J)).otherwise(F.decode("raw", "UTF-8")).alias("line"),
+    )
+
+
+SALES_KEY = ("branch", "slip_no", "line_no")
+
+
+def _unseen(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The current rows of one key that come before its first row of the previous load."""
+    least, current = state.get[0] if state.exists else None, []
+    for frame in frames:
+        earlier = frame.loc[frame["previous"], "seq_no"]
+        if len(earlier):
+            least = int(earlier.min()) if least is None else min(least, int(earlier.min()))
+        current.append(frame.loc[~frame["previous"], ["seq_no", *SALES_KEY, "amount"]])
+    if least is not None:
+        state.update((least,))
+    for frame in current:
+        yield frame if least is None else frame[frame["seq_no"] < least]
+
+
+def live_difference(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """Current sales rows whose key the previous load has not delivered before them.
+
+    Both inputs are streams that arrive in one order of ``seq_no``, the previous row first
+    where it is equal.  State keeps the first ``seq_no`` of every key that the previous
+    load has delivered, so the result doesn't depend on how arrivals are cut into
+    micro-batches.  A key with a null equals nothing: its rows are always emitted.
+    """
+    columns = ["seq_no", *SALES_KEY, F.col("amount").cast("decimal(11,2)").alias("amount")]
+    both = current.select(*columns, F.lit(False).alias("previous")).unionByName(previous.select(*columns, F.lit(True).alias("previous")))
+    # Rows without a whole key are groups of their own, which keep no state worth a task.
+    whole = F.concat(*[F.col(c).cast("string") for c in SALES_KEY]).isNotNull()
+    both = both.filter(whole | ~F.col("previous")).withColumn("apart", F.when(~whole, F.col("seq_no")))
+    schema = "seq_no long, branch string, slip_no string, line_no int, amount decimal(11,2)"
+    return both.groupBy(*SALES_KEY, "apart").applyInPandasWithState(_unseen, schema, "least long", "append", GroupStateTimeout.NoTimeout)
+
+
+def stream_live_difference(
+    spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """New sales rows while both loads still arrive, appended to a parquet folder.
+
+    ``root`` holds the tables ``ledger`` and ``ledger_prev``, to which parts are added; what
+    was emitted stays.  A restart goes on with the keys seen so far."""
+    out, checkpoint = _paths(spark, "stream_live_difference", out, checkpoint)
+    rows = live_difference(*(table_stream(spark, root, name, files_per_batch) for name in ("ledger", "ledger_prev")))
+    _run(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    return spark.read.schema(rows.schema).parquet(out)
+
+
+STREAM_LIVE_DIFFERENCE_SQL = """
+select seq_no, branch, slip_no, line_no, amount from ledger l
+where not exists (
+  select 1 from ledger_prev p
+  where p.branch = l.branch and p.slip_no = l.slip_no and p.line_no = l.line_no and p.seq_no <= l.seq_no
+)
+"""
+
+
 def _read_target(spark: SparkSession, target: str, schema: str, columns) -> DataFrame:
     if not path_exists(spark, target):
         return spark.createDataFrame([], schema).select(*columns)
