@@ -40,8 +40,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     found = near_duplicates.near_duplicates(rows, "row", percent=SHARED_PERCENT).select("row", "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     best = found.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order)["row"].alias("best"), F.count("*").alias("n"))
-    dropped = found.join(best.filter("n > 1"), "component_id").filter("row <> best").select("row")
-    return rows.join(dropped, "row", "left_anti").select("doc.*")
+    dropped = work_dir(spark, "near-duplicate-rows")  # once written, its size tells Spark whether the texts must be shuffled
+    found.join(best.filter("n > 1"), "component_id").filter("row <> best").select("row").write.parquet(dropped)
+    return rows.join(spark.read.parquet(dropped), "row", "left_anti").select("doc.*")
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
