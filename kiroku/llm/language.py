@@ -14,16 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiroku.tables import table
 
 #: Labelled documents learnt from for each language, in expectation.
 SAMPLE = 1000
-LANGUAGES = 200
+#: Room for words and n-grams in the model, in equal parts for each language, of at least ``SHARE`` each.
 WORDS = 40_000
 GRAMS = 60_000
+SHARE = 500
 GRAM = 4
 UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
@@ -54,15 +55,16 @@ def _counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from about ``SAMPLE`` whole texts of each of the most frequent languages.
+    """Learn from about ``SAMPLE`` whole texts of every language.
 
-    Rows without text or language teach nothing.  The model has at most ``WORDS``
-    words and ``GRAMS`` n-grams, the most frequent ones, so it can be broadcast.
+    Rows without text or language teach nothing.  The model holds the most frequent
+    words and n-grams of each language, so that rare languages keep theirs and the
+    model stays small enough to be broadcast.
     """
     rows = labelled.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")
     ).filter("text is not null and lang is not null")
-    totals = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()}
+    totals = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(totals)
     if not languages:
         return LanguageModel([], {}, {}, np.zeros((0, 0), np.float32))
@@ -77,8 +79,11 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def table_of(counts: DataFrame, most: int) -> tuple[dict[str, int], np.ndarray]:
         at = F.array_position(F.array(*[F.lit(x) for x in languages]), F.col("lang")).cast("int") - 1
-        kept = counts.groupBy("word").agg(F.sum("n").alias("total"), F.collect_list(F.struct(at.alias("at"), "n")).alias("each"))
-        kept = kept.filter("total > 1").orderBy(F.desc("total"), "word").limit(most).collect()
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+        kept = counts.withColumn("place", F.when(F.col("n") > 1, place)).groupBy("word").agg(
+            F.min("place").alias("place"), F.collect_list(F.struct(at.alias("at"), "n")).alias("each")
+        )
+        kept = kept.filter(F.col("place") <= max(SHARE, most // len(languages))).collect()
         found = np.zeros((len(kept), len(languages)))
         for i, row in enumerate(kept):
             for each in row["each"]:
