@@ -8,6 +8,8 @@ pre-aggregates its rows before the single shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,8 +59,8 @@ def repeat_rows(df: DataFrame, count: Column) -> DataFrame:
     return small.unionByName(big).drop("_cnt", "_i")
 
 
-def diff_tables(old: DataFrame, new: DataFrame, key: Sequence[str] | None = None, mode: str = "product") -> DataFrame:
-    """Label rows ``same``, ``old`` or ``new`` comparing typed key columns.
+def diff_counts(old: DataFrame, new: DataFrame, key: Sequence[str] | None = None, mode: str = "product") -> DataFrame:
+    """How often each distinct row is ``same``, ``old`` or ``new``, in the column ``_c``.
 
     ``key`` defaults to the business columns of ``new``.  NULL equals NULL.
     In ``product`` mode a key found m times on the old side and n times on the
@@ -89,8 +91,33 @@ def diff_tables(old: DataFrame, new: DataFrame, key: Sequence[str] | None = None
             F.struct(F.lit("new").alias("status"), only_new.cast("long").alias("cnt")),
         ),
     ).withColumn("_part", F.explode("_parts"))
-    labelled = labelled.select(F.col("_part.status").alias("status"), *key, F.col("_part.cnt").alias("_c"))
-    return repeat_rows(labelled, F.col("_c")).drop("_c")
+    return labelled.select(F.col("_part.status").alias("status"), *key, F.col("_part.cnt").alias("_c")).filter("_c > 0")
+
+
+def diff_tables(old: DataFrame, new: DataFrame, key: Sequence[str] | None = None, mode: str = "product") -> DataFrame:
+    """Label rows ``same``, ``old`` or ``new`` comparing typed key columns, as
+    counted by ``diff_counts``."""
+    return repeat_rows(diff_counts(old, new, key, mode), F.col("_c")).drop("_c")
+
+
+def changed_rows(old: DataFrame, new: DataFrame, groups: Sequence[str], key: Sequence[str] | None = None) -> DataFrame:
+    """The ``old`` and ``new`` rows of ``diff_tables``, for loads that are nearly equal.
+
+    A first pass keeps a row count and two checksums for each group on either side,
+    which is little to shuffle.  Only rows of groups that differ are then compared.
+    ``groups`` are some of the key columns; NULL is a group of its own.
+    """
+    key = list(key or business_columns(new))
+
+    def sums(side: DataFrame, sign: int) -> DataFrame:
+        hashes = [F.xxhash64(F.lit(seed), *key).cast("decimal(20,0)") * sign for seed in (1, 2)]
+        return side.select(*groups, F.lit(sign).alias("_n"), hashes[0].alias("_a"), hashes[1].alias("_b"))
+
+    totals = sums(old, 1).unionByName(sums(new, -1)).groupBy(*groups).agg(*[F.sum(c).alias(c) for c in ("_n", "_a", "_b")])
+    differing = totals.filter("_n <> 0 or _a <> 0 or _b <> 0").select(*[F.col(g).alias(f"_g_{g}") for g in groups])
+    same_group = reduce(and_, [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in groups])
+    old, new = (side.select(*key).join(differing, same_group, "left_semi") for side in (old, new))
+    return repeat_rows(diff_counts(old, new, key).filter("status <> 'same'"), F.col("_c")).drop("_c")
 
 
 def side_totals(

@@ -79,11 +79,25 @@ union all select 'new', k.* exclude (m, n) from k, range(n - least(m, n)) r(i)
 """
 
 
+def changed_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The sales rows that only one of the two loads has, labelled old or new.
+
+    Branches and periods whose checksums agree are not compared row by row, so a
+    load that hardly changed is checked at little more than the cost of reading it.
+    """
+    return reconcile.changed_rows(_prev(spark, root), _ledger(spark, root), ["branch", "period"])
+
+
+CHANGED_SALES_SQL = f"""
+select * from ({RECONCILE_LEDGERS_SQL}) d where status <> 'same'
+"""
+
+
 def reconcile_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """How well the migration kept the sales rows: the diff's rows counted
     per (status, branch, period)."""
-    diff = _ledger_diff(spark, root)
-    return diff.groupBy("status", "branch", "period").agg(F.count(F.lit(1)).alias("rows"))
+    counts = reconcile.diff_counts(_prev(spark, root), _ledger(spark, root))
+    return counts.groupBy("status", "branch", "period").agg(F.sum("_c").alias("rows"))
 
 
 RECONCILE_STATUS_COUNTS_SQL = f"""

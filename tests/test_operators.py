@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kiroku.operators import aggregate, reconcile
+from kiroku.operators import aggregate, reconcile, regions
 from kiroku.sinks import export
 from kiroku.sources.lines import case_insensitive_glob
 
@@ -37,6 +37,44 @@ def test_diff_laws(spark):
     assert {r.status for r in reconcile.diff_tables(new, new, ["k", "v"]).collect()} == {"same"}
 
 
+def test_changed_rows_are_the_old_and_new_rows_of_the_diff(spark):
+    schema = "g string, v string, n int"
+    old = spark.createDataFrame([("a", "x", 1), ("a", "x", 1), ("b", None, 2), (None, "y", 3), (None, "z", 4)], schema)
+    new = spark.createDataFrame([("a", "x", 1), ("b", None, 2), (None, "y", 3), (None, "q", 4), ("c", "r", None)], schema)
+    key = ["g", "v", "n"]
+    for before, after in ((old, new), (new, old), (old, old), (old.limit(0), new), (old, new.limit(0))):
+        full = reconcile.diff_tables(before, after, key).filter("status <> 'same'")
+        got = sorted(map(tuple, reconcile.changed_rows(before, after, ["g"], key).collect()), key=repr)
+        changed = {r.g for r in full.collect()}
+        assert got == sorted(map(tuple, full.collect()), key=repr)
+        assert (before is after) == (changed == set())
+
+
+def test_text_that_a_rule_requires(spark):
+    cases = {
+        "東京都港区": "東京都港区", "港(区)?": "港", "千代田区[^ ]*": "千代田区", "^abc+d$": "abc", "ab?cde": "cde", "a{0,2}xy": "xy", "a.bc": "bc",
+        "a|bcd": "", "(?i)abc": "", "\\dabc": "", "((ab)?c)?": "", ".*": "", "\\(ab\\)": "ab", "[(]ab[)]?c": "ab", "[a-z&&[^b]]cd": "", "(ab)?": "",
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "p string")
+    assert {r.p: r.t for r in df.select("p", regions.required_text(F.col("p")).alias("t")).collect()} == cases
+
+
+def test_longest_match_equals_testing_every_rule(spark):
+    import re
+
+    texts = ["東京都港区芝", "港区", "港", "", "大阪市北区", "北", "ab12", "x" * 3000 + "港区", None]
+    patterns = ["港(区)?", "東京都港区", ".*北", "[a-z]+[0-9]", "区|芝", "港区芝?", " ", None, "大阪市北区", "z*"]
+    rules = [(i, p) for i, p in enumerate(patterns)]
+    expected = {}
+    for text in filter(None, texts):
+        found = [(len(m.group()), -i, m.group()) for i, p in rules if p and p.strip() and (m := re.search(p, text)) and m.group()]
+        if found:
+            expected[text] = (-max(found)[1], max(found)[2])
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = regions.longest_match(df, "t", spark.createDataFrame(rules, "no int, p string"), "no", "p", [])
+    assert {r.t: (r.no, r.matched) for r in got.collect()} == expected
+
+
 def test_repeat_rows_in_slices(spark):
     df = spark.createDataFrame([("x", 10000), ("y", 0), ("z", 1)], "k string, n long")
     out = reconcile.repeat_rows(df, F.col("n")).groupBy("k").count().collect()

@@ -6,6 +6,7 @@ import os
 import zipfile
 
 from kiroku.sources.lines import decode_lines, drop_eof_lines, read_text_files
+from kiroku.sources import workbooks
 from kiroku.sources.workbooks import read_xlsx
 
 
@@ -34,7 +35,7 @@ def _xlsx(path):
     sheet1 = (
         '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
         '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1"><v>45292.5</v></c></row>'
-        '<row r="3"><c r="B3"><v>12.0</v></c><c r="D3" t="inlineStr"><is><t>品</t></is></c></row>'
+        '<row r="3"><c r="B3"><v>12.0</v></c><c t="s"><v>1</v></c><c r="D3" t="inlineStr"><is><t>品</t></is></c></row>'
         "</sheetData></worksheet>"
     )
     book = (
@@ -47,7 +48,10 @@ def _xlsx(path):
         '<Relationship Id="rId1" Target="worksheets/sheet1.xml" '
         'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet"/></Relationships>'
     )
-    shared = '<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><si><t>300</t></si></sst>'
+    shared = (
+        '<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><si><t>300</t></si>'
+        "<si><r><t>東</t></r><r><t>京</t></r><rPh><t>トウキョウ</t></rPh></si></sst>"
+    )
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("xl/workbook.xml", book)
@@ -64,7 +68,13 @@ def test_read_xlsx(spark, scratch):
     _xlsx(os.path.join(folder, "freight_240101_1.xlsx"))
     got = {(r.sheet, r.row_no): list(r.cells) for r in read_xlsx(spark, folder).collect()}
     assert got[("出荷", 1)] == ["300", "", "45292.5"]
-    assert got[("出荷", 3)] == ["", "12", "", "品"]
+    assert got[("出荷", 3)] == ["", "12", "東京", "品"]
+
+
+def test_long_sheets_are_read_in_batches(monkeypatch):
+    monkeypatch.setattr(workbooks, "BATCH_CELLS", 10)
+    rows = [("a.xlsx", "s", i, ["x"] * 4) for i in range(5)]
+    assert [len(b) for b in workbooks._batches(iter(rows))] == [2, 2, 1]
 
 
 def _write_dump_folder(folder):
