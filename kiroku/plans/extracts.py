@@ -599,6 +599,40 @@ from f join c on c.base_dir = f.base_dir and c.file_name = f.file_name
 """
 
 
+def reconcile_source_files(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the daily shipment files with the sales table, file by file.
+
+    ``status`` tells files never loaded (not_loaded), loaded rows whose file is gone
+    (no_source), and files whose row counts are equal (complete) or not (different).
+    The case of names doesn't matter, files of one name in several folders add up,
+    and rows without a file name are one group.  Re-sent copies don't count.
+    """
+    source = L.of_kind(_extract(spark, root), L.I34).filter(~F.col("file_dir").endswith(RESEND_FOLDER))
+    loaded = table(spark, root, "ledger")
+    name = F.lower("file_name").alias("file_name")
+    row = F.when(L.is_eof_raw(F.col("raw")), 0).otherwise(1)
+    sides = source.select(name, row.alias("source")).unionByName(loaded.select(name, F.lit(1).alias("loaded")), allowMissingColumns=True)
+    sums = sides.groupBy("file_name").agg(F.sum("source").alias("source"), F.sum("loaded").alias("loaded"))
+    status = (
+        F.when(F.col("loaded").isNull(), "not_loaded").when(F.col("source").isNull(), "no_source")
+        .when(F.col("source") == F.col("loaded"), "complete").otherwise("different")
+    )
+    return sums.select(
+        "file_name", F.coalesce("source", F.lit(0)).alias("source_rows"), F.coalesce("loaded", F.lit(0)).alias("table_rows"), status.alias("status")
+    )
+
+
+RECONCILE_SOURCE_FILES_SQL = """
+with s as (
+  select lower(file_name) file_name, count(*) filter (where not regexp_matches(hex(raw), '^(..)*1A')) n from extract_lines
+  where regexp_matches(lower(file_name), '^i34_.*[.]csv$') and not suffix(file_dir, 'resend/') group by 1
+), t as (select lower(file_name) file_name, count(*) n from ledger group by 1)
+select coalesce(s.file_name, t.file_name) file_name, coalesce(s.n, 0) source_rows, coalesce(t.n, 0) table_rows,
+  case when t.n is null then 'not_loaded' when s.n is null then 'no_source' when s.n = t.n then 'complete' else 'different' end status
+from s full join t on s.file_name = t.file_name
+"""
+
+
 # --- snapshots -----------------------------------------------------------------------------
 
 def snapshot_rows(lines: DataFrame, layout: list[str], columns: list[str]) -> DataFrame:

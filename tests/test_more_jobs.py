@@ -223,3 +223,12 @@ def test_resent_file_check(spark, folder):
 
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(extracts.resent_file_check(spark, root), duck(root, extracts.RESENT_FILE_CHECK_SQL))
+
+
+@pytest.mark.parametrize("root", folders())
+def test_reconcile_source_files(spark, root):
+    from tests.oracle import assert_same, duck
+
+    got = extracts.reconcile_source_files(spark, root)
+    assert_same(got, duck(root, extracts.RECONCILE_SOURCE_FILES_SQL))
+    assert sum(r.table_rows for r in got.collect()) == spark.read.parquet(f"{root}/ledger.parquet").count()
