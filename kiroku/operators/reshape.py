@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,12 +77,29 @@ def remap_fields(fields: Column, positions: Sequence[int | str]) -> Column:
     return F.array(*[F.coalesce(F.get(fields, p), F.lit("")) if isinstance(p, int) else F.lit(p) for p in positions])
 
 
-def versioned_fields(fields: Column, version: Column, since: int, min_fields: int, layout: Sequence[int | str]) -> Column:
-    """Records of version ``since`` or later with at least ``min_fields``
-    fields take ``layout``; others pass through."""
-    return F.when(
-        (version >= since) & (F.size(fields) >= min_fields), remap_fields(fields, layout)
-    ).otherwise(fields)
+@dataclass(frozen=True)
+class Layout:
+    """A record layout in force from version ``since`` until the next one.
+
+    ``positions`` names the source field (int) or constant (str) of each target
+    field.  Records with fewer than ``min_fields`` fields don't follow the layout.
+    """
+
+    since: int
+    min_fields: int
+    positions: tuple[int | str, ...]
+
+
+def versioned_fields(fields: Column, version: Column, layouts: Sequence[Layout]) -> Column:
+    """The target fields of a record under the latest layout that its version has reached.
+
+    NULL where no layout is in force, or the record doesn't follow it.
+    """
+    found = F.lit(None)
+    for layout in sorted(layouts, key=lambda layout: layout.since):
+        fits = F.size(fields) >= layout.min_fields
+        found = F.when(version >= layout.since, F.when(fits, remap_fields(fields, layout.positions))).otherwise(found)
+    return found.cast("array<string>")
 
 
 def insert_field(fields: Column, before: int, value: Column) -> Column:

@@ -10,6 +10,7 @@ are Windows-31J, comma-separated without quoting, and end with a 0x1A line.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +39,9 @@ SALES_COLUMNS = (
     "branch_code", "slip_no", "sale_date", "buyer_code", "shipper_code", "item_code", "grade", "size",
     "quantity", "tax_kind", "unit_price", "amount", "fee_kind", "fee", "tax", "settle_date", "remark",
 )
-# The 30-field sales layout used from yyMM 2310: source positions of the 17
-# fields, with tax kind and fee kind fixed at "0".
-SALES_LAYOUT_2310 = (0, 1, 2, 3, 4, 5, 6, 7, 8, "0", 18, 19, "0", 20, 21, 25, 29)
-SALES_LAYOUT_SINCE = 2310
-SALES_LAYOUT_MIN_FIELDS = 30
+# Sales layouts by the yyMM of the file, beside the plain one of 17 fields.  The 30-field
+# layout used from 2310 has no tax kind and fee kind, which are fixed at "0".
+SALES_LAYOUTS = (reshape.Layout(2310, 30, (0, 1, 2, 3, 4, 5, 6, 7, 8, "0", 18, 19, "0", 20, 21, 25, 29)),)
 SETTLEMENT_COLUMNS = ("branch_code", "buyer_code", "shipper_code", "item_code", "quantity", "amount", "remark")
 BUYER_WIDTHS = (5, 10, 7, 12, 9)
 BUYER_COLUMNS = ("buyer_code", "buyer_name", "postal_code", "phone", "credit_limit")
@@ -103,19 +102,16 @@ def read_fixed_width(spark: SparkSession, root: str) -> DataFrame:
     return lines.select("file_path", "line_no", *fixed_width_columns(F.col("line"), BUYER_WIDTHS, BUYER_COLUMNS))
 
 
-def project_versioned(spark: SparkSession, root: str) -> DataFrame:
-    """R05 records reshaped to 17 fields from yyMM 2310 when they have 30 or more."""
+def project_versioned(spark: SparkSession, root: str, layouts: Sequence[reshape.Layout] = SALES_LAYOUTS) -> DataFrame:
+    """R05 records reshaped to 17 fields by the layout of their month; others stay as they are."""
     lines = _kind(spark, root, L.R05_ANY)
     version = F.substring("file_name", 5, 4).try_cast("int")
     f = _fields()
-    rec = reshape.versioned_fields(f, version, SALES_LAYOUT_SINCE, SALES_LAYOUT_MIN_FIELDS, SALES_LAYOUT_2310)
     return lines.select(
         "file_path",
         "line_no",
         F.size(f).cast("int").alias("field_count"),
-        F.when((version >= SALES_LAYOUT_SINCE) & (F.size(f) >= SALES_LAYOUT_MIN_FIELDS), join_fields(rec, ","))
-        .otherwise(F.col("line"))
-        .alias("record"),
+        F.coalesce(join_fields(reshape.versioned_fields(f, version, layouts), ","), "line").alias("record"),
     )
 
 
@@ -348,11 +344,13 @@ def load_shipment_lines(
     return table_sinks.read_back(out, target)
 
 
-def sales_rows(lines: DataFrame, now: datetime.datetime, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def sales_rows(
+    lines: DataFrame, now: datetime.datetime, block_rows: int = DEFAULT_BLOCK_ROWS, layouts: Sequence[reshape.Layout] = SALES_LAYOUTS
+) -> DataFrame:
     """Typed 17-column sales rows of decoded R05 lines, layout chosen by the
     file month."""
     version = F.substring("file_name", 5, 4).try_cast("int")
-    f = reshape.versioned_fields(_fields(), version, SALES_LAYOUT_SINCE, SALES_LAYOUT_MIN_FIELDS, SALES_LAYOUT_2310)
+    f = F.coalesce(reshape.versioned_fields(_fields(), version, layouts), _fields())
     staged = lines.select("file_path", "line_no", *[field(f, i).alias(c) for i, c in enumerate(SALES_COLUMNS)])
     numbered = number_within(staged, ["file_path"], "line_no", block_rows=block_rows)
     num = {
@@ -373,12 +371,13 @@ def sales_rows(lines: DataFrame, now: datetime.datetime, block_rows: int = DEFAU
 
 def load_versioned_sales(
     spark: SparkSession, root: str, now: datetime.datetime | None = None, target: str | None = None,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int = DEFAULT_BLOCK_ROWS, layouts: Sequence[reshape.Layout] = SALES_LAYOUTS,
 ) -> DataFrame:
     """Load every R05 extract into the 17-column typed sales table; with
-    ``target`` rows of the same source files are replaced."""
+    ``target`` rows of the same source files are replaced.  A new file layout
+    needs only a further entry in ``layouts``."""
     target = target or work_dir(spark, "load-versioned-sales")
-    out = sales_rows(_kind(spark, root, L.R05), reshape.run_time(now), block_rows)
+    out = sales_rows(_kind(spark, root, L.R05), reshape.run_time(now), block_rows, layouts)
     table_sinks.replace_rows(out, target, ["file_path"], L.file_paths(_extract(spark, root), L.R05))
     return table_sinks.read_back(out, target)
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kiroku.operators import aggregate, reconcile, regions
+from kiroku.operators import aggregate, reconcile, regions, reshape
 from kiroku.sinks import export
 from kiroku.sources.lines import case_insensitive_glob
 
@@ -50,6 +50,15 @@ def test_changed_rows_are_the_old_and_new_rows_of_the_diff(spark):
         assert (before is after) == (changed == set())
 
 
+def test_a_record_takes_the_latest_layout_of_its_version(spark):
+    layouts = [reshape.Layout(2310, 3, (2, "0")), reshape.Layout(2401, 2, (1, 0)), reshape.Layout(2001, 1, (0,))]
+    rows = [(1912, ["a", "b", "c"]), (2001, ["a", "b", "c"]), (2312, ["a", "b", "c"]), (2312, ["a", "b"]), (2401, ["a", "b"]), (9912, ["a"]), (None, ["a"])]
+    df = spark.createDataFrame(rows, "version int, f array<string>")
+    got = [r[0] for r in df.select(reshape.versioned_fields(F.col("f"), F.col("version"), layouts)).collect()]
+    assert got == [None, ["a"], ["c", "0"], None, ["b", "a"], None, None]
+    assert df.select(reshape.versioned_fields(F.col("f"), F.col("version"), []).alias("x")).filter("x is not null").count() == 0
+
+
 def test_text_that_a_rule_requires(spark):
     cases = {
         "東京都港区": "東京都港区", "港(区)?": "港", "千代田区[^ ]*": "千代田区", "^abc+d$": "abc", "ab?cde": "cde", "a{0,2}xy": "xy", "a.bc": "bc",
