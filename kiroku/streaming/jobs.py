@@ -14,6 +14,7 @@ import datetime
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,20 +121,27 @@ def stream_growing_files(spark: SparkSession, folder: str, out: str, checkpoint:
 
 
 SALES_KEY = ("branch", "slip_no", "line_no")
+#: Sales keys are judged in so many groups.  A stream keeps this number for as long as its checkpoint is used.
+KEY_GROUPS = 4096
 
 
-def _unseen(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The current rows of one key that come before its first row of the previous load."""
-    least, current = state.get[0] if state.exists else None, []
+def _unseen(_group: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The current rows of a group of keys that come before the first row of the previous load with their key."""
+    least, current, more = dict(state.get[0]) if state.exists else {}, [], False
     for frame in frames:
-        earlier = frame.loc[frame["previous"], "seq_no"]
-        if len(earlier):
-            least = int(earlier.min()) if least is None else min(least, int(earlier.min()))
-        current.append(frame.loc[~frame["previous"], ["seq_no", *SALES_KEY, "amount"]])
-    if least is not None:
+        for key, seq_no in zip(*(frame.loc[frame["previous"], c].tolist() for c in ("key", "seq_no"))):
+            if key not in least or seq_no < least[key]:
+                least[key], more = seq_no, True
+        current.append(_before(frame[~frame["previous"]], least))
+    if more:
         state.update((least,))
     for frame in current:
-        yield frame if least is None else frame[frame["seq_no"] < least]
+        yield _before(frame, least)[["seq_no", *SALES_KEY, "amount"]]
+
+
+def _before(frame: pd.DataFrame, least: dict[str, int]) -> pd.DataFrame:
+    early = [key not in least or seq_no < least[key] for key, seq_no in zip(frame["key"].tolist(), frame["seq_no"].tolist())]
+    return frame[np.array(early, dtype=bool)]
 
 
 def live_difference(current: DataFrame, previous: DataFrame) -> DataFrame:
@@ -143,14 +151,20 @@ def live_difference(current: DataFrame, previous: DataFrame) -> DataFrame:
     where it is equal.  State keeps the first ``seq_no`` of every key that the previous
     load has delivered, so the result doesn't depend on how arrivals are cut into
     micro-batches.  A key with a null equals nothing: its rows are always emitted.
+    Many keys share a group, since a call for each key would cost more than judging it.
     """
-    columns = ["seq_no", *SALES_KEY, F.col("amount").cast("decimal(11,2)").alias("amount")]
-    both = current.select(*columns, F.lit(False).alias("previous")).unionByName(previous.select(*columns, F.lit(True).alias("previous")))
-    # Rows without a whole key are groups of their own, which keep no state worth a task.
-    whole = F.concat(*[F.col(c).cast("string") for c in SALES_KEY]).isNotNull()
-    both = both.filter(whole | ~F.col("previous")).withColumn("apart", F.when(~whole, F.col("seq_no")))
-    schema = "seq_no long, branch string, slip_no string, line_no int, amount decimal(11,2)"
-    return both.groupBy(*SALES_KEY, "apart").applyInPandasWithState(_unseen, schema, "least long", "append", GroupStateTimeout.NoTimeout)
+    # One text for each key, null if a part is; the length tells where the branch ends.
+    key = F.concat("line_no", F.lit(":"), F.length("branch"), F.lit(":"), "branch", "slip_no").alias("key")
+    columns = ["seq_no", *SALES_KEY, F.col("amount").cast("decimal(11,2)").cast("string").alias("amount"), key]
+    both = current.select(*columns, F.lit(False).alias("previous")).unionByName(
+        previous.select(*columns, F.lit(True).alias("previous")).filter("key is not null")
+    )
+    group = F.pmod(F.xxhash64(F.coalesce("key", F.col("seq_no").cast("string"))), F.lit(KEY_GROUPS))
+    schema = "seq_no long, branch string, slip_no string, line_no int, amount string"
+    new = both.withColumn("key_group", group).groupBy("key_group").applyInPandasWithState(
+        _unseen, schema, "least map<string, bigint>", "append", GroupStateTimeout.NoTimeout
+    )
+    return new.withColumn("amount", F.col("amount").cast("decimal(11,2)"))
 
 
 def stream_live_difference(

@@ -71,3 +71,18 @@ def test_rows_without_a_whole_key_are_always_new(spark, scratch):
     spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/ledger.parquet")
     spark.createDataFrame([(1, "21", None, 1, None), (7, "21", "a", 1, None)], schema).write.parquet(f"{scratch}/ledger_prev.parquet")
     assert sorted(r.seq_no for r in jobs.stream_live_difference(spark, scratch).collect()) == [3, 5, 6]
+
+
+def test_keys_share_groups_and_stay_apart(spark, scratch):
+    keys = F.col("id").alias("seq_no"), F.lit("21").alias("branch"), F.col("id").cast("string").alias("slip_no"), F.lit(1).alias("line_no")
+    rows = spark.range(1, 10001).select(*keys, F.lit("2.50").cast("decimal(11,2)").alias("amount"))
+    rows.write.parquet(f"{scratch}/ledger_prev.parquet")
+    other = F.col("seq_no") % 5000 == 0  # the same digits, but another branch and slip
+    rows.select(
+        "seq_no", F.when(other, "2").otherwise(F.col("branch")).alias("branch"),
+        F.when(other, F.concat(F.lit("1"), "slip_no")).otherwise(F.col("slip_no")).alias("slip_no"), "line_no", "amount",
+    ).write.parquet(f"{scratch}/ledger.parquet")
+    got = jobs.stream_live_difference(spark, scratch, scratch + "/out", scratch + "/cp")
+    assert sorted((r.seq_no, r.branch, str(r.amount)) for r in got.collect()) == [(5000, "2", "2.50"), (10000, "2", "2.50")]
+    # Spark calls the function once for each group, which must not be once for each key.
+    assert 0 < spark.read.format("statestore").load(scratch + "/cp").count() <= 4096
