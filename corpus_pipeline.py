@@ -35,7 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are judged one by one, since an id may repeat with the same text or another.
     """
     path = work_dir(spark, "numbered-documents")  # written, as the numbers could change when computed again
-    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    numbered.write.option("compression", "zstd").parquet(path)  # a second copy of all texts, so it is kept small
     rows = spark.read.parquet(path).select("row", "doc", "doc.doc_id", "doc.text")
     found = near_duplicates.near_duplicates(rows, "row", percent=SHARED_PERCENT).select("row", "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")

@@ -41,11 +41,16 @@ _FACTORS = np.random.default_rng(85).integers(0, 1 << 63, VALUES).astype(np.uint
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """``VALUES`` minima of a shingle set under different orders, as 32-bit values."""
+    """``VALUES`` minima of a shingle set under different orders, each known by 16 of its bits.
+
+    All trees carry whole signatures, so short ones save most of the disk that a shuffle
+    needs.  The upper bits of a minimum say little, as they are zeros in large sets.
+    Different minima seldom look alike, and the shingle sets confirm every link.
+    """
     least = np.full(VALUES, np.iinfo(np.uint64).max, dtype=np.uint64)
     for start in range(0, len(shingles), 2048):
         np.minimum(least, (shingles[start : start + 2048, None] * _FACTORS).min(axis=0), out=least)
-    return (least >> np.uint64(32)).astype(">u4")
+    return (least >> np.uint64(16)).astype(np.uint16).astype(">u2")
 
 
 def _digest(shingles: np.ndarray) -> bytes:
@@ -100,7 +105,7 @@ def _alike(labels: np.ndarray) -> Iterator[np.ndarray]:
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Groups of similar signatures in rows sorted by tree and label."""
-    ids, labels = np.empty(0, np.int64), np.empty((0, VALUES + 1), ">u4")
+    ids, labels = np.empty(0, np.int64), np.empty((0, VALUES + 1), ">u2")
 
     def groups(ids: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
         names, members = [], []
@@ -113,7 +118,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(found)], ["group", "id"])
 
     for batch in batches:
-        rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(-1, VALUES + 1)
+        rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u2").reshape(-1, VALUES + 1)
         ids, labels = np.concatenate([ids, batch.column(0).to_numpy()]), np.concatenate([labels, rows])
         if len(ids) < 8 * REGION:
             continue
@@ -304,13 +309,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("id"), F.first("signature").alias("signature")
     )
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    turn = F.col("tree") * (4 * DEPTH)
+    turn = F.col("tree") * (2 * DEPTH)
     label = F.concat(
-        F.unhex(F.lpad(F.hex("tree"), 8, "0")),
-        F.col("signature").substr(turn + 1, F.lit(4 * VALUES)),
+        F.unhex(F.lpad(F.hex("tree"), 4, "0")),
+        F.col("signature").substr(turn + 1, F.lit(2 * VALUES)),
         F.col("signature").substr(F.lit(1), turn),
     )
-    run = F.col("label").substr(1, 4 * (DEPTH + 1))
+    run = F.col("label").substr(1, 2 * (DEPTH + 1))
     labels = classes.select("id", "signature", tree).select("id", label.alias("label")).withColumn("run", run)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = work_dir(spark, "crowded-runs")  # once written, its size tells Spark how to join it

@@ -79,6 +79,17 @@ def test_few_texts_in_many_partitions(spark):
     assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 9: 9}
 
 
+@pytest.mark.parametrize("size", [50, 400_000])
+def test_short_signatures_agree_as_often_as_sets(size):
+    rng = np.random.default_rng(3)
+    a, b, other = (rng.integers(0, 1 << 63, size).astype(np.uint64) for _ in range(3))
+    near = np.concatenate([a[: size * 9 // 10], b[size * 9 // 10 :]])  # 82 percent of all elements are shared
+    signed = [near_duplicates.signature(x) for x in (a, near, other)]
+    assert all(s.nbytes == 2 * near_duplicates.VALUES for s in signed)
+    assert np.count_nonzero(signed[0] == signed[1]) >= near_duplicates.AGREEING
+    assert np.count_nonzero(signed[0] == signed[2]) <= 1
+
+
 def test_crowded_region_is_cut_at_longer_prefixes(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "REGION", 8)
     same = np.tile(np.arange(near_duplicates.VALUES + 1, dtype=">u4"), (40, 1))
